@@ -174,16 +174,21 @@ class Lakehouse:
         return self.append(table, df.select(*cols), **kwargs)
 
     def register_path(self, table: str, path: str, fmt: str = "parquet",
-                      comment: str | None = None,
+                      columns: Sequence[str] | None = None, comment: str | None = None,
                       properties: dict[str, str] | None = None) -> DataFrame:
-        """Publish the files at ``path`` (e.g. a stream's output) as ``table``."""
+        """Publish the files at ``path`` (e.g. a stream's output) as ``table``.
+
+        ``columns`` fixes the published column order (partition columns of a
+        file layout otherwise come last).
+        """
         props = dict(properties or {})
         props["martlake.path"] = path
         prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
         comment_sql = f"COMMENT {_quote(comment)} " if comment else ""
+        cols = ", ".join(f"`{c}`" for c in columns) if columns else "*"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}"
-            f"TBLPROPERTIES ({prop_sql}) AS SELECT * FROM {fmt}.`{path}`")
+            f"TBLPROPERTIES ({prop_sql}) AS SELECT {cols} FROM {fmt}.`{path}`")
         return self.table(table)
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
