@@ -191,6 +191,24 @@ class Lakehouse:
             f"TBLPROPERTIES ({prop_sql}) AS SELECT {cols} FROM {fmt}.`{path}`")
         return self.table(table)
 
+    def derive(self, table: str, source: str, columns: Sequence[str], where: str | None = None,
+               comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish ``table`` as a view selecting ``columns`` of table ``source``.
+
+        No data is copied: readers of ``table`` always see the current rows of
+        ``source`` (filtered by ``where``).
+        """
+        props = dict(properties or {})
+        props["martlake.source"] = source
+        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
+        comment_sql = f"COMMENT {_quote(comment)} " if comment else ""
+        cols = ", ".join(f"`{c}`" for c in columns)
+        where_sql = f" WHERE {where}" if where else ""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}TBLPROPERTIES ({prop_sql}) "
+            f"AS SELECT {cols} FROM {self.name(source)}{where_sql}")
+        return self.table(table)
+
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """One row per table: ``table_name`` and its current ``row_count``."""
         parts = [self.table(t).groupBy().agg(F.count(F.lit(1)).alias("row_count"))

@@ -76,3 +76,15 @@ def observed_batches(query: StreamingQuery, name: str) -> list[tuple[int, dict]]
         if metrics is not None:
             out.append((progress.batchId, metrics.asDict()))
     return out
+
+
+def run_foreach_batch(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
+    """Hand every micro-batch that has arrived to ``handle(batch, batch_id)``, then stop.
+
+    ``handle`` must be idempotent per batch id: after a failure the last batch
+    is handed over again.
+    """
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
