@@ -130,3 +130,61 @@ def top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_inbound_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clicks into each page, overall and from external referrers."""
     return page_totals(read_source(spark, source_dir, CLICKS))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the reports return, over the raw table
+# registered under its own name; tests compare the jobs with them.
+PREPARED_CLICKS_SQL = """
+SELECT curr_title AS current_page_title, CAST(n AS INTEGER) AS click_count,
+       prev_title AS previous_page_title
+FROM wiki_clicks
+"""
+
+CLICK_RULE_COUNTS_SQL = """
+SELECT 'valid_current_page_title' AS rule, 'warn' AS action,
+       CAST(count(*) FILTER (WHERE curr_title IS NULL) AS BIGINT) AS violations
+FROM wiki_clicks
+UNION ALL
+SELECT 'valid_count', 'fail',
+       CAST(count(*) FILTER (WHERE NOT coalesce(CAST(n AS INTEGER) > 0, false)) AS BIGINT)
+FROM wiki_clicks
+"""
+
+PAGE_CLICK_TOTALS_SQL = """
+SELECT curr_title AS current_page_title, CAST(sum(n) AS BIGINT) AS clicks,
+       CAST(coalesce(sum(n) FILTER (WHERE type = 'external'), 0) AS BIGINT) AS external_clicks,
+       CAST(count(*) AS BIGINT) AS referrer_rows
+FROM wiki_clicks WHERE curr_title IS NOT NULL
+GROUP BY curr_title
+"""
+
+TOP_PAGES_SQL = """
+WITH totals AS (
+  SELECT curr_title AS current_page_title, CAST(sum(n) AS BIGINT) AS clicks
+  FROM wiki_clicks WHERE curr_title IS NOT NULL GROUP BY curr_title),
+ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY clicks DESC) AS INTEGER) AS rank,
+         row_number() OVER (ORDER BY clicks DESC, current_page_title ASC NULLS FIRST) AS rn
+  FROM totals)
+SELECT current_page_title, rank, clicks FROM ranked WHERE rn <= 10
+"""
+
+TOP_SPARK_REFERRERS_SQL = """
+SELECT prev_title AS referrer, CAST(n AS INTEGER) AS click_count
+FROM wiki_clicks WHERE curr_title = 'Apache_Spark'
+ORDER BY click_count DESC, referrer ASC NULLS FIRST
+LIMIT 10
+"""
+
+TOP_REFERRERS_PER_PAGE_SQL = """
+WITH rows AS (
+  SELECT curr_title AS current_page_title, prev_title AS referrer, CAST(n AS INTEGER) AS click_count
+  FROM wiki_clicks WHERE curr_title IS NOT NULL),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY current_page_title ORDER BY click_count DESC) AS INTEGER) AS rank,
+         row_number() OVER (PARTITION BY current_page_title
+                            ORDER BY click_count DESC, referrer ASC NULLS FIRST) AS rn
+  FROM rows)
+SELECT current_page_title, rank, referrer, click_count FROM ranked WHERE rn <= 10
+"""

@@ -102,3 +102,43 @@ def rescued_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _schema(spark: SparkSession):
     return spark.createDataFrame([], CHANGE_SCHEMA).schema
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs return, over the raw change table
+# registered under its own name; tests compare the jobs with them.
+CHANGE_RULE_COUNTS_SQL = """
+SELECT 'valid_id' AS rule, 'drop' AS action,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS violations FROM customer_changes
+UNION ALL
+SELECT 'valid_address', 'warn', CAST(count(*) FILTER (WHERE address IS NULL) AS BIGINT)
+FROM customer_changes
+UNION ALL
+SELECT 'valid_operation', 'drop', CAST(count(*) FILTER (WHERE operation IS NULL) AS BIGINT)
+FROM customer_changes
+"""
+
+CLEAN_CHANGES_SQL = """
+SELECT * FROM customer_changes WHERE id IS NOT NULL AND operation IS NOT NULL
+"""
+
+_LATEST_CHANGES_CTE = """
+latest AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY id
+           ORDER BY operation_date DESC, (operation = 'DELETE') DESC,
+                    firstname DESC NULLS LAST, lastname DESC NULLS LAST,
+                    email DESC NULLS LAST, address DESC NULLS LAST) AS rn
+  FROM customer_changes WHERE id IS NOT NULL AND operation IS NOT NULL)
+"""
+
+CURRENT_CUSTOMERS_SQL = """
+WITH """ + _LATEST_CHANGES_CTE + """
+SELECT id, firstname, lastname, email, address FROM latest
+WHERE rn = 1 AND operation <> 'DELETE'
+"""
+
+DELETED_CUSTOMERS_SQL = """
+WITH """ + _LATEST_CHANGES_CTE + """
+SELECT id, operation_date AS deleted_at FROM latest WHERE rn = 1 AND operation = 'DELETE'
+"""

@@ -196,3 +196,55 @@ def jewelry_daily_store_sales(spark: SparkSession, source_dir: str) -> DataFrame
 def jewelry_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole jewelry star load and report each table's rows."""
     return load_star(_lake(spark, "jewelry_star_load"), read_source(spark, source_dir, LINES))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs return, over the raw order lines
+# registered under their own name; tests compare the jobs with them.
+JEWELRY_PRODUCTS_SQL = """
+SELECT DISTINCT coalesce(CAST(product_id AS VARCHAR), 'Unknown') AS product_id,
+       coalesce(category_alias, 'Unknown') AS product_type, coalesce(gold, 'Unknown') AS material,
+       coalesce(diamond, 'None') AS stone, coalesce(red, 'Unknown') AS color
+FROM jewelry_orders
+"""
+
+JEWELRY_CUSTOMERS_SQL = """
+SELECT DISTINCT CAST(user_id AS VARCHAR) AS customer_id, 'Unknown' AS customer_name,
+       'Regular' AS customer_segment
+FROM jewelry_orders WHERE user_id IS NOT NULL
+"""
+
+JEWELRY_STORES_SQL = """
+SELECT DISTINCT CAST(brand_id AS VARCHAR) AS store_id, 'Unknown' AS store_location,
+       'Physical' AS store_type
+FROM jewelry_orders WHERE brand_id IS NOT NULL
+"""
+
+JEWELRY_DATES_SQL = """
+WITH d AS (SELECT DISTINCT CAST(make_timestamp(epoch_us(order_created_at)) AS DATE) AS date
+           FROM jewelry_orders WHERE order_created_at IS NOT NULL)
+SELECT strftime(date, '%Y%m%d') AS created_at, date, CAST(day(date) AS INTEGER) AS day,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year,
+       CAST(quarter(date) AS INTEGER) AS quarter
+FROM d
+"""
+
+JEWELRY_SALE_KEY_AUDIT_SQL = """
+SELECT CAST(order_id AS VARCHAR) AS sale_id, CAST(count(*) AS BIGINT) AS row_count
+FROM jewelry_orders GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
+"""
+
+JEWELRY_PRODUCT_KEY_AUDIT_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS row_count
+FROM (""" + JEWELRY_PRODUCTS_SQL + """)
+GROUP BY product_id HAVING count(*) > 1 OR product_id IS NULL
+"""
+
+JEWELRY_DAILY_STORE_TOTALS_SQL = """
+SELECT CAST(make_timestamp(epoch_us(order_created_at)) AS DATE) AS date,
+       CAST(brand_id AS VARCHAR) AS store_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(sku_quantity) AS BIGINT) AS quantity,
+       sum(CAST(CAST(CAST(sku_quantity AS DOUBLE) * price_usd AS FLOAT) AS DOUBLE)) AS amount
+FROM jewelry_orders WHERE order_created_at IS NOT NULL AND brand_id IS NOT NULL
+GROUP BY ALL
+"""
