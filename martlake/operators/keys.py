@@ -2,9 +2,10 @@
 
 Keys are deterministic and stable: new members are numbered in natural-key
 order (NULLs first) after the largest key already in use, and members that
-already exist keep their keys on every rerun.  Numbering does not run in one
-task: members are range-partitioned by their natural key, materialised, given
-their place within each partition, and shifted by the row counts of the
+already exist keep their keys on every rerun.  A member set of bounded size
+(``SINGLE_TASK_LIMIT``) is numbered by one window; a larger one never runs in
+one task: members are range-partitioned by their natural key, materialised,
+given their place within each partition, and shifted by the row counts of the
 partitions before them.
 
 Primary and foreign keys are not enforced by Parquet tables; the audits here
@@ -31,16 +32,30 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) ->
     return cond
 
 
+# Member sets up to this size are numbered by one window in a single task;
+# larger ones are range-partitioned so no task holds more than its share.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[str], key_col: str,
-                start_after: int = 0, partitions: int | None = None) -> DataFrame:
+                start_after: int = 0, partitions: int | None = None,
+                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add ``key_col``: consecutive longs from ``start_after + 1`` in ``order_cols`` order.
 
     ``order_cols`` must identify rows (distinct members).  The result does not
     depend on how ``df`` is partitioned.
     """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if partitions is None and df.count() <= single_task_limit:
+        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start_after)
+        return df.select(numbered.cast("long").alias(key_col), *df.columns)
+    return _number_by_ranges(df, order, key_col, start_after, partitions)
+
+
+def _number_by_ranges(df: DataFrame, order: list[Column], key_col: str, start_after: int,
+                      partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
     # Range partitions hold consecutive stretches of the global order; the
     # checkpoint fixes partition contents so positions are computed once.
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -111,21 +126,20 @@ def orphan_keys(fact: DataFrame, references: Sequence[Reference],
                 value_type: str = "string") -> DataFrame:
     """Non-NULL fact key values that no dimension row carries.
 
-    One row per (``key_name``, ``key_value``) with ``row_count`` fact rows.  The
-    fact is pre-aggregated to distinct key values before the anti join, so the
-    join moves one row per value, not per fact row.
+    One row per (``key_name``, ``key_value``) with ``row_count`` fact rows.
+    The fact is read once: every row fans out to one (key name, value) pair
+    per reference, pairs are counted (a partial aggregation, so hot values
+    are combined inside each task), and one anti join against the union of
+    the dimensions' keys keeps the orphans.  Values compare as ``value_type``.
     """
-    parts = []
+    pairs = F.array(*[F.struct(F.lit(ref.key_name).alias("key_name"),
+                               F.col(ref.fact_col).cast(value_type).alias("key_value"))
+                      for ref in references])
+    counts = (fact.select(F.inline(pairs)).filter(F.col("key_value").isNotNull())
+              .groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("row_count")))
+    known = None
     for ref in references:
-        values = (fact.filter(F.col(ref.fact_col).isNotNull())
-                  .groupBy(F.col(ref.fact_col).alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("row_count")))
-        dim_values = ref.dimension.select(F.col(ref.dim_col).alias("_dim_value")).distinct()
-        orphans = values.join(dim_values, values["key_value"] == dim_values["_dim_value"], "left_anti")
-        parts.append(orphans.select(F.lit(ref.key_name).alias("key_name"),
-                                    F.col("key_value").cast(value_type).alias("key_value"),
-                                    "row_count"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        keys = ref.dimension.select(F.lit(ref.key_name).alias("key_name"),
+                                    F.col(ref.dim_col).cast(value_type).alias("key_value"))
+        known = keys if known is None else known.unionByName(keys)
+    return counts.join(known.distinct(), ["key_name", "key_value"], "left_anti")

@@ -65,6 +65,12 @@ class Lakehouse:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
         return {r["key"]: r["value"] for r in rows}
 
+    def _user_properties(self, table: str) -> dict[str, str]:
+        """Properties set by jobs (tier tags and the like), without bookkeeping keys."""
+        return {k: v for k, v in self.properties(table).items()
+                if not k.startswith("martlake.") and not k.startswith("view.")
+                and k != "transient_lastDdlTime"}
+
     def _backing(self, table: str) -> str | None:
         """Name of the backing table the view of ``table`` reads."""
         if not self.exists(table):
@@ -83,10 +89,13 @@ class Lakehouse:
             f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}"
             f"TBLPROPERTIES ({prop_sql}) AS SELECT {cols} FROM `{self.database}`.`{backing}`")
 
-    def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+    def _new_backing(self, table: str) -> tuple[str, str]:
         version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "_" + uuid.uuid4().hex[:8]
-        backing = f"{table}__v{version}"
-        writer = df.write.format("parquet").option("path", self.path(table, f"v{version}"))
+        return f"{table}__v{version}", self.path(table, f"v{version}")
+
+    def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+        backing, path = self._new_backing(table)
+        writer = df.write.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"`{self.database}`.`{backing}`")
@@ -116,16 +125,30 @@ class Lakehouse:
         if observation is not None:
             check_fail_rules(observation.get, fail_rules, table)
         if properties is None and self.exists(table):
-            properties = {k: v for k, v in self.properties(table).items()
-                          if not k.startswith("martlake.") and not k.startswith("view.")
-                          and k not in ("transient_lastDdlTime",)}
+            properties = self._user_properties(table)
         self._publish(table, backing, df.columns, comment, properties)
         return self.table(table)
 
-    def create_or_replace(self, table: str, schema: StructType | str, **kwargs) -> DataFrame:
-        """Publish an empty table with ``schema``, discarding the old rows."""
-        empty = self.spark.createDataFrame([], schema)
-        return self.replace(table, empty, **kwargs)
+    def create_or_replace(self, table: str, schema: StructType | str,
+                          partition_by: Sequence[str] = (), comment: str | None = None,
+                          properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish an empty table with ``schema``, discarding the old rows.
+
+        The empty version is declared in the catalog (DDL only, no Spark job).
+        """
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
+        backing, path = self._new_backing(table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitions = ""
+        if partition_by:
+            partitions = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+        self.spark.sql(f"CREATE TABLE `{self.database}`.`{backing}` ({columns}) USING parquet"
+                       f"{partitions} LOCATION {_quote(path)}")
+        if properties is None and self.exists(table):
+            properties = self._user_properties(table)
+        self._publish(table, backing, schema.fieldNames(), comment, properties)
+        return self.table(table)
 
     def create_if_absent(self, table: str, schema: StructType | str, **kwargs) -> DataFrame:
         """Publish an empty table with ``schema`` unless ``table`` exists."""
