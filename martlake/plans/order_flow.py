@@ -33,7 +33,8 @@ def ingest_csv_text(lake: Lakehouse, table: str, folder: str, tier: str) -> Data
     """Append newly arrived CSV files (with header) to ``table``, all columns as text."""
     schema = fixed_schema(lake.spark, lake.path(table, "_schema"),
                           lambda: csv_header_schema(lake.spark, folder))
-    stream = file_stream(lake.spark, folder, "csv", schema, header="true")
+    stream = file_stream(lake.spark, folder, "csv", schema, header="true",
+                         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     run_available(stream, lake.path(table, "data"), lake.path(table, "_checkpoint"))
     return lake.register_path(table, lake.path(table, "data"), columns=schema.fieldNames(),
                               properties={"quality": tier})
