@@ -1,0 +1,61 @@
+"""Lookup joins that stay balanced when a few keys carry a large share of rows.
+
+Batch plans get skew handling from adaptive execution, which splits an
+oversized sort-merge partition at run time.  Micro-batch (streaming) plans do
+not, so a key holding a third of a batch would be joined in one task.  The
+remedy here is the classic salted join, limited to known hot keys:
+
+* :func:`hot_keys` estimates, on a seeded sample, the keys whose share of
+  rows is at least ``min_share``; there can be at most ``1 / min_share`` of
+  them, so the list collected to the driver is bounded by construction;
+* :func:`salted_lookup_join` spreads the fact rows of those keys over
+  ``salts`` buckets and copies only their lookup rows into every bucket;
+  all other keys join unchanged (bucket 0).  The result equals the plain
+  join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_join_salt"
+_HOT = "_hot_key"
+
+
+def hot_keys(df: DataFrame, key_cols: Sequence[str], min_share: float = 0.01,
+             sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keys with at least ``min_share`` of the rows of ``df`` (estimated on a sample).
+
+    Returns a small DataFrame of key columns, at most ``1 / min_share`` rows,
+    built from rows collected to the driver (bounded by that limit).  Only
+    the key columns are read, so the sampling pass is a narrow scan.
+    """
+    sample = df.select(*key_cols).sample(fraction=sample_fraction, seed=seed)
+    total = sample.count()
+    counts = sample.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.filter(F.col("_n") >= F.lit(min_share * total)).select(*key_cols)
+    rows = [tuple(r) for r in top.collect()]
+    return df.sparkSession.createDataFrame(rows, df.select(*key_cols).schema)
+
+
+def salted_lookup_join(facts: DataFrame, lookup: DataFrame, key_cols: Sequence[str],
+                       hot: DataFrame | None, how: str = "left", salts: int = 16) -> DataFrame:
+    """``facts.join(lookup, key_cols, how)``, with the rows of ``hot`` keys spread over ``salts`` tasks.
+
+    ``hot`` holds a bounded set of key tuples (see :func:`hot_keys`) and is
+    broadcast.  Works on batch and streaming ``facts`` with a static lookup.
+    """
+    if hot is None:
+        return facts.join(lookup, list(key_cols), how)
+    flags = F.broadcast(hot.select(*key_cols).distinct().withColumn(_HOT, F.lit(True)))
+    marked_facts = facts.join(flags, list(key_cols), "left")
+    fact_salt = F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]),
+                                           F.lit(salts))).otherwise(F.lit(0))
+    salted_facts = marked_facts.withColumn(_SALT, fact_salt.cast("int")).drop(_HOT)
+    marked_lookup = lookup.join(flags, list(key_cols), "left")
+    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = marked_lookup.withColumn(_SALT, F.explode(copies)).drop(_HOT)
+    return salted_facts.join(salted_lookup, [*key_cols, _SALT], how).drop(_SALT)

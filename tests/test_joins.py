@@ -1,0 +1,21 @@
+from pyspark.sql import functions as F
+
+from martlake.operators.joins import hot_keys, salted_lookup_join
+
+
+def test_salted_join_equals_plain_join_and_finds_the_hot_key(spark):
+    facts = spark.range(20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 101 == 1, F.lit(None))
+        .otherwise(F.col("id") % 500).cast("long").alias("k"), F.col("id").alias("fact_id"))
+    lookup = spark.createDataFrame([(7, "hot"), (7, "hot twin"), (3, "three"), (None, "null key")],
+                                   "k long, label string")
+    hot = hot_keys(facts, ["k"], min_share=0.05, sample_fraction=0.2)
+    assert [r.k for r in hot.collect()] == [7]
+    # Force a shuffled join so the salt matters.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = salted_lookup_join(facts, lookup, ["k"], hot, "left").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = facts.join(lookup, ["k"], "left").collect()
+    assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
