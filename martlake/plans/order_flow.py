@@ -25,8 +25,10 @@ from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import (csv_header_schema, file_stream, fixed_schema,
                                       json_inferred_schema, run_available)
 
-FLOW_TABLES = ["customers", "sales_orders_raw", "orders_cleaned", "city_sales_los_angeles",
-               "city_sales_chicago"]
+# Report label of each dataset and the table holding it, in dependency order.
+FLOW_TABLES = {"customers_ingest": "customers", "sales_orders_raw": "sales_orders_raw",
+               "orders_cleaned": "orders_cleaned", "city_sales_los_angeles": "city_sales_los_angeles",
+               "city_sales_chicago": "city_sales_chicago"}
 
 
 def ingest_csv_text(lake: Lakehouse, table: str, folder: str, tier: str) -> DataFrame:

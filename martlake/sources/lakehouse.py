@@ -232,10 +232,15 @@ class Lakehouse:
             f"AS SELECT {cols} FROM {self.name(source)}{where_sql}")
         return self.table(table)
 
-    def row_counts(self, tables: Sequence[str]) -> DataFrame:
-        """One row per table: ``table_name`` and its current ``row_count``."""
+    def row_counts(self, tables: Sequence[str] | dict[str, str]) -> DataFrame:
+        """One row per table: ``table_name`` and its current ``row_count``.
+
+        ``tables`` lists table names, or maps report labels to table names.
+        """
+        labels = tables if isinstance(tables, dict) else {t: t for t in tables}
         parts = [self.table(t).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
+                 .select(F.lit(label).alias("table_name"), "row_count")
+                 for label, t in labels.items()]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
