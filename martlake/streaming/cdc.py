@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +34,9 @@ def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
     and the payload of the winning change.
     """
     log = lake.path(state_table, "change_log")
+    # An empty batch -1 gives the log its schema before any change arrives.
+    empty = lake.spark.createDataFrame([], changes.schema)
+    reduce_state(to_state_rows(empty, spec), spec).write.mode("overwrite").parquet(f"{log}/batch_id=-1")
     observed = apply_rules(changes, rules, f"{state_table}_rules")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,11 +57,8 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
     if lake.exists(state_table):
         prior = lake.table(state_table)
         last = int(lake.properties(state_table).get(LAST_BATCH, "-1"))
-    try:
-        batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
-    except AnalysisException:
-        batches = None
-    if batches is None or batches.isEmpty():
+    batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
+    if batches.isEmpty():
         if prior is None:
             no_changes = spark.createDataFrame([], change_schema)
             empty = reduce_state(to_state_rows(no_changes, spec), spec)

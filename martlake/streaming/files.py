@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,15 +32,15 @@ def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
 
 def fixed_schema(spark: SparkSession, schema_dir: str, infer: Callable[[], StructType]) -> StructType:
     """The schema saved in ``schema_dir``; on the first run, ``infer()`` saved there."""
-    try:
-        saved = spark.read.text(schema_dir).first()
-    except AnalysisException:
-        saved = None
+    # Appending no rows makes sure the folder exists, so the read below finds
+    # either nothing (first run) or the saved schema.
+    spark.createDataFrame([], "value string").write.mode("append").text(schema_dir)
+    saved = spark.read.text(schema_dir).first()
     if saved is not None:
         return StructType.fromJson(json.loads(saved[0]))
     schema = infer()
     (spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
-     .write.mode("overwrite").text(schema_dir))
+     .write.mode("append").text(schema_dir))
     return schema
 
 
