@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martlake.operators.keys import Reference, duplicate_keys, extend_dimension, number_rows, orphan_keys
@@ -40,3 +42,15 @@ def test_duplicate_and_orphan_audits(spark):
     dim = spark.createDataFrame([(1,), (2,), (3,)], "ref int")
     orphans = orphan_keys(fact, [Reference("ref", "ref", dim, "ref")], value_type="bigint").collect()
     assert [(r.key_name, r.key_value, r.row_count) for r in orphans] == [("ref", 9, 1)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), st.text(alphabet="abcXY é", max_size=3)), max_size=30),
+       start=st.integers(0, 50), parts=st.integers(1, 4))
+def test_number_rows_gives_consecutive_keys_in_value_order(spark, values, start, parts):
+    distinct = list(dict.fromkeys(values))
+    df = spark.createDataFrame([(v,) for v in distinct], "v string")
+    for partitions in (None, parts):
+        got = {r.v: r.k for r in number_rows(df, ["v"], "k", start_after=start, partitions=partitions).collect()}
+        ordered = sorted(distinct, key=lambda v: (v is not None, (v or "").encode()))
+        assert got == {v: start + i + 1 for i, v in enumerate(ordered)}

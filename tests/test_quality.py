@@ -57,3 +57,12 @@ def test_table_can_be_replaced_from_itself_and_keeps_properties(spark):
     lake.replace("t", lake.table("t").filter("x > 1"))
     assert sorted(r.x for r in lake.table("t").collect()) == [2, 3]
     assert lake.properties("t")["quality"] == "gold"
+
+
+def test_failed_write_leaves_published_table_readable(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_failed_write"))
+    lake.replace("t", spark.createDataFrame([(1.5,)], "x double").selectExpr("CAST(x AS DECIMAL(4,1)) AS x"))
+    overflowing = spark.createDataFrame([(2.5,), (123456.0,)], "x double").selectExpr("CAST(x AS DECIMAL(4,1)) AS x")
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
+        lake.replace("t", overflowing)
+    assert [float(r.x) for r in lake.table("t").collect()] == [1.5]
