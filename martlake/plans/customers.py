@@ -51,8 +51,8 @@ def load_clean_changes(lake: Lakehouse, changes: DataFrame, folder: str = "chang
     Returns the rows read back; the folder is not registered as a table.
     """
     observed = apply_rules(changes, CHANGE_RULES, "changes_clean_rules")
-    query = run_available(observed, lake.path(folder, "data"), lake.path(folder, "_checkpoint"))
-    record_rule_counts(lake, "changes_clean_rule_batches", query, "changes_clean_rules", CHANGE_RULES)
+    run = run_available(observed, lake.path(folder, "data"), lake.path(folder, "_checkpoint"))
+    record_rule_counts(lake, "changes_clean_rule_batches", run, "changes_clean_rules", CHANGE_RULES)
     return lake.spark.read.parquet(lake.path(folder, "data")).select(*changes.columns)
 
 

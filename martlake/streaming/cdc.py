@@ -43,8 +43,8 @@ def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
         reduced = reduce_state(to_state_rows(batch, spec), spec)
         reduced.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-    query = run_foreach_batch(observed, write_batch, lake.path(state_table, "_checkpoint"))
-    record_rule_counts(lake, f"{state_table}_rule_batches", query, f"{state_table}_rules", rules)
+    run = run_foreach_batch(observed, write_batch, lake.path(state_table, "_checkpoint"))
+    record_rule_counts(lake, f"{state_table}_rule_batches", run, f"{state_table}_rules", rules)
     return merge_change_log(lake, spec, state_table, log, changes.schema)
 
 

@@ -1,7 +1,7 @@
 """Rule-violation counts of streaming jobs, kept per micro-batch.
 
-Observed metrics of each micro-batch are read from the query's progress
-after a run and appended to a small table keyed by batch id.  Totals take one
+Observed metrics of each micro-batch are collected from the query's progress
+reports during a run and appended to a small table keyed by batch id.  Totals take one
 row per (batch, rule), so a batch recorded twice after a restart is counted
 once.
 """
@@ -12,21 +12,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from martlake.operators.quality import Rule
 from martlake.sources.lakehouse import Lakehouse
-from martlake.streaming.files import observed_batches
+from martlake.streaming.files import StreamRun
 
 BATCH_COUNTS_SCHEMA = "batch_id bigint, rule string, action string, violations bigint, input_rows bigint"
 
 
-def record_rule_counts(lake: Lakehouse, table: str, query: StreamingQuery, name: str,
+def record_rule_counts(lake: Lakehouse, table: str, run: StreamRun, name: str,
                        rules: Sequence[Rule]) -> None:
     """Append the per-batch counts of ``rules`` observed as ``name`` to ``table``."""
     lake.create_if_absent(table, BATCH_COUNTS_SCHEMA, properties={"quality": "metrics"})
     rows = [(batch_id, r.name, r.action, int(m.get(r.name) or 0), int(m.get("_rows") or 0))
-            for batch_id, m in observed_batches(query, name) for r in rules]
+            for batch_id, m in run.observed(name) for r in rules]
     if rows:
         lake.append(table, lake.spark.createDataFrame(rows, BATCH_COUNTS_SCHEMA))
 

@@ -71,3 +71,21 @@ def test_change_stream_applies_new_files_once_across_restarts(spark):
     assert live == {1: "a", 3: None}
     totals = {r.rule: (r.violations, r.kept) for r in rule_totals(lake.table("state_rule_batches")).collect()}
     assert totals == {"valid_id": (1, 5), "has_v": (2, 4)}
+
+
+def test_rule_counts_cover_every_micro_batch(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_many_batches"))
+    folder = lake.path("changes")
+    schema = "id long, seq long, op string, v string"
+    for i in range(5):
+        spark.createDataFrame([(i, 1, "INSERT", None), (None, 1, "INSERT", "x")], schema) \
+            .coalesce(1).write.mode("append").parquet(folder)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder))
+        apply_change_stream(lake, stream, SPEC, RULES, "state")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    totals = {r.rule: (r.violations, r.kept) for r in rule_totals(lake.table("state_rule_batches")).collect()}
+    assert totals == {"valid_id": (5, 5), "has_v": (5, 5)}
+    assert lake.table("state_rule_batches").select("batch_id").distinct().count() == 5
