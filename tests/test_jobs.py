@@ -105,3 +105,12 @@ def test_total_model_meets_the_leak_bound(spark, small_dir):
     preds = sales_model.sales_total_predictions(spark, small_dir)
     assert preds.filter(F.abs(F.col("prediction") - F.col("total")) > 0.01).count() == 0
     assert preds.count() == row.test_rows
+
+
+def test_declared_bronze_keeps_every_row_typed(spark, odd_dir):
+    out = supermarket.declared_bronze_sales(spark, odd_dir)
+    sheet = read_source(spark, odd_dir, "supermarket_invoices")
+    assert out.count() == sheet.count()
+    assert dict(out.dtypes)["created_at"] == "timestamp" and dict(out.dtypes)["date"] == "date"
+    silver = supermarket.silver_sales(spark, odd_dir).select("invoice_id", "time")
+    assert silver.exceptAll(out.select("invoice_id", F.col("created_at").alias("time"))).count() == 0
