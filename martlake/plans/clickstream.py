@@ -132,7 +132,7 @@ def page_inbound_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_totals(read_source(spark, source_dir, CLICKS))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results stated in SQL (DuckDB)
 # Independent statements of what the reports return, over the raw table
 # registered under its own name; tests compare the jobs with them.
 PREPARED_CLICKS_SQL = """

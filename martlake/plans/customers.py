@@ -104,7 +104,7 @@ def _schema(spark: SparkSession):
     return spark.createDataFrame([], CHANGE_SCHEMA).schema
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results stated in SQL (DuckDB)
 # Independent statements of what the jobs return, over the raw change table
 # registered under its own name; tests compare the jobs with them.
 CHANGE_RULE_COUNTS_SQL = """

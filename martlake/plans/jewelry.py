@@ -198,7 +198,7 @@ def jewelry_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_star(_lake(spark, "jewelry_star_load"), read_source(spark, source_dir, LINES))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results stated in SQL (DuckDB)
 # Independent statements of what the jobs return, over the raw order lines
 # registered under their own name; tests compare the jobs with them.
 JEWELRY_PRODUCTS_SQL = """

@@ -89,7 +89,7 @@ def sales_total_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("invoice_id", LABEL, "prediction")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results stated in SQL (DuckDB)
 # The label codes stated in SQL over the raw sheet registered under its name.
 LABEL_CODES_SQL = """
 WITH pairs AS (
