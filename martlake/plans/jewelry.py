@@ -248,3 +248,29 @@ SELECT CAST(make_timestamp(epoch_us(order_created_at)) AS DATE) AS date,
 FROM jewelry_orders WHERE order_created_at IS NOT NULL AND brand_id IS NOT NULL
 GROUP BY ALL
 """
+
+JEWELRY_FACT_SQL = """
+SELECT CAST(order_id AS VARCHAR) AS sale_id, order_created_at AS timestamp,
+       CAST(product_id AS VARCHAR) AS product_id, CAST(user_id AS VARCHAR) AS customer_id,
+       CAST(brand_id AS VARCHAR) AS store_id, sku_quantity AS quantity,
+       CAST(price_usd AS FLOAT) AS price,
+       CAST(CAST(sku_quantity AS DOUBLE) * price_usd AS FLOAT) AS total_amount
+FROM jewelry_orders
+"""
+
+JEWELRY_STAR_COUNTS_SQL = """
+SELECT 'jewelry_product_dimension' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM (""" + JEWELRY_PRODUCTS_SQL + """)
+UNION ALL SELECT 'jewelry_customer_dimension', CAST(count(DISTINCT user_id) AS BIGINT) FROM jewelry_orders
+UNION ALL SELECT 'jewelry_store_dimension', CAST(count(DISTINCT brand_id) AS BIGINT) FROM jewelry_orders
+UNION ALL SELECT 'jewelry_date_dimension',
+  CAST(count(DISTINCT CAST(make_timestamp(epoch_us(order_created_at)) AS DATE)) AS BIGINT) FROM jewelry_orders
+UNION ALL SELECT 'jewelry_fact', CAST(count(*) AS BIGINT) FROM jewelry_orders
+"""
+
+JEWELRY_FACT_ORPHANS_SQL = """
+SELECT 'product_id' AS key_name, CAST(product_id AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS row_count
+FROM jewelry_orders WHERE product_id IS NOT NULL
+  AND CAST(product_id AS VARCHAR) NOT IN (SELECT product_id FROM (""" + JEWELRY_PRODUCTS_SQL + """))
+GROUP BY ALL
+"""

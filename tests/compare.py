@@ -43,17 +43,18 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
 def normalized(rows, digits: int = 10) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+    """Rows as a multiset of tuples; structs and maps become sorted (name, value) pairs."""
+    return Counter(tuple(_norm(v, digits) for v in tuple(row)) for row in rows)
 
 
 def diff(spark_rows, duck_rows, digits: int = 10, show: int = 5) -> str:
