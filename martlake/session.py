@@ -17,13 +17,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI errors on bad casts and
 # overflow, adaptive execution with skew-join splitting and partition
-# coalescing.
+# coalescing toward ~128 MB shuffle partitions.  On a cluster, set
+# ``spark.sql.shuffle.partitions`` to about the largest shuffle's size divided
+# by 128 MB (adaptive execution merges the small ones); streaming micro-batch
+# plans use it as is.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
