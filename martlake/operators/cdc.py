@@ -67,6 +67,20 @@ def apply_changes(changes: DataFrame, spec: ChangeSpec,
     return reduce_state(rows, spec)
 
 
+def merge_states(prior: DataFrame, new: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Per key, the winner of two reduced states.
+
+    A full outer join on the keys instead of a union and re-aggregation: when
+    ``prior`` is stored bucketed by the keys, only ``new`` is shuffled.
+    """
+    fields = [SEQ, DELETED, *spec.columns]
+    left = prior.select(*spec.keys, F.struct(*fields).alias("_prior"))
+    right = new.select(*spec.keys, F.struct(*fields).alias("_new"))
+    winner = F.greatest(F.col("_prior"), F.col("_new"))
+    joined = left.join(right, list(spec.keys), "full_outer")
+    return joined.select(*spec.keys, *[winner[f].alias(f) for f in fields])
+
+
 def current_rows(state: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Live rows of a reduced state: keys and payload, deleted keys removed."""
     return state.filter(~F.col(DELETED)).select(*spec.keys, *spec.columns)

@@ -93,16 +93,21 @@ class Lakehouse:
         version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "_" + uuid.uuid4().hex[:8]
         return f"{table}__v{version}", self.path(table, f"v{version}")
 
-    def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str],
+                       bucket_by: tuple[int, Sequence[str]] | None = None) -> str:
         backing, path = self._new_backing(table)
         writer = df.write.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            count, cols = bucket_by
+            writer = writer.bucketBy(count, *cols).sortBy(*cols)
         writer.saveAsTable(f"`{self.database}`.`{backing}`")
         return backing
 
     def replace(self, table: str, df: DataFrame, *, rules: Sequence[Rule] = (),
                 merge_schema: bool = False, partition_by: Sequence[str] = (),
+                bucket_by: tuple[int, Sequence[str]] | None = None,
                 comment: str | None = None,
                 properties: dict[str, str] | None = None) -> DataFrame:
         """Replace the rows of ``table`` with ``df`` and publish them.
@@ -111,7 +116,10 @@ class Lakehouse:
         written; a violation raises :class:`RuleViolation` before the view is
         switched, so readers keep seeing the old rows.  With ``merge_schema``,
         columns the old table has and ``df`` lacks are kept (as NULL): the
-        result has the old columns first, then the new ones.
+        result has the old columns first, then the new ones.  ``bucket_by`` =
+        (count, columns) stores the rows hash-bucketed and sorted by those
+        columns, so later joins and aggregations on them read this table
+        without a shuffle.
         """
         if merge_schema and self.exists(table):
             old = self.table(table)
@@ -121,7 +129,7 @@ class Lakehouse:
         if fail_rules:
             observation = Observation(f"{table}_fail_rules_{uuid.uuid4().hex[:6]}")
             df = observe_rules(df, fail_rules, observation)
-        backing = self._write_version(table, df, partition_by)
+        backing = self._write_version(table, df, partition_by, bucket_by)
         if observation is not None:
             check_fail_rules(observation.get, fail_rules, table)
         if properties is None and self.exists(table):

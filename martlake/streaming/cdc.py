@@ -5,8 +5,9 @@ Each micro-batch is reduced to one state row per key (see
 id, overwriting any earlier attempt of the same batch, so a replay after a
 failure is harmless.  After the run the new log batches are merged into the
 state table, which keeps tombstones for deleted keys.  Work per refresh is
-proportional to the new changes plus the (one row per key) state; the whole
-history is never re-read.
+proportional to the new changes plus the (one row per key) state, which is
+stored bucketed by key so that the merge reads it in place instead of
+shuffling it; the whole history is never re-read.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlake.operators.cdc import ChangeSpec, reduce_state, to_state_rows
+from martlake.operators.cdc import ChangeSpec, merge_states, reduce_state, to_state_rows
 from martlake.operators.quality import Rule, apply_rules
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import run_foreach_batch
 from martlake.streaming.metrics import record_rule_counts
 
 LAST_BATCH = "martlake.last_batch"
+BUCKETS = "martlake.buckets"
 
 
 def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
@@ -50,25 +52,34 @@ def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
 
 def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: str,
                      change_schema: StructType) -> DataFrame:
-    """Fold log batches newer than the state's last merged batch into the state."""
+    """Fold log batches newer than the state's last merged batch into the state.
+
+    The state is stored bucketed by key; new changes are reduced (one shuffle
+    of the new changes only) and joined to it, so the state itself is read in
+    place rather than shuffled on every refresh.
+    """
     spark = lake.spark
     last = -1
     prior = None
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if lake.exists(state_table):
         prior = lake.table(state_table)
-        last = int(lake.properties(state_table).get(LAST_BATCH, "-1"))
+        props = lake.properties(state_table)
+        last = int(props.get(LAST_BATCH, "-1"))
+        buckets = int(props.get(BUCKETS, buckets))
     batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
     if batches.isEmpty():
         if prior is None:
             no_changes = spark.createDataFrame([], change_schema)
             empty = reduce_state(to_state_rows(no_changes, spec), spec)
-            return lake.replace(state_table, empty, properties={LAST_BATCH: str(last)})
+            return lake.replace(state_table, empty, bucket_by=(buckets, spec.keys),
+                                properties={LAST_BATCH: str(last), BUCKETS: str(buckets)})
         return prior
     newest = batches.agg(F.max("batch_id")).first()[0]
-    rows = batches.drop("batch_id")
+    state = reduce_state(batches.drop("batch_id"), spec)
     if prior is not None:
-        rows = prior.select(*rows.columns).unionByName(rows)
-    state = reduce_state(rows, spec)
-    return lake.replace(state_table, state, properties={LAST_BATCH: str(newest)},
+        state = merge_states(prior, state, spec)
+    return lake.replace(state_table, state, bucket_by=(buckets, spec.keys),
+                        properties={LAST_BATCH: str(newest), BUCKETS: str(buckets)},
                         comment="Change state: one row per key, tombstones included")
 
