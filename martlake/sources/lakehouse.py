@@ -23,9 +23,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlake.operators.quality import Rule, check_fail_rules, observe_rules, violation_counts
+from martlake.operators.quality import (Rule, check_fail_rules, keep_passing, observe_rules,
+                                        violation_counts)
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# Table-property prefix of the rule-violation counts of the last refresh.
+VIOLATIONS = "martlake.violations."
 
 
 def _quote(text: str) -> str:
@@ -112,9 +115,11 @@ class Lakehouse:
                 properties: dict[str, str] | None = None) -> DataFrame:
         """Replace the rows of ``table`` with ``df`` and publish them.
 
-        ``rules`` with action ``fail`` are counted while the new version is
-        written; a violation raises :class:`RuleViolation` before the view is
-        switched, so readers keep seeing the old rows.  With ``merge_schema``,
+        Every rule in ``rules`` is counted over the rows of ``df`` while the
+        new version is written (kept as table properties, see
+        :meth:`rule_counts`); rows breaking a ``drop`` rule are left out; a
+        ``fail`` rule with any violation raises :class:`RuleViolation` before
+        the view is switched, so readers keep seeing the old rows.  With ``merge_schema``,
         columns the old table has and ``df`` lacks are kept (as NULL): the
         result has the old columns first, then the new ones.  ``bucket_by`` =
         (count, columns) stores the rows hash-bucketed and sorted by those
@@ -125,18 +130,26 @@ class Lakehouse:
             old = self.table(table)
             df = old.limit(0).unionByName(df, allowMissingColumns=True)
         observation = None
-        fail_rules = [r for r in rules if r.action == "fail"]
-        if fail_rules:
-            observation = Observation(f"{table}_fail_rules_{uuid.uuid4().hex[:6]}")
-            df = observe_rules(df, fail_rules, observation)
+        if rules:
+            observation = Observation(f"{table}_rules_{uuid.uuid4().hex[:6]}")
+            df = keep_passing(observe_rules(df, rules, observation), rules)
         backing = self._write_version(table, df, partition_by, bucket_by)
-        if observation is not None:
-            check_fail_rules(observation.get, fail_rules, table)
         if properties is None and self.exists(table):
             properties = self._user_properties(table)
+        properties = dict(properties or {})
+        if observation is not None:
+            counts = observation.get
+            check_fail_rules(counts, rules, table)
+            for rule in rules:
+                properties[f"{VIOLATIONS}{rule.name}"] = str(int(counts.get(rule.name) or 0))
         self._publish(table, backing, df.columns, comment, properties)
         return self.table(table)
 
+    def rule_counts(self, table: str) -> dict[str, int]:
+        """Violations of each rule counted by the refresh that published ``table``."""
+        return {k[len(VIOLATIONS):]: int(v) for k, v in self.properties(table).items()
+                if k.startswith(VIOLATIONS)}
+
     def create_or_replace(self, table: str, schema: StructType | str,
                           partition_by: Sequence[str] = (), comment: str | None = None,
                           properties: dict[str, str] | None = None) -> DataFrame:

@@ -114,3 +114,12 @@ def test_declared_bronze_keeps_every_row_typed(spark, odd_dir):
     assert dict(out.dtypes)["created_at"] == "timestamp" and dict(out.dtypes)["date"] == "date"
     silver = supermarket.silver_sales(spark, odd_dir).select("invoice_id", "time")
     assert silver.exceptAll(out.select("invoice_id", F.col("created_at").alias("time"))).count() == 0
+
+
+def test_prepared_clickstream_records_warn_counts(spark, small_dir):
+    lake = _lake(spark, "test_click_counts")
+    raw = read_source(spark, small_dir, "wiki_clicks")
+    clickstream.load_prepared(lake, raw)
+    counts = lake.rule_counts("clickstream_prepared")
+    assert counts == {"valid_current_page_title": raw.filter("curr_title IS NULL").count(), "valid_count": 0}
+    assert lake.table("clickstream_prepared").count() == raw.count()

@@ -66,3 +66,13 @@ def test_failed_write_leaves_published_table_readable(spark):
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
         lake.replace("t", overflowing)
     assert [float(r.x) for r in lake.table("t").collect()] == [1.5]
+
+
+def test_replace_counts_every_rule_and_drops_drop_rule_rows(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_rule_counts"))
+    rules = [Rule("positive", "x > 0", "drop"), Rule("small", "x < 5", "warn"), Rule("present", "x IS NOT NULL", "warn")]
+    out = lake.replace("t", _values(spark, [1, 0, None, 7]), rules=rules)
+    assert sorted(r.x for r in out.collect()) == [1, 7]
+    assert lake.rule_counts("t") == {"positive": 2, "small": 2, "present": 1}
+    empty = lake.replace("e", spark.createDataFrame([], "x int"), rules=rules)
+    assert empty.count() == 0 and lake.rule_counts("e") == {"positive": 0, "small": 0, "present": 0}
