@@ -15,6 +15,9 @@ SHEET_DATE_FORMAT = "M/d/yyyy"
 # Sheet clock text: hour:minute.
 SHEET_CLOCK_FORMAT = "H:mm"
 _MICROS_PER_DAY = 86_400_000_000
+# Epoch seconds of 9999-12-31T23:59:59Z: larger magnitudes are not valid
+# instants (and would overflow microseconds).
+_MAX_EPOCH_SECONDS = 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
@@ -47,9 +50,11 @@ def date_at_clock(date: Column | str, clock_text: Column | str) -> Column:
 def epoch_text_to_timestamp(text: Column | str) -> Column:
     """Instant from text holding whole epoch seconds (white space allowed).
 
-    Empty text, ``N/A``, fractions or anything else give NULL.
+    Empty text, ``N/A``, fractions, out-of-range numbers or anything else
+    give NULL.
     """
-    return F.timestamp_seconds(F.trim(_col(text)).try_cast("long"))
+    seconds = F.trim(_col(text)).try_cast("long")
+    return F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -25,16 +25,17 @@ def test_colliding_names_fail_naming_both():
 
 def test_sheet_dates_clock_and_epoch(spark):
     rows = [("1/5/2024", "9:05", " 1704067200"), ("01/05/2024", "10:05:33", ""),
-            ("2024-01-05", "23:59", "N/A"), (None, None, None), ("2/30/2024", "7:5", "1704067200.5")]
+            ("2024-01-05", "23:59", "N/A"), (None, None, None), ("2/30/2024", "7:5", "1704067200.5"),
+            ("1/1/2024", "0:00", "99999999999999999")]
     df = spark.createDataFrame(rows, "d string, t string, e string")
     out = df.select(parse_sheet_date("d").alias("d"), clock_hour("t").alias("h"),
                     date_at_clock(parse_sheet_date("d"), F.col("t")).alias("ts"),
                     epoch_text_to_timestamp("e").alias("e")).collect()
-    assert [r.d for r in out] == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None]
-    assert [r.h for r in out] == [9, None, 23, None, None]
+    assert [r.d for r in out] == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None, dt.date(2024, 1, 1)]
+    assert [r.h for r in out] == [9, None, 23, None, None, 0]
     assert out[0].ts == dt.datetime(2024, 1, 5, 9, 5)
     assert out[1].ts is None
-    assert [r.e for r in out] == [dt.datetime(2024, 1, 1), None, None, None, None]
+    assert [r.e for r in out] == [dt.datetime(2024, 1, 1), None, None, None, None, None]
 
 
 def test_utc_date_ignores_session_zone(spark):
