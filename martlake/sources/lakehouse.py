@@ -99,6 +99,10 @@ class Lakehouse:
     def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str],
                        bucket_by: tuple[int, Sequence[str]] | None = None) -> str:
         backing, path = self._new_backing(table)
+        if partition_by:
+            # Rows of one partition value go to few writers; adaptive execution
+            # splits a skewed value over several and merges small ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
