@@ -46,13 +46,11 @@ def model_rows(sheet: DataFrame, codes: DataFrame, features: Sequence[str]) -> D
 
 
 def fit_and_score(lake: Lakehouse, sheet: DataFrame, features: Sequence[str]):
-    """Fit on the training rows; return (scored hold-out rows, train count, test count)."""
+    """Fit on the training rows; return (scored hold-out rows, all model rows)."""
     codes = lake.replace("sales_label_codes", label_codes(sheet, CATEGORICAL))
     rows = lake.replace("sales_model_rows", model_rows(sheet, codes, features))
-    train = rows.filter(~F.col("_test"))
-    test = rows.filter(F.col("_test"))
-    model, assembler = fit_least_squares(train, features, LABEL)
-    return predict(model, assembler, test), train, test
+    model, assembler = fit_least_squares(rows.filter(~F.col("_test")), features, LABEL)
+    return predict(model, assembler, rows.filter(F.col("_test"))), rows
 
 
 def _lake(spark: SparkSession, job: str) -> Lakehouse:
@@ -66,10 +64,11 @@ def sales_label_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _model_report(spark: SparkSession, source_dir: str, job: str, features: Sequence[str]) -> DataFrame:
     lake = _lake(spark, job)
-    scored, train, test = fit_and_score(lake, read_source(spark, source_dir, SHEET), features)
+    scored, rows = fit_and_score(lake, read_source(spark, source_dir, SHEET), features)
+    sizes = rows.agg(F.count_if(~F.col("_test")).alias("train"), F.count_if(F.col("_test")).alias("test")).first()
     metrics = regression_metrics(scored, LABEL)
-    return metrics.select("mse", "r2", F.lit(train.count()).cast("bigint").alias("train_rows"),
-                          F.lit(test.count()).cast("bigint").alias("test_rows"))
+    return metrics.select("mse", "r2", F.lit(sizes["train"]).cast("bigint").alias("train_rows"),
+                          F.lit(sizes["test"]).cast("bigint").alias("test_rows"))
 
 
 def sales_total_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def sales_total_model_no_leak(spark: SparkSession, source_dir: str) -> DataFrame
 def sales_total_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out rows with their total and the model's prediction."""
     lake = _lake(spark, "sales_total_predictions")
-    scored, _, _ = fit_and_score(lake, read_source(spark, source_dir, SHEET), FEATURES)
+    scored, _ = fit_and_score(lake, read_source(spark, source_dir, SHEET), FEATURES)
     return scored.select("invoice_id", LABEL, "prediction")
 
 
