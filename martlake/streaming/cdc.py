@@ -26,6 +26,8 @@ from martlake.streaming.metrics import record_rule_counts
 
 LAST_BATCH = "martlake.last_batch"
 BUCKETS = "martlake.buckets"
+# Keys per state bucket aimed for when the state is first written.
+KEYS_PER_BUCKET = 1_000_000
 
 
 def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
@@ -61,24 +63,32 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
     spark = lake.spark
     last = -1
     prior = None
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = None
     if lake.exists(state_table):
         prior = lake.table(state_table)
         props = lake.properties(state_table)
         last = int(props.get(LAST_BATCH, "-1"))
-        buckets = int(props.get(BUCKETS, buckets))
+        buckets = int(props[BUCKETS]) if BUCKETS in props else None
     batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
     if batches.isEmpty():
         if prior is None:
             no_changes = spark.createDataFrame([], change_schema)
             empty = reduce_state(to_state_rows(no_changes, spec), spec)
-            return lake.replace(state_table, empty, bucket_by=(buckets, spec.keys),
-                                properties={LAST_BATCH: str(last), BUCKETS: str(buckets)})
+            # No bucket count is recorded yet: the first refresh with changes
+            # sizes it.
+            return lake.replace(state_table, empty, bucket_by=(1, spec.keys),
+                                properties={LAST_BATCH: str(last)})
         return prior
     newest = batches.agg(F.max("batch_id")).first()[0]
     state = reduce_state(batches.drop("batch_id"), spec)
     if prior is not None:
         state = merge_states(prior, state, spec)
+    if buckets is None:
+        # First write: about KEYS_PER_BUCKET keys per bucket, at most one
+        # bucket per shuffle partition; kept for later refreshes.
+        state = state.checkpoint()
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(1, min(limit, -(-state.count() // KEYS_PER_BUCKET)))
     return lake.replace(state_table, state, bucket_by=(buckets, spec.keys),
                         properties={LAST_BATCH: str(newest), BUCKETS: str(buckets)},
                         comment="Change state: one row per key, tombstones included")
