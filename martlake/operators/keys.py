@@ -39,14 +39,15 @@ SINGLE_TASK_LIMIT = 1_000_000
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], key_col: str,
                 start_after: int = 0, partitions: int | None = None,
-                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                single_task_limit: int | None = None) -> DataFrame:
     """Add ``key_col``: consecutive longs from ``start_after + 1`` in ``order_cols`` order.
 
     ``order_cols`` must identify rows (distinct members).  The result does not
     depend on how ``df`` is partitioned.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if partitions is None and df.count() <= single_task_limit:
+    limit = SINGLE_TASK_LIMIT if single_task_limit is None else single_task_limit
+    if partitions is None and df.count() <= limit:
         numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start_after)
         return df.select(numbered.cast("long").alias(key_col), *df.columns)
     return _number_by_ranges(df, order, key_col, start_after, partitions)

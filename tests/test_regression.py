@@ -5,9 +5,15 @@ from martlake.ml.regression import (fit_least_squares, is_test_row, label_codes,
                                     regression_metrics)
 
 
-def test_label_codes_sort_by_code_point(spark):
-    df = spark.createDataFrame([("b",), ("b",), ("a",), ("C",), (None,), (" a",)], "x string")
-    assert {r.value: r.code for r in label_codes(df, ["x"]).collect()} == {" a": 0, "C": 1, "a": 2, "b": 3}
+def test_label_codes_sort_by_code_point(spark, monkeypatch):
+    df = spark.createDataFrame([("b", "q"), ("b", "p"), ("a", None), ("C", "p"), (None, "r"), (" a", "q")],
+                               "x string, y string")
+    want = {("x", " a"): 0, ("x", "C"): 1, ("x", "a"): 2, ("x", "b"): 3, ("y", "p"): 0, ("y", "q"): 1, ("y", "r"): 2}
+    assert {(r.column_name, r.value): r.code for r in label_codes(df, ["x", "y"]).collect()} == want
+    # Columns above the single-task limit are numbered by range partitions.
+    monkeypatch.setattr("martlake.ml.regression.SINGLE_TASK_LIMIT", 2)
+    monkeypatch.setattr("martlake.operators.keys.SINGLE_TASK_LIMIT", 2)
+    assert {(r.column_name, r.value): r.code for r in label_codes(df, ["x", "y"]).collect()} == want
 
 
 def test_exact_linear_fit_and_metrics(spark):
