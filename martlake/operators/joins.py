@@ -11,7 +11,8 @@ remedy here is the classic salted join, limited to known hot keys:
 * :func:`salted_lookup_join` spreads the fact rows of those keys over
   ``salts`` buckets and copies only their lookup rows into every bucket;
   all other keys join unchanged (bucket 0).  The result equals the plain
-  join.
+  join.  Hot rows are recognised by an ``IN`` test against the bounded key
+  list, inside the existing projections, so no extra join is needed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_join_salt"
-_HOT = "_hot_key"
 
 
 def hot_keys(df: DataFrame, key_cols: Sequence[str], min_share: float = 0.01,
@@ -45,17 +45,21 @@ def salted_lookup_join(facts: DataFrame, lookup: DataFrame, key_cols: Sequence[s
                        hot: DataFrame | None, how: str = "left", salts: int = 16) -> DataFrame:
     """``facts.join(lookup, key_cols, how)``, with the rows of ``hot`` keys spread over ``salts`` tasks.
 
-    ``hot`` holds a bounded set of key tuples (see :func:`hot_keys`) and is
-    broadcast.  Works on batch and streaming ``facts`` with a static lookup.
+    ``hot`` holds a bounded set of key tuples (see :func:`hot_keys`); it is
+    collected and becomes an ``IN`` test on both sides.  The same test on the
+    same key values marks a fact row and its lookup rows alike, so every
+    salted fact row finds its lookup rows in its bucket.  Works on batch and
+    streaming ``facts`` with a static lookup.
     """
-    if hot is None:
-        return facts.join(lookup, list(key_cols), how)
-    flags = F.broadcast(hot.select(*key_cols).distinct().withColumn(_HOT, F.lit(True)))
-    marked_facts = facts.join(flags, list(key_cols), "left")
-    fact_salt = F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]),
-                                           F.lit(salts))).otherwise(F.lit(0))
-    salted_facts = marked_facts.withColumn(_SALT, fact_salt.cast("int")).drop(_HOT)
-    marked_lookup = lookup.join(flags, list(key_cols), "left")
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = marked_lookup.withColumn(_SALT, F.explode(copies)).drop(_HOT)
-    return salted_facts.join(salted_lookup, [*key_cols, _SALT], how).drop(_SALT)
+    keys = list(key_cols)
+    rows = hot.select(*keys).distinct().collect() if hot is not None else []
+    if not rows:
+        return facts.join(lookup, keys, how)
+    types = dict(facts.select(*keys).dtypes)
+    literals = [F.struct(*[F.lit(r[k]).cast(types[k]).alias(k) for k in keys]) for r in rows]
+    is_hot = F.coalesce(F.struct(*[F.col(k) for k in keys]).isin(*literals), F.lit(False))
+    fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)))
+    salted_facts = facts.withColumn(_SALT, F.coalesce(fact_salt, F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn(_SALT, F.explode(copies))
+    return salted_facts.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)

@@ -19,3 +19,21 @@ def test_salted_join_equals_plain_join_and_finds_the_hot_key(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plain = facts.join(lookup, ["k"], "left").collect()
     assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
+
+
+def test_salted_join_with_a_null_hot_key_equals_plain_join(spark):
+    facts = spark.range(6000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id") % 7).cast("long").alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.lit("n")).alias("name"),
+        F.col("id").alias("fact_id"))
+    lookup = spark.createDataFrame([(1, "n", "one"), (None, "n", "null id"), (1, None, "null name")],
+                                   "k long, name string, label string")
+    hot = hot_keys(facts, ["k", "name"], min_share=0.05, sample_fraction=0.5)
+    assert any(r.k is None for r in hot.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = salted_lookup_join(facts, lookup, ["k", "name"], hot, "left").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = facts.join(lookup, ["k", "name"], "left").collect()
+    assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
