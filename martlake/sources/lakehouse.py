@@ -149,6 +149,11 @@ class Lakehouse:
         self._publish(table, backing, df.columns, comment, properties)
         return self.table(table)
 
+    def set_properties(self, table: str, properties: dict[str, str]) -> None:
+        """Add or change properties of a published table."""
+        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
+        self.spark.sql(f"ALTER VIEW {self.name(table)} SET TBLPROPERTIES ({prop_sql})")
+
     def rule_counts(self, table: str) -> dict[str, int]:
         """Violations of each rule counted by the refresh that published ``table``."""
         return {k[len(VIOLATIONS):]: int(v) for k, v in self.properties(table).items()

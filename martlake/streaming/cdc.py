@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,9 @@ from martlake.streaming.metrics import record_rule_counts
 
 LAST_BATCH = "martlake.last_batch"
 BUCKETS = "martlake.buckets"
-# Keys per state bucket aimed for when the state is first written.
+KEYS = "martlake.keys"
+# Keys per state bucket aimed for when the state is first written; a later
+# refresh doubles the bucket count once buckets average twice that.
 KEYS_PER_BUCKET = 1_000_000
 
 
@@ -69,6 +71,10 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
         props = lake.properties(state_table)
         last = int(props.get(LAST_BATCH, "-1"))
         buckets = int(props[BUCKETS]) if BUCKETS in props else None
+        if buckets is not None and int(props.get(KEYS, "0")) > 2 * KEYS_PER_BUCKET * buckets:
+            # Each old bucket splits into exactly two new ones, so every
+            # writing task still writes whole buckets.
+            buckets *= 2
     batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
     if batches.isEmpty():
         if prior is None:
@@ -89,7 +95,11 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
         state = state.checkpoint()
         limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(1, min(limit, -(-state.count() // KEYS_PER_BUCKET)))
-    return lake.replace(state_table, state, bucket_by=(buckets, spec.keys),
-                        properties={LAST_BATCH: str(newest), BUCKETS: str(buckets)},
-                        comment="Change state: one row per key, tombstones included")
+    size = Observation(f"{state_table}_keys_{newest}")
+    published = lake.replace(state_table, state.observe(size, F.count(F.lit(1)).alias("keys")),
+                             bucket_by=(buckets, spec.keys),
+                             properties={LAST_BATCH: str(newest), BUCKETS: str(buckets)},
+                             comment="Change state: one row per key, tombstones included")
+    lake.set_properties(state_table, {KEYS: str(size.get["keys"])})
+    return published
 

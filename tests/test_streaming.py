@@ -89,3 +89,27 @@ def test_rule_counts_cover_every_micro_batch(spark):
     totals = {r.rule: (r.violations, r.kept) for r in rule_totals(lake.table("state_rule_batches")).collect()}
     assert totals == {"valid_id": (5, 5), "has_v": (5, 5)}
     assert lake.table("state_rule_batches").select("batch_id").distinct().count() == 5
+
+
+def test_state_buckets_double_when_the_state_outgrows_them(spark, monkeypatch):
+    import martlake.streaming.cdc as cdc
+
+    monkeypatch.setattr(cdc, "KEYS_PER_BUCKET", 2)
+    lake = Lakehouse(spark, new_run_dir(spark, "test_rebucket"))
+    folder = lake.path("changes")
+    schema = "id long, seq long, op string, v string"
+
+    def stream():
+        return file_stream(spark, folder, "parquet", spark.createDataFrame([], schema).schema)
+
+    spark.createDataFrame([(i, 1, "INSERT", "a") for i in range(6)], schema).write.mode("append").parquet(folder)
+    apply_change_stream(lake, stream(), SPEC, RULES, "state")
+    first = int(lake.properties("state")["martlake.buckets"])
+    spark.createDataFrame([(i, 2, "UPDATE", "b") for i in range(40)], schema).write.mode("append").parquet(folder)
+    apply_change_stream(lake, stream(), SPEC, RULES, "state")
+    spark.createDataFrame([(1, 3, "UPDATE", "c")], schema).write.mode("append").parquet(folder)
+    state = apply_change_stream(lake, stream(), SPEC, RULES, "state")
+    assert int(lake.properties("state")["martlake.buckets"]) == 2 * first
+    assert lake.properties("state")["martlake.keys"] == "40"
+    live = {r.id: r.v for r in state.filter(~F.col("_deleted")).collect()}
+    assert live == {**{i: "b" for i in range(40)}, 1: "c"}
