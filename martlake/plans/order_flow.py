@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martlake.plans.orders import (frequent_customers, load_city_table, load_orders_cleaned,
+from martlake.plans.orders import (frequent_customers, load_city_tables, load_orders_cleaned,
                                    typed_customers)
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import (csv_header_schema, file_stream, fixed_schema,
@@ -70,6 +70,5 @@ def refresh_order_flow(lake: Lakehouse, customers_folder: str, orders_folder: st
     raw_stream = file_stream(lake.spark, lake.path("sales_orders_raw", "data"), "parquet", raw.schema)
     load_orders_cleaned(lake, raw_stream, typed_customers(lake.table("customers")),
                         hot=frequent_customers(lake, raw))
-    load_city_table(lake, "city_sales_los_angeles", "Los Angeles")
-    load_city_table(lake, "city_sales_chicago", "Chicago")
+    load_city_tables(lake, {"city_sales_los_angeles": "Los Angeles", "city_sales_chicago": "Chicago"})
     return lake.row_counts(FLOW_TABLES)
