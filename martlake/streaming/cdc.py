@@ -76,7 +76,8 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
             # writing task still writes whole buckets.
             buckets *= 2
     batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
-    if batches.isEmpty():
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None:
         if prior is None:
             no_changes = spark.createDataFrame([], change_schema)
             empty = reduce_state(to_state_rows(no_changes, spec), spec)
@@ -85,7 +86,6 @@ def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: s
             return lake.replace(state_table, empty, bucket_by=(1, spec.keys),
                                 properties={LAST_BATCH: str(last)})
         return prior
-    newest = batches.agg(F.max("batch_id")).first()[0]
     state = reduce_state(batches.drop("batch_id"), spec)
     if prior is not None:
         state = merge_states(prior, state, spec)
