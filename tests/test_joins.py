@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martlake.operators.joins import hot_keys, salted_lookup_join
@@ -37,3 +39,16 @@ def test_salted_join_with_a_null_hot_key_equals_plain_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plain = facts.join(lookup, ["k", "name"], "left").collect()
     assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
+
+
+@settings(max_examples=8, deadline=None)
+@given(counts=st.lists(st.integers(1, 40), min_size=1, max_size=60), share=st.sampled_from([0.02, 0.1, 0.25]),
+       fraction=st.sampled_from([0.3, 1.0]))
+def test_hot_key_list_is_bounded_by_its_share(spark, counts, share, fraction):
+    rows = [(k,) for k, n in enumerate(counts) for _ in range(n)]
+    df = spark.createDataFrame(rows, "k long")
+    hot = [r.k for r in hot_keys(df, ["k"], min_share=share, sample_fraction=fraction).collect()]
+    assert len(hot) <= int(1 / share)
+    if fraction == 1.0:
+        total = sum(counts)
+        assert sorted(hot) == [k for k, n in enumerate(counts) if n >= share * total]
