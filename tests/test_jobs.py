@@ -123,3 +123,17 @@ def test_prepared_clickstream_records_warn_counts(spark, small_dir):
     counts = lake.rule_counts("clickstream_prepared")
     assert counts == {"valid_current_page_title": raw.filter("curr_title IS NULL").count(), "valid_count": 0}
     assert lake.table("clickstream_prepared").count() == raw.count()
+
+
+def test_order_tables_carry_tiers_and_date_partitions(spark, small_dir):
+    lake = _lake(spark, "test_order_tiers")
+    orders.load_orders_cleaned(lake, orders.order_stream(spark, small_dir),
+                               read_source(spark, small_dir, "store_customers"))
+    orders.load_city_tables(lake, {"city_sales_los_angeles": "Los Angeles", "city_sales_chicago": "Chicago"})
+    assert lake.properties("orders_cleaned")["quality"] == "silver"
+    assert lake.properties("city_sales_chicago")["quality"] == "gold"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(lake.path("orders_cleaned", "data")).select("path").collect())
+    assert files and all("/order_date=" in r.path for r in files if r.path.endswith(".parquet"))
+    la = lake.table("city_sales_los_angeles")
+    assert la.count() == orders.city_item_totals(lake.table("orders_cleaned"), "Los Angeles").count()
