@@ -137,3 +137,16 @@ def test_order_tables_carry_tiers_and_date_partitions(spark, small_dir):
     assert files and all("/order_date=" in r.path for r in files if r.path.endswith(".parquet"))
     la = lake.table("city_sales_los_angeles")
     assert la.count() == orders.city_item_totals(lake.table("orders_cleaned"), "Los Angeles").count()
+
+
+def test_frequent_customers_are_sampled_again_as_orders_double(spark, small_dir):
+    lake = _lake(spark, "test_frequent")
+    raw = read_source(spark, small_dir, "order_feed")
+    first = orders.frequent_customers(lake, raw)
+    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == "0"
+    orders.load_orders_cleaned(lake, orders.order_stream(spark, small_dir),
+                               read_source(spark, small_dir, "store_customers"), hot=first)
+    orders.frequent_customers(lake, raw)
+    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == str(raw.count())
+    orders.frequent_customers(lake, raw)
+    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == str(raw.count())
