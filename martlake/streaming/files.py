@@ -8,7 +8,9 @@ what has arrived, then stop -- the scheduled-refresh style of a pipeline.
 
 A stream's schema is fixed on its first run and saved beside the checkpoint
 (written and read through Spark, so any shared file system works); later
-runs reuse it even if new files would infer differently.
+runs reuse it even if new files would infer differently.  Each run also
+collects the observed metrics of every micro-batch with a query listener
+(:class:`StreamRun`), for rule counts that cover all batches.
 """
 
 from __future__ import annotations
