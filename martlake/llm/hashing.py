@@ -21,7 +21,7 @@ SLICE_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,7 +81,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which :func:`span_hashes` reads any substring's hash."""
     out = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data))[0][:len(data)], out=out[1:])
+    np.cumsum(BYTE_VALUES[data] * powers(len(data))[0][:len(data)], out=out[1:])
     return out
 
 

@@ -147,3 +147,9 @@ def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_features(docs).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"),
         (score >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score ``THRESHOLD`` or more."""
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return with_features(whole).filter(model.score(F.col("features")) >= THRESHOLD).select("document.*")
