@@ -6,7 +6,7 @@ similarity of a pair, corrected for chance matches, by counting bits.  Pairs tha
 pass are confirmed on the full shingle sets.
 
 Documents with equal sets form one class first.  In each band, documents meet
-the smallest of their bucket; only buckets that still hold several components
+one leader of their bucket; only buckets that still hold several components
 afterwards are compared pair by pair.  Large groups of copies thus need a few
 comparisons per document.
 """
@@ -118,15 +118,24 @@ def _estimate(one: str, other: str) -> Column:
     return (equal - 0.25) / 0.75
 
 
+def _similar(one: str, other: str) -> Column:
+    """Whether two full shingle sets overlap by ``MIN_PERCENT``."""
+    shared = F.size(F.array_intersect(one, other))
+    return 100 * shared >= MIN_PERCENT * (F.size(one) + F.size(other) - shared)
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Full shingle sets of the texts with the given ids."""
+    asked = texts.join(ids.distinct(), "id", "left_semi")
+    return stored(asked.mapInArrow(_full_sets, "id long, shingles array<long>"), "shingle-sets")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = stored(texts.join(asked, "id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = _sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))), texts)
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-    shared = F.size(F.array_intersect("one", "other"))
-    return (pairs.join(one, "a").join(other, "b")
-            .filter(100 * shared >= MIN_PERCENT * (F.size("one") + F.size("other") - shared)).select("a", "b"))
+    return pairs.join(one, "a").join(other, "b").filter(_similar("one", "other")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -145,27 +154,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     single = stored(usable.join(classes, (usable["digest"] == classes["digest"]) & (usable["id"] == classes["first"]))
                     .select("id", "bands", "bits").dropDuplicates(["id"]), "minhash-classes")
     members = single.select("id", "bits", F.explode("bands").alias("band"))
-    buckets = (single.select("id", F.explode("bands").alias("band")).groupBy("band")
-               .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"))
-    shared = stored(members.join(buckets.select("band", "low"), "band"), "minhash-buckets")
-
-    bits = single.select(F.col("id").alias("low"), F.col("bits").alias("low_bits"))
-    near = (shared.filter("id <> low").dropDuplicates(["id", "low"]).join(bits, "low")
-            .filter(_estimate("bits", "low_bits") >= MIN_ESTIMATE).select(F.col("low").alias("a"), F.col("id").alias("b")))
+    buckets = (single.select(F.explode("bands").alias("band")).groupBy("band")
+               .agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+    shared = stored(members.join(buckets, "band"), "minhash-buckets")
+
+    # The document that meets most others is the likeliest origin of a group of copies.
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    leaders = (shared.join(weights, "id").groupBy("band")
+               .agg(F.max_by(F.struct("id", "bits"), F.struct("weight", "id")).alias("leader")))
+    near = (shared.join(leaders, "band").filter("id <> leader.id")
+            .select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "bits", F.col("leader.bits").alias("leader_bits"))
+            .filter(_estimate("bits", "leader_bits") >= MIN_ESTIMATE).select("a", "b").distinct())
     links = stored(_confirmed(stored(near, "pairs"), texts), "confirmed")
     labels = connected_components(links)
 
-    # What a bucket's smallest member did not join is compared with all other components in it.
+    # What a bucket's leader did not join is compared with all other components in it.
     placed = shared.join(labels, shared["id"] == labels["node"], "left").select(
         "band", "id", "bits", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 < c2").select("band")
     rest = stored(placed.join(mixed, "band"), "minhash-mixed")
+    rest = rest.join(_sets_of(rest.select("id"), texts), "id")
     one, other = rest.alias("one"), rest.alias("other")
-    across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.id") < F.col("other.id"))
-                      & (F.col("one.component") != F.col("other.component"))
-                      & (_estimate("one.bits", "other.bits") >= MIN_ESTIMATE))
-    across = across.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
-    more = _confirmed(stored(across.join(near, ["a", "b"], "left_anti"), "pairs"), texts)
+    # The full sets are compared inside the join, so only links leave it.
+    more = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.id") < F.col("other.id"))
+                    & (F.col("one.component") != F.col("other.component"))
+                    & (_estimate("one.bits", "other.bits") >= MIN_ESTIMATE)
+                    & _similar("one.shingles", "other.shingles"))
+    more = more.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
     labels = connected_components(links.unionByName(more))
 
     of_class = classes.join(labels, classes["first"] == labels["node"], "left").select(

@@ -30,45 +30,48 @@ WORD = r"[^\x20\x09-\x0D]+"
 TABLE_BITS = 1 << 16
 
 
-def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so their words come near ``budget``.
+def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
+    """How often to take documents of each length so their words come near ``budget``.
 
-    Never takes more than ``counts`` documents of a length nor more words than
-    ``budget``.
+    Takes an even share of every length first.  What remains is filled with
+    documents not taken yet and, only if those cannot fill it, with further
+    copies, at most ``copies`` of each document.  Never exceeds ``budget``.
     """
-    taken = np.zeros(len(lengths), dtype=np.int64)
     total = int((lengths * counts).sum())
     if total <= 0 or budget <= 0:
-        return taken
-    if budget >= total:
-        return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], dtype=np.int64)
-    left = budget - int((lengths * taken).sum())
-    order = np.argsort(-lengths)
-    for i in order:  # down to a remainder that the table can hold
-        if left > TABLE_BITS and lengths[i]:
-            more = min(int(counts[i] - taken[i]), (left - TABLE_BITS // 2) // int(lengths[i]))
-            if more > 0:
+        return np.zeros(len(lengths), dtype=np.int64)
+    taken = np.array([int(c) * min(budget, total) // total for c in counts], dtype=np.int64)
+    for most in (counts, counts * copies):
+        left = budget - int((lengths * taken).sum())
+        for i in np.argsort(-lengths):  # down to a remainder that the table can hold
+            if left > TABLE_BITS and lengths[i]:
+                more = max(0, min(int(most[i] - taken[i]), (left - TABLE_BITS // 2) // int(lengths[i])))
                 taken[i] += more
                 left -= more * int(lengths[i])
-    # reachable[k]: a bit per sum of words that the first k items can reach.
-    items, reachable, mask = [], [1], (1 << (min(left, TABLE_BITS) + 1)) - 1
-    for i in order:
-        spare, size = int(counts[i] - taken[i]), int(lengths[i])
-        part = 1
-        while size and spare and part * size <= left and not reachable[-1] >> min(left, TABLE_BITS) & 1:
-            part = min(part, spare)
+        taken += _subset_sum(lengths, most - taken, min(left, TABLE_BITS))
+    return taken
+
+
+def _subset_sum(lengths: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
+    """Bounded knapsack: the largest sum of lengths up to ``budget``, as a count per length."""
+    chosen = np.zeros(len(lengths), dtype=np.int64)
+    # reachable[k] has a bit for every sum that the first k items can reach.
+    items, reachable, mask = [], [1], (1 << budget + 1) - 1
+    for i in np.argsort(-lengths):
+        size, rest, part = int(lengths[i]), int(spare[i]), 1
+        while size and rest and part * size <= budget and not reachable[-1] >> budget & 1:
+            part = min(part, rest)
             items.append((i, part))
             reachable.append((reachable[-1] | reachable[-1] << part * size) & mask)
-            spare -= part
+            rest -= part
             part *= 2
     goal = reachable[-1].bit_length() - 1
     for k in range(len(items), 0, -1):
         if not reachable[k - 1] >> goal & 1:
             i, part = items[k - 1]
-            taken[i] += part
+            chosen[i] += part
             goal -= part * int(lengths[i])
-    return taken
+    return chosen
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
@@ -116,18 +119,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats:
         target = float(lengths["target"].iloc[0])
         passes = min(int(target // whole), max_repeats) if whole else 0
         rest = 0 if passes == max_repeats else int(round(target - passes * whole))
-        taken = fill_budget(lengths["size"].to_numpy(), lengths["rows"].to_numpy(), rest)
-        return lengths[["source", "size", "source_size", "target"]].assign(passes=passes, taken=taken)
+        taken = fill_budget(lengths["size"].to_numpy(), lengths["rows"].to_numpy(), rest, max_repeats - passes)
+        return lengths[["source", "size", "rows", "source_size", "target"]].assign(passes=passes, taken=taken)
 
     same_source = counted["source"].eqNullSafe(targets["source"])
     chosen = stored(counted.join(targets, same_source)
                     .select(counted["source"], "size", "rows", "source_size", "target")
                     .groupBy("source").applyInPandas(
-                        choose, "source string, size long, source_size long, target double, passes long, taken long"),
+                        choose, "source string, size long, rows long, source_size long, target double, passes long, taken long"),
                     "mix-choice")
     placed = place_in_group(rows, ["source", "size"], "draw", "place")
     match = placed["source"].eqNullSafe(chosen["source"]) & (placed["size"] == chosen["size"])
-    copies = F.col("passes") + (F.col("place") < F.col("taken")).cast("long")
+    copies = (F.col("passes") + F.floor(F.col("taken") / F.col("rows"))
+              + (F.col("place") < F.col("taken") % F.col("rows")).cast("long"))
     return placed.join(chosen, match).select(
         "document", placed["size"], "source_size", "target", copies.alias("copies"))
 

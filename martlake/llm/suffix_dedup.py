@@ -37,8 +37,8 @@ _WINDOW = MATCH - KMER + 1
 _AROUND = MATCH - KMER + MATCH  # bytes around an anchor that a match through it can touch
 _PAD = 0xFF  # never occurs in UTF-8
 #: Documents per block (two to the power of) and text bytes per fingerprint range.
-BLOCK_ROWS_LOG2 = 13
-RANGE_BYTES = 1 << 23
+BLOCK_ROWS_LOG2 = 12
+RANGE_BYTES = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 _U = np.uint64
 
@@ -132,11 +132,15 @@ class _Block:
         shared = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool) | several
         anchors = np.flatnonzero(shared[place])
         at, own = self.places[anchors], self.owner[anchors]
-        around = at[:, None] + np.arange(KMER - MATCH, MATCH)
-        outside = (around < self.offsets[own][:, None]) | (around >= self.offsets[own + 1][:, None])
-        text = np.where(outside, np.uint8(_PAD), self.data[np.clip(around, 0, max(len(self.data) - 1, 0))])
+        text = np.empty((len(anchors), _AROUND), dtype=np.uint8)
+        key = np.empty(len(anchors), dtype=np.uint64)
+        for start in range(0, len(anchors), 20_000):  # the index arrays are many times larger than the text
+            part = slice(start, start + 20_000)
+            around = at[part, None] + np.arange(KMER - MATCH, MATCH)
+            outside = (around < self.offsets[own[part]][:, None]) | (around >= self.offsets[own[part] + 1][:, None])
+            text[part] = np.where(outside, np.uint8(_PAD), self.data[np.clip(around, 0, len(self.data) - 1)])
+            key[part] = (BYTE_VALUES[text[part]] * powers(_AROUND)[0][:_AROUND]).sum(axis=1, dtype=np.uint64)
         ranges = (prints[place[anchors]] >> _U(40)).astype(np.int64)
-        key = mix64((text.astype(np.uint64) * powers(_AROUND)[0][:_AROUND]).sum(axis=1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
         order = np.lexsort((self.ids[own], key, ranges))
         new = np.ones(len(order), dtype=bool)
         new[1:] = (key[order][1:] != key[order][:-1]) | (ranges[order][1:] != ranges[order][:-1])

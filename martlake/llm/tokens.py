@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Pieces remembered per process: some 150 MB.
-REMEMBERED = 400_000
+# Pieces remembered per process: some 300 MB.
+REMEMBERED = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
