@@ -54,7 +54,7 @@ def epoch_text_to_timestamp(text: Column | str) -> Column:
     give NULL.
     """
     seconds = F.trim(_col(text)).try_cast("long")
-    return F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def utc_date(ts: Column | str) -> Column:

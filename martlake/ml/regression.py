@@ -15,10 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.operators.keys import SINGLE_TASK_LIMIT, number_rows
+from martlake.operators.keys import number_within
 
 SPLIT_BUCKETS = 1_000_000
 
@@ -31,20 +31,9 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in columns])
-    distinct = df.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct().checkpoint()
-    sizes = {r["column_name"]: r["count"] for r in distinct.groupBy("column_name").count().collect()}
-    if all(n <= SINGLE_TASK_LIMIT for n in sizes.values()):
-        order = Window.partitionBy("column_name").orderBy("value")
-        return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
-    # A column with very many values is numbered by range partitions.
-    parts = [number_rows(distinct.filter(F.col("column_name") == c).select("value"), ["value"], "_key",
-                         start_after=-1)
-             .select(F.lit(c).alias("column_name"), "value", F.col("_key").cast("int").alias("code"))
-             for c in sizes]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    distinct = df.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
+    return number_within(distinct, "column_name", ["value"], "_key").select(
+        "column_name", "value", (F.col("_key") - 1).cast("int").alias("code"))
 
 
 def encode(df: DataFrame, codes: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:

@@ -2,11 +2,10 @@
 
 Keys are deterministic and stable: new members are numbered in natural-key
 order (NULLs first) after the largest key already in use, and members that
-already exist keep their keys on every rerun.  A member set of bounded size
-(``SINGLE_TASK_LIMIT``) is numbered by one window; a larger one never runs in
-one task: members are range-partitioned by their natural key, materialised,
-given their place within each partition, and shifted by the row counts of the
-partitions before them.
+already exist keep their keys on every rerun.  Members are range-partitioned by
+their natural key, materialised, given their place within each partition, and
+shifted by the row counts of the partitions before them, so no task holds them
+all.
 
 Primary and foreign keys are not enforced by Parquet tables; the audits here
 return the violating key values instead, so a load can report them without
@@ -32,29 +31,14 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) ->
     return cond
 
 
-# Member sets up to this size are numbered by one window in a single task;
-# larger ones are range-partitioned so no task holds more than its share.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[str], key_col: str,
-                start_after: int = 0, partitions: int | None = None,
-                single_task_limit: int | None = None) -> DataFrame:
+                start_after: int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``key_col``: consecutive longs from ``start_after + 1`` in ``order_cols`` order.
 
     ``order_cols`` must identify rows (distinct members).  The result does not
     depend on how ``df`` is partitioned.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    limit = SINGLE_TASK_LIMIT if single_task_limit is None else single_task_limit
-    if partitions is None and df.count() <= limit:
-        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start_after)
-        return df.select(numbered.cast("long").alias(key_col), *df.columns)
-    return _number_by_ranges(df, order, key_col, start_after, partitions)
-
-
-def _number_by_ranges(df: DataFrame, order: list[Column], key_col: str, start_after: int,
-                      partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitions hold consecutive stretches of the global order; the
@@ -76,6 +60,17 @@ def _number_by_ranges(df: DataFrame, order: list[Column], key_col: str, start_af
     return keyed.select(key.cast("long").alias(key_col), *df.columns)
 
 
+def number_within(df: DataFrame, group_col: str, order_cols: Sequence[str], key_col: str) -> DataFrame:
+    """Like :func:`number_rows`, but each value of ``group_col`` is numbered from 1.
+
+    Meant for few groups, such as the columns of a table.
+    """
+    numbered = number_rows(df, [group_col, *order_cols], "_place")
+    first = numbered.groupBy(group_col).agg(F.min("_place").alias("_first"))
+    return (numbered.join(first, group_col)
+            .select((F.col("_place") - F.col("_first") + 1).alias(key_col), *df.columns))
+
+
 def new_members(observed: DataFrame, existing: DataFrame, natural_cols: Sequence[str]) -> DataFrame:
     """Distinct natural-key tuples of ``observed`` absent from ``existing``.
 

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALT = "_topk_salt"
-
 
 def _order(value_col: str, tie_cols: Sequence[str]) -> list[Column]:
     return [F.col(value_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
@@ -42,22 +40,11 @@ def with_rank(top: DataFrame, value_col: str, rank_col: str = "rank",
 
 
 def top_rows_per_group(df: DataFrame, group_cols: Sequence[str], value_col: str, k: int,
-                       tie_cols: Sequence[str] = (), salt_buckets: int = 32) -> DataFrame:
+                       tie_cols: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``value_col`` in every group.
 
-    A single group may hold a large share of all rows, so the cut runs in two
-    rounds: first per (group, salt bucket), where the salt hashes the row with
-    its input partition (so even exact copies spread over buckets), then per
-    group over at most ``k * salt_buckets`` survivors.  Every
-    row of a group's true top ``k`` survives the first round, so the result
-    is exact.
+    Spark cuts every group to its top ``k`` in each task before the shuffle, so
+    a group that holds a large share of all rows sends few of them.
     """
-    order = _order(value_col, tie_cols)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.lit(salt_buckets))
-    salted = df.withColumn(_SALT, salt)
-    first = Window.partitionBy(*group_cols, _SALT).orderBy(*order)
-    survivors = (salted.withColumn("_rn", F.row_number().over(first))
-                 .filter(F.col("_rn") <= k).drop("_rn", _SALT))
-    second = Window.partitionBy(*group_cols).orderBy(*order)
-    return (survivors.withColumn("_rn", F.row_number().over(second))
-            .filter(F.col("_rn") <= k).drop("_rn"))
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*_order(value_col, tie_cols)))
+    return df.withColumn("_rn", place).filter(F.col("_rn") <= k).drop("_rn")

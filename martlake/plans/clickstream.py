@@ -48,7 +48,7 @@ def prepare_clicks(raw: DataFrame) -> DataFrame:
 def load_prepared(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Publish the prepared clickstream, checking the fail rule before publishing."""
     return lake.replace("clickstream_prepared", prepare_clicks(raw), rules=CLICK_RULES,
-                        comment="Clickstream cleaned and prepared for analysis",
+                        comment="One row per referrer and page with a positive click count",
                         properties={"quality": "silver"})
 
 
@@ -96,7 +96,7 @@ def publish_raw_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw clickstream JSON files (schema inferred) and publish them."""
     lake = Lakehouse(spark, new_run_dir(spark, "clickstream_raw"))
     return lake.replace("clickstream_raw", read_json(spark, folder),
-                        comment="The raw clickstream dataset", properties={"quality": "bronze"})
+                        comment="Click rows as their JSON files hold them", properties={"quality": "bronze"})
 
 
 def clickstream_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def top_referrers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten referrers into the default page, published as a table."""
     lake = _prepared(spark, source_dir, "top_referrers")
     return lake.replace("top_spark_referrers", page_referrers(lake.table("clickstream_prepared")),
-                        comment="Top pages linking to the page", properties={"quality": "gold"})
+                        comment="Ten largest click counts into one page, by referrer", properties={"quality": "gold"})
 
 
 def top_referrers_per_page(spark: SparkSession, source_dir: str) -> DataFrame:

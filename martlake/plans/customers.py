@@ -18,9 +18,9 @@ from martlake.operators.quality import Rule, apply_rules, violation_counts
 from martlake.session import new_run_dir
 from martlake.sources.files import read_json_with_rescue
 from martlake.sources.lakehouse import Lakehouse
-from martlake.sources.tables import read_source, source_path
+from martlake.sources.tables import read_source
 from martlake.streaming.cdc import apply_change_stream
-from martlake.streaming.files import file_stream, run_available
+from martlake.streaming.files import run_available, table_stream
 from martlake.streaming.metrics import record_rule_counts
 
 CHANGES = "customer_changes"
@@ -41,8 +41,7 @@ CHANGE_SCHEMA = ("id bigint, firstname string, lastname string, email string, ad
 
 def change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw change table of ``source_dir`` read as a file stream."""
-    schema = spark.read.parquet(source_path(source_dir, CHANGES)).schema
-    return file_stream(spark, source_dir, "parquet", schema, glob=f"{CHANGES}.parquet")
+    return table_stream(spark, source_dir, CHANGES)
 
 
 def load_clean_changes(lake: Lakehouse, changes: DataFrame, folder: str = "changes_clean") -> DataFrame:
@@ -62,7 +61,7 @@ def load_customer_current(lake: Lakehouse, changes: DataFrame) -> DataFrame:
     lake.derive("customer_tombstones", "customer_state", ["id", SEQ],
                 where=f"{DELETED}", properties={"quality": "silver"})
     return lake.derive("customer_current", "customer_state", ["id", *CUSTOMER_CHANGES.columns],
-                       where=f"NOT {DELETED}", comment="Clean, merged customers",
+                       where=f"NOT {DELETED}", comment="One row per customer id that is not deleted, from its latest change",
                        properties={"quality": "silver"})
 
 

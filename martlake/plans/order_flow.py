@@ -20,8 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martlake.plans.orders import (frequent_customers, load_city_tables, load_orders_cleaned,
-                                   typed_customers)
+from martlake.plans.orders import load_city_tables, load_orders_cleaned, typed_customers
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import (csv_header_schema, file_stream, fixed_schema,
                                       json_inferred_schema, run_available)
@@ -36,10 +35,10 @@ def ingest_csv_text(lake: Lakehouse, table: str, folder: str, tier: str) -> Data
     """Append newly arrived CSV files (with header) to ``table``, all columns as text."""
     schema = fixed_schema(lake.spark, lake.path(table, "_schema"),
                           lambda: csv_header_schema(lake.spark, folder))
-    stream = file_stream(lake.spark, folder, "csv", schema, header="true",
+    stream = file_stream(lake.spark, folder, "csv", schema, header="true", enforceSchema="false",
                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     run_available(stream, lake.path(table, "data"), lake.path(table, "_checkpoint"))
-    return lake.register_path(table, lake.path(table, "data"), columns=schema.fieldNames(),
+    return lake.register_path(table, lake.path(table, "data"), schema=schema,
                               properties={"quality": tier})
 
 
@@ -49,7 +48,7 @@ def ingest_json_inferred(lake: Lakehouse, table: str, folder: str, tier: str) ->
                           lambda: json_inferred_schema(lake.spark, folder))
     stream = file_stream(lake.spark, folder, "json", schema)
     run_available(stream, lake.path(table, "data"), lake.path(table, "_checkpoint"))
-    return lake.register_path(table, lake.path(table, "data"), columns=schema.fieldNames(),
+    return lake.register_path(table, lake.path(table, "data"), schema=schema,
                               properties={"quality": tier})
 
 
@@ -68,7 +67,6 @@ def refresh_order_flow(lake: Lakehouse, customers_folder: str, orders_folder: st
     ingest_customers(lake, customers_folder)
     raw = ingest_orders(lake, orders_folder)
     raw_stream = file_stream(lake.spark, lake.path("sales_orders_raw", "data"), "parquet", raw.schema)
-    load_orders_cleaned(lake, raw_stream, typed_customers(lake.table("customers")),
-                        hot=frequent_customers(lake, raw))
+    load_orders_cleaned(lake, raw_stream, typed_customers(lake.table("customers")))
     load_city_tables(lake, {"city_sales_los_angeles": "Los Angeles", "city_sales_chicago": "Chicago"})
     return lake.row_counts(FLOW_TABLES)

@@ -227,18 +227,22 @@ class Lakehouse:
         return self.append(table, df.select(*cols), **kwargs)
 
     def register_path(self, table: str, path: str, fmt: str = "parquet",
-                      columns: Sequence[str] | None = None, comment: str | None = None,
+                      schema: StructType | None = None, comment: str | None = None,
                       properties: dict[str, str] | None = None) -> DataFrame:
         """Publish the files at ``path`` (e.g. a stream's output) as ``table``.
 
-        ``columns`` fixes the published column order (partition columns of a
-        file layout otherwise come last).
+        ``schema`` fixes the published columns, their order and types: partition
+        columns of a file layout otherwise come last, with types guessed from
+        their values.  While there are no files yet, an empty table is published.
         """
+        if schema is not None and self.spark.read.schema(schema).format(fmt).load(path).isEmpty():
+            return self.create_or_replace(table, schema, comment=comment, properties=properties)
         props = dict(properties or {})
         props["martlake.path"] = path
         prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
         comment_sql = f"COMMENT {_quote(comment)} " if comment else ""
-        cols = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+        cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                         for f in schema.fields) if schema is not None else "*"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}"
             f"TBLPROPERTIES ({prop_sql}) AS SELECT {cols} FROM {fmt}.`{path}`")

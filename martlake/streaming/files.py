@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martlake.sources.tables import source_path
+
 
 def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
                 glob: str | None = None, **options: str) -> DataFrame:
@@ -34,6 +36,16 @@ def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The raw table ``name`` read as a stream, be it one Parquet file or a folder of them."""
+    path = source_path(source_dir, name)
+    table = spark.read.parquet(path)
+    # Spark streams folders only, so a single file is picked out of its folder.
+    if [f.rpartition("/")[2] for f in table.inputFiles()] == [f"{name}.parquet"]:
+        return file_stream(spark, source_dir, "parquet", table.schema, glob=f"{name}.parquet")
+    return file_stream(spark, path, "parquet", table.schema)
+
+
 def fixed_schema(spark: SparkSession, schema_dir: str, infer: Callable[[], StructType]) -> StructType:
     """The schema saved in ``schema_dir``; on the first run, ``infer()`` saved there."""
     # Appending no rows makes sure the folder exists, so the read below finds

@@ -139,14 +139,46 @@ def test_order_tables_carry_tiers_and_date_partitions(spark, small_dir):
     assert la.count() == orders.city_item_totals(lake.table("orders_cleaned"), "Los Angeles").count()
 
 
-def test_frequent_customers_are_sampled_again_as_orders_double(spark, small_dir):
-    lake = _lake(spark, "test_frequent")
-    raw = read_source(spark, small_dir, "order_feed")
-    first = orders.frequent_customers(lake, raw)
-    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == "0"
-    orders.load_orders_cleaned(lake, orders.order_stream(spark, small_dir),
-                               read_source(spark, small_dir, "store_customers"), hot=first)
-    orders.frequent_customers(lake, raw)
-    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == str(raw.count())
-    orders.frequent_customers(lake, raw)
-    assert lake.properties("frequent_customers")["martlake.sampled_at_rows"] == str(raw.count())
+def test_streamed_tables_may_be_folders_of_part_files(spark, small_dir, tmp_path):
+    for name in ("order_feed", "customer_changes", "store_customers"):
+        read_source(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (customers.customer_current, customers.customer_tombstones, customers.customer_changes_clean,
+                orders.orders_rule_counts, orders.orders_by_date, orders.city_sales_all_cities):
+        whole, parts = job(spark, small_dir), job(spark, str(tmp_path))
+        assert whole.count() > 0
+        assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+def test_order_stream_without_readable_times_keeps_a_typed_date(spark, small_dir, tmp_path):
+    feed = read_source(spark, small_dir, "order_feed").withColumn("order_datetime", F.lit("-9223372036854775808"))
+    feed.write.parquet(str(tmp_path / "order_feed.parquet"))
+    read_source(spark, small_dir, "store_customers").write.parquet(str(tmp_path / "store_customers.parquet"))
+    out = orders.orders_cleaned(spark, str(tmp_path))
+    assert dict(out.dtypes)["order_date"] == "date"
+    assert out.count() > 0 and out.filter("order_date IS NOT NULL").count() == 0
+
+
+def test_order_stream_without_rows_publishes_an_empty_table(spark, small_dir, tmp_path):
+    read_source(spark, small_dir, "order_feed").limit(0).write.parquet(str(tmp_path / "order_feed.parquet"))
+    read_source(spark, small_dir, "store_customers").write.parquet(str(tmp_path / "store_customers.parquet"))
+    out = orders.orders_cleaned(spark, str(tmp_path))
+    assert out.columns == orders.CLEANED_COLUMNS and out.count() == 0
+
+
+def test_known_members_keep_their_keys_when_earlier_dates_and_a_missing_date_arrive(spark, odd_dir):
+    sheet = read_source(spark, odd_dir, "supermarket_invoices")
+    late = sheet.filter(parse_sheet_date("date") >= F.lit("2024-04-01").cast("date"))
+    assert late.count() > 0 and sheet.filter(parse_sheet_date("date").isNull()).count() > 0
+    assert supermarket.star_key_changes(spark, late, sheet).count() == 0
+
+
+def test_bronze_from_csv_equals_bronze_from_the_table(spark, odd_dir, tmp_path):
+    sheet = read_source(spark, odd_dir, "supermarket_invoices")
+    # Made-up texts that CSV has to quote.
+    sheet = sheet.withColumn("city", F.when(F.col("quantity") == 1, F.lit(' a "b", c\nd\\ ')).otherwise(F.col("city")))
+    names = [f.name for f in spark.createDataFrame([], supermarket.CSV_SHEET_SCHEMA).schema]
+    (sheet.toDF(*names).repartition(3).write.option("header", "true").option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "csv")))
+    loaded = supermarket.bronze_sales_from_csv(spark, str(tmp_path / "csv"))
+    assert loaded.dtypes == sheet.dtypes
+    assert loaded.exceptAll(sheet).count() == 0 and sheet.exceptAll(loaded).count() == 0

@@ -19,8 +19,8 @@ def test_number_rows_does_not_depend_on_partitioning(spark):
     df = spark.range(500).select(F.format_string("m%05d", (F.col("id") * 7919) % 1000).alias("v")).distinct()
     one = {r.v: r.k for r in number_rows(df.coalesce(1), ["v"], "k", partitions=1).collect()}
     many = {r.v: r.k for r in number_rows(df.repartition(7), ["v"], "k", partitions=5).collect()}
-    windowed = {r.v: r.k for r in number_rows(df.repartition(3), ["v"], "k").collect()}
-    assert one == many == windowed
+    default = {r.v: r.k for r in number_rows(df.repartition(3), ["v"], "k").collect()}
+    assert one == many == default
     assert sorted(one.values()) == list(range(1, len(one) + 1))
 
 

@@ -11,7 +11,7 @@ def test_per_group_top_k_matches_brute_force_with_a_hot_group_and_ties(spark):
     rows += [("cold", f"r{i}", rng.randint(1, 3)) for i in range(6)]
     rows += [("hot", "r1", 20)] * 5
     df = spark.createDataFrame(rows, "page string, ref string, n int").repartition(6)
-    got = with_rank(top_rows_per_group(df, ["page"], "n", 10, tie_cols=["ref"], salt_buckets=8),
+    got = with_rank(top_rows_per_group(df, ["page"], "n", 10, tie_cols=["ref"]),
                     "n", group_cols=["page"])
     got = got.toPandas().sort_values(["page", "n", "ref"], ascending=[True, False, True])
     pdf = pd.DataFrame(rows, columns=["page", "ref", "n"])
