@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in slices of about this many bytes, so temporary arrays stay
 # small; a longer single text gets a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

@@ -173,14 +173,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "band", "id", "bits", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 < c2").select("band")
     rest = stored(placed.join(mixed, "band"), "minhash-mixed")
-    rest = rest.join(_sets_of(rest.select("id"), texts), "id")
+    # Half of each hash is enough to drop most pairs inside the join; a set that
+    # loses a shingle to a clash of halves has one to spare.
+    halves = _sets_of(rest.select("id"), texts).select(
+        "id", F.size("shingles").alias("size"), F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("halves"))
+    rest = rest.join(halves, "id")
     one, other = rest.alias("one"), rest.alias("other")
-    # The full sets are compared inside the join, so only links leave it.
-    more = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.id") < F.col("other.id"))
-                    & (F.col("one.component") != F.col("other.component"))
-                    & (_estimate("one.bits", "other.bits") >= MIN_ESTIMATE)
-                    & _similar("one.shingles", "other.shingles"))
-    more = more.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
+    shared = F.size(F.array_intersect("one.halves", "other.halves")) + 1
+    across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.id") < F.col("other.id"))
+                      & (F.col("one.component") != F.col("other.component"))
+                      & (_estimate("one.bits", "other.bits") >= MIN_ESTIMATE)
+                      & (100 * shared >= MIN_PERCENT * (F.col("one.size") + F.col("other.size") - shared)))
+    across = across.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+    more = _confirmed(stored(across, "pairs"), texts)
     labels = connected_components(links.unionByName(more))
 
     of_class = classes.join(labels, classes["first"] == labels["node"], "left").select(

@@ -37,7 +37,7 @@ _WINDOW = MATCH - KMER + 1
 _AROUND = MATCH - KMER + MATCH  # bytes around an anchor that a match through it can touch
 _PAD = 0xFF  # never occurs in UTF-8
 #: Documents per block (two to the power of) and text bytes per fingerprint range.
-BLOCK_ROWS_LOG2 = 12
+BLOCK_ROWS_LOG2 = 11
 RANGE_BYTES = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 _U = np.uint64
