@@ -174,25 +174,26 @@ def _look_up(rows: pd.DataFrame) -> pd.DataFrame:
     text = np.concatenate([np.frombuffer(pa.decompress(part, n * _AROUND, codec="zstd"), np.uint8)
                            for part, n in zip(rows["around"], rows["n"])]).reshape(-1, _AROUND)
     ids = np.concatenate([np.frombuffer(i, np.int64) for i in rows["ids"]])
-    prefix = np.zeros((len(text), _AROUND + 1), np.uint64)
-    np.cumsum(BYTE_VALUES[text] * powers(_AROUND)[0][:_AROUND], axis=1, out=prefix[:, 1:])
-    strings = mix64((prefix[:, MATCH:] - prefix[:, :-MATCH]) * powers(_AROUND)[1][:_WINDOW])
     left = (text[:, :_WINDOW - 1] == _PAD).sum(1)
     right = (text[:, MATCH:] == _PAD).sum(1)
-    offset = np.arange(_WINDOW)
-    valid = (offset >= left[:, None]) & (offset < _WINDOW - right[:, None])
-    row, column = np.nonzero(valid)
-    keys = strings[row, column]
-    order = np.argsort(keys)
-    ranked = keys[order]
-    begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
+    forward, back = powers(_AROUND)
+    rolling = np.zeros(len(text), dtype=np.uint64)
+    for column in range(MATCH):
+        rolling += BYTE_VALUES[text[:, column]] * forward[column]
     masks = np.zeros(len(text), dtype=np.uint32)
-    if len(begin):
-        first = np.minimum.reduceat(ids[row[order]], begin)
-        earlier = np.repeat(first, np.diff(np.append(begin, len(order)))) < ids[row[order]]
-        found = np.zeros(valid.shape, dtype=bool)
-        found[row[order[earlier]], column[order[earlier]]] = True
-        masks = (found.astype(np.uint32) << offset.astype(np.uint32)).sum(axis=1, dtype=np.uint32)
+    # Equal strings have their anchor at the same offset, so one offset at a time will do.
+    for offset in range(_WINDOW):
+        valid = np.flatnonzero((offset >= left) & (offset < _WINDOW - right))
+        keys = mix64(rolling[valid] * back[offset])
+        order = np.argsort(keys)
+        ranked, owners = keys[order], ids[valid[order]]
+        if len(order):
+            begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+            first = np.repeat(np.minimum.reduceat(owners, begin), np.diff(np.append(begin, len(order))))
+            masks[valid[order[first < owners]]] |= np.uint32(1 << offset)
+        if offset + 1 < _WINDOW:
+            rolling += BYTE_VALUES[text[:, offset + MATCH]] * forward[offset + MATCH]
+            rolling -= BYTE_VALUES[text[:, offset]] * forward[offset]
     ends = np.cumsum(rows["n"])
     return pd.DataFrame({"block": rows["block"], "range": rows["range"], "n": rows["n"],
                          "masks": [masks[end - n:end].tobytes() for end, n in zip(ends, rows["n"])]})
