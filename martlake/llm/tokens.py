@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Pieces remembered per process: some 300 MB.
-REMEMBERED = 1_000_000
+# Pieces remembered per process: some 100 MB, since Spark keeps its Python workers.
+REMEMBERED = 250_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
