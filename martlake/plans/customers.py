@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.cdc import DELETED, SEQ, ChangeSpec
-from martlake.operators.quality import Rule, apply_rules, violation_counts
+from martlake.operators.quality import Rule, violation_counts
 from martlake.session import new_run_dir
 from martlake.sources.files import read_json_with_rescue
 from martlake.sources.lakehouse import Lakehouse
 from martlake.sources.tables import read_source
 from martlake.streaming.cdc import apply_change_stream
-from martlake.streaming.files import run_available, table_stream
-from martlake.streaming.metrics import record_rule_counts
+from martlake.streaming.files import table_stream
+from martlake.streaming.metrics import run_checked
 
 CHANGES = "customer_changes"
 
@@ -49,10 +49,11 @@ def load_clean_changes(lake: Lakehouse, changes: DataFrame, folder: str = "chang
 
     Returns the rows read back; the folder is not registered as a table.
     """
-    observed = apply_rules(changes, CHANGE_RULES, "changes_clean_rules")
-    run = run_available(observed, lake.path(folder, "data"), lake.path(folder, "_checkpoint"))
-    record_rule_counts(lake, "changes_clean_rule_batches", run, "changes_clean_rules", CHANGE_RULES)
-    return lake.spark.read.parquet(lake.path(folder, "data")).select(*changes.columns)
+    data = lake.path(folder, "data")
+    lake.spark.createDataFrame([], changes.schema).write.mode("overwrite").parquet(f"{data}/batch_id=-1")
+    run_checked(lake, folder, changes, CHANGE_RULES,
+                lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{data}/batch_id={batch_id}"))
+    return lake.spark.read.schema(changes.schema).parquet(data).select(*changes.columns)
 
 
 def load_customer_current(lake: Lakehouse, changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Datasets, in dependency order:
 1. ``customers`` (mapping tier, streaming): customer lookup CSV files, every
    column kept as text, schema fixed from the header on the first run;
 2. ``sales_orders_raw`` (bronze, streaming): order JSON lines, nested types
-   inferred once on the first run and kept;
+   inferred once on the first run and kept, with what does not fit them beside;
 3. ``orders_cleaned`` (silver, streaming): new raw orders enriched with the
    customers table cast to its types;
 4. ``city_sales_los_angeles`` and ``city_sales_chicago`` (gold): recomputed in
@@ -19,8 +19,10 @@ last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martlake.plans.orders import load_city_tables, load_orders_cleaned, typed_customers
+from martlake.sources.files import with_rescued_fields
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import (csv_header_schema, file_stream, fixed_schema,
                                       json_inferred_schema, run_available)
@@ -43,12 +45,17 @@ def ingest_csv_text(lake: Lakehouse, table: str, folder: str, tier: str) -> Data
 
 
 def ingest_json_inferred(lake: Lakehouse, table: str, folder: str, tier: str) -> DataFrame:
-    """Append newly arrived JSON-lines files to ``table``; types inferred on the first run."""
+    """Append newly arrived JSON-lines files to ``table``; types inferred on the first run.
+
+    What later files hold beyond those types stays in ``rescued_fields``, and
+    lines that are no JSON object in ``broken_line``.
+    """
     schema = fixed_schema(lake.spark, lake.path(table, "_schema"),
                           lambda: json_inferred_schema(lake.spark, folder))
-    stream = file_stream(lake.spark, folder, "json", schema)
-    run_available(stream, lake.path(table, "data"), lake.path(table, "_checkpoint"))
-    return lake.register_path(table, lake.path(table, "data"), schema=schema,
+    lines = file_stream(lake.spark, folder, "text", StructType([StructField("value", StringType())]))
+    rows = with_rescued_fields(lines, schema, broken_col="broken_line")
+    run_available(rows, lake.path(table, "data"), lake.path(table, "_checkpoint"))
+    return lake.register_path(table, lake.path(table, "data"), schema=rows.schema,
                               properties={"quality": tier})
 
 

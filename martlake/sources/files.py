@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
+
+_CORRUPT = "_corrupt_record"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -33,26 +35,39 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "value",
-                        rescued_col: str = "rescued_fields") -> DataFrame:
+                        rescued_col: str = "rescued_fields", broken_col: str | None = None) -> DataFrame:
     """Parse JSON text lines under a fixed schema and keep what does not fit.
 
-    ``lines`` holds one JSON object per row in ``text_col``.  Schema fields are
-    parsed with their declared types; every top-level key outside the schema is
-    kept, as text, in the map ``rescued_col`` (NULL when a line has none).
-    Parsing the line a second time as ``map<string,string>`` finds the extra
-    keys, which a corrupt-record column alone would miss.
+    ``lines`` holds one JSON object per row in ``text_col``; blank lines are left
+    out.  Fields of the schema are parsed with their declared types.  Every
+    top-level key outside the schema, and every field whose value does not fit
+    its type, is kept as text in the map ``rescued_col`` (NULL when a line has
+    none).  A line that is no JSON object gives NULL in all columns but
+    ``broken_col``, if one is named, which then holds its text.
     """
-    known = [f.name for f in schema.fields]
-    as_map = F.from_json(F.col(text_col), MapType(StringType(), StringType()))
-    extra = F.map_filter(as_map, lambda k, v: ~k.isin(known))
-    parsed = lines.select(
-        F.from_json(F.col(text_col), schema).alias("_row"),
-        F.when(F.size(extra) > 0, extra).alias(rescued_col),
-    )
-    return parsed.select(*[F.col(f"_row.{name}").alias(name) for name in known], rescued_col)
+    line = F.col("_line")
+    whole = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
+    parsed = lines.select(F.col(text_col).alias("_line")).filter(F.length(F.trim(line)) > 0).select(
+        "_line", F.from_json(line, MapType(StringType(), StringType())).alias("_fields"),
+        F.from_json(line, whole, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_row"))
+
+    def misfit(field: StructField) -> Column:
+        # Parsed alone, the field is the only possible cause of a corrupt record.
+        alone = StructType([field, StructField(_CORRUPT, StringType())])
+        return F.from_json(line, alone, {"columnNameOfCorruptRecord": _CORRUPT})[_CORRUPT].isNotNull()
+
+    misfits = F.when(F.col(f"_row.{_CORRUPT}").isNull(), F.array().cast("array<string>")).otherwise(
+        F.array_compact(F.array(*[F.when(misfit(f), F.lit(f.name)) for f in schema.fields])))
+    kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains(misfits, k))
+    whole_line = F.col("_fields").isNotNull()
+    columns = [F.when(whole_line, F.col("_row").getField(name)).alias(name) for name in schema.fieldNames()]
+    columns.append(F.when(F.size(kept) > 0, kept).alias(rescued_col))
+    if broken_col:
+        columns.append(F.when(~whole_line, line).alias(broken_col))
+    return parsed.select(*columns)
 
 
 def read_json_with_rescue(spark: SparkSession, path: str, schema: StructType,
                           rescued_col: str = "rescued_fields") -> DataFrame:
-    """Read JSON-lines files under ``schema``, rescuing keys outside it."""
+    """Read JSON-lines files under ``schema``, rescuing what does not fit it."""
     return with_rescued_fields(spark.read.text(path), schema, "value", rescued_col)

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlake.operators.cdc import ChangeSpec, merge_states, reduce_state, to_state_rows
-from martlake.operators.quality import Rule, apply_rules
+from martlake.operators.quality import Rule
 from martlake.sources.lakehouse import Lakehouse
-from martlake.streaming.files import run_foreach_batch
-from martlake.streaming.metrics import record_rule_counts
+from martlake.streaming.metrics import run_checked
 
 LAST_BATCH = "martlake.last_batch"
 BUCKETS = "martlake.buckets"
@@ -43,14 +42,12 @@ def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
     # An empty batch -1 gives the log its schema before any change arrives.
     empty = lake.spark.createDataFrame([], changes.schema)
     reduce_state(to_state_rows(empty, spec), spec).write.mode("overwrite").parquet(f"{log}/batch_id=-1")
-    observed = apply_rules(changes, rules, f"{state_table}_rules")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         reduced = reduce_state(to_state_rows(batch, spec), spec)
         reduced.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-    run = run_foreach_batch(observed, write_batch, lake.path(state_table, "_checkpoint"))
-    record_rule_counts(lake, f"{state_table}_rule_batches", run, f"{state_table}_rules", rules)
+    run_checked(lake, state_table, changes, rules, write_batch)
     return merge_change_log(lake, spec, state_table, log, changes.schema)
 
 

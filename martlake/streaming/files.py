@@ -8,20 +8,15 @@ what has arrived, then stop -- the scheduled-refresh style of a pipeline.
 
 A stream's schema is fixed on its first run and saved beside the checkpoint
 (written and read through Spark, so any shared file system works); later
-runs reuse it even if new files would infer differently.  Each run also
-collects the observed metrics of every micro-batch with a query listener
-(:class:`StreamRun`), for rule counts that cover all batches.
+runs reuse it even if new files would infer differently.
 """
 
 from __future__ import annotations
 
 import json
-import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martlake.sources.tables import source_path
@@ -68,93 +63,21 @@ def csv_header_schema(spark: SparkSession, folder: str) -> StructType:
 
 def json_inferred_schema(spark: SparkSession, folder: str) -> StructType:
     """Schema inferred from the JSON lines already in ``folder``."""
-    return spark.read.json(folder).schema
+    inferred = spark.read.option("columnNameOfCorruptRecord", "_corrupt_record").json(folder).schema
+    return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
 
 
-class BatchMetrics(StreamingQueryListener):
-    """Collects the observed metrics of every micro-batch, as progress is reported.
-
-    A query's own ``recentProgress`` keeps only the latest reports, so a run
-    of many batches would lose the early ones; the listener sees them all.
-    """
-
-    def __init__(self) -> None:
-        self.batches: dict[tuple[str, int], dict[str, dict]] = {}
-        self.terminated: set[str] = set()
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        metrics = progress.observedMetrics or {}
-        self.batches[(str(progress.id), progress.batchId)] = {k: v.asDict() for k, v in metrics.items()}
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        self.terminated.add(str(event.id))
-
-    def of(self, query: StreamingQuery, name: str) -> list[tuple[int, dict]]:
-        """(batch id, metrics ``name``) of every batch ``query`` processed."""
-        return sorted((batch, metrics[name]) for (qid, batch), metrics in self.batches.items()
-                      if qid == str(query.id) and name in metrics)
-
-
-def _await(query: StreamingQuery, listener: BatchMetrics, wait_seconds: float = 60.0) -> None:
-    """Wait for the run to end and for the listener to hear of it.
-
-    Listener events arrive in order, so once the termination event is in,
-    every progress report of the run is too.
-    """
-    query.awaitTermination()
-    deadline = time.monotonic() + wait_seconds
-    while str(query.id) not in listener.terminated:
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"no termination event for stream {query.id}")
-        time.sleep(0.02)
-
-
-@dataclass
-class StreamRun:
-    """A finished availableNow run and the metrics of all its micro-batches."""
-
-    query: StreamingQuery
-    metrics: BatchMetrics
-
-    def observed(self, name: str) -> list[tuple[int, dict]]:
-        """(batch id, observed metrics ``name``) of every batch this run processed."""
-        return self.metrics.of(self.query, name)
-
-
-def _run(spark: SparkSession, writer, output: str | None) -> StreamRun:
-    listener = BatchMetrics()
-    spark.streams.addListener(listener)
-    try:
-        query = writer.start(output) if output is not None else writer.start()
-        _await(query, listener)
-    finally:
-        spark.streams.removeListener(listener)
-    return StreamRun(query, listener)
-
-
-def run_available(stream: DataFrame, output: str, checkpoint: str,
-                  partition_by: Sequence[str] = (), fmt: str = "parquet") -> StreamRun:
+def run_available(stream: DataFrame, output: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Append everything that has arrived to ``output``, then stop."""
-    writer = (stream.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return _run(stream.sparkSession, writer, output)
+    (stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start(output).awaitTermination())
 
 
-def run_foreach_batch(stream: DataFrame, handle, checkpoint: str) -> StreamRun:
+def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand every micro-batch that has arrived to ``handle(batch, batch_id)``, then stop.
 
     ``handle`` must be idempotent per batch id: after a failure the last batch
     is handed over again.
     """
-    writer = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    return _run(stream.sparkSession, writer, None)
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())

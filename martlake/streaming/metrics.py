@@ -1,39 +1,51 @@
-"""Rule-violation counts of streaming jobs, kept per micro-batch.
+"""Streams checked by rules, with the violations of every micro-batch.
 
-Observed metrics of each micro-batch are collected from the query's progress
-reports during a run and appended to a small table keyed by batch id.  Totals take one
-row per (batch, rule), so a batch recorded twice after a restart is counted
-once.
+A micro-batch stores its rows and then its counts, both below its batch id and
+replacing an earlier attempt.  A batch that was cut short is processed again, so
+rows and counts are complete and counted once wherever a run stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martlake.operators.quality import Rule
+from martlake.operators.quality import Rule, apply_rules
 from martlake.sources.lakehouse import Lakehouse
-from martlake.streaming.files import StreamRun
+from martlake.streaming.files import run_foreach_batch
 
-BATCH_COUNTS_SCHEMA = "batch_id bigint, rule string, action string, violations bigint, input_rows bigint"
+BATCH_COUNTS_SCHEMA = "rule string, action string, violations bigint, input_rows bigint"
 
 
-def record_rule_counts(lake: Lakehouse, table: str, run: StreamRun, name: str,
-                       rules: Sequence[Rule]) -> None:
-    """Append the per-batch counts of ``rules`` observed as ``name`` to ``table``."""
-    lake.create_if_absent(table, BATCH_COUNTS_SCHEMA, properties={"quality": "metrics"})
-    rows = [(batch_id, r.name, r.action, int(m.get(r.name) or 0), int(m.get("_rows") or 0))
-            for batch_id, m in run.observed(name) for r in rules]
-    if rows:
-        lake.append(table, lake.spark.createDataFrame(rows, BATCH_COUNTS_SCHEMA))
+def run_checked(lake: Lakehouse, name: str, stream: DataFrame, rules: Sequence[Rule],
+                store: Callable[[DataFrame, int], None]) -> DataFrame:
+    """Hand the rows of every new micro-batch that pass ``rules`` to ``store(rows, batch_id)``.
+
+    ``store`` must write the rows in one action and replace what an earlier
+    attempt of the batch wrote.  Returns the counts per batch and rule, published
+    as ``<name>_rule_batches``.
+    """
+    folder = lake.path(name, "rule_counts")
+    counts = lake.spark.createDataFrame([], BATCH_COUNTS_SCHEMA)
+    counts.write.mode("overwrite").parquet(f"{folder}/batch_id=-1")  # the folder exists before any batch
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        store(apply_rules(batch, rules, seen), batch_id)
+        found = seen.get
+        rows = [(r.name, r.action, int(found[r.name]), int(found["_rows"])) for r in rules]
+        (lake.spark.createDataFrame(rows, BATCH_COUNTS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
+
+    run_foreach_batch(stream, handle, lake.path(name, "_checkpoint"))
+    return lake.register_path(f"{name}_rule_batches", folder, schema=counts.schema.add("batch_id", "long"),
+                              properties={"quality": "metrics"})
 
 
 def rule_totals(batch_counts: DataFrame) -> DataFrame:
     """Per rule: total ``violations`` and ``kept`` rows over all recorded batches."""
-    per_batch = batch_counts.groupBy("batch_id", "rule", "action").agg(
-        F.max("violations").alias("violations"), F.max("input_rows").alias("input_rows"))
-    return per_batch.groupBy("rule", "action").agg(
+    return batch_counts.groupBy("rule", "action").agg(
         F.sum("violations").cast("bigint").alias("violations"),
         (F.sum("input_rows") - F.sum("violations")).cast("bigint").alias("kept"))

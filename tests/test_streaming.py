@@ -34,18 +34,23 @@ def test_csv_ingest_appends_each_file_once_with_text_schema(spark):
     assert lake.properties("people")["quality"] == "mapping"
 
 
-def test_json_ingest_keeps_first_inferred_schema(spark):
+def test_json_ingest_keeps_first_inferred_schema_and_loses_nothing(spark):
     lake = Lakehouse(spark, new_run_dir(spark, "test_json_ingest"))
     folder = lake.path("incoming")
     _write_lines(spark, folder, [json.dumps({"a": 1, "items": [{"q": 2, "p": "x"}]}), json.dumps({"a": None})])
     first = ingest_json_inferred(lake, "raw", folder, "bronze")
-    assert first.dtypes == [("a", "bigint"), ("items", "array<struct<p:string,q:bigint>>")]
-    # A later file with an extra field does not change the fixed schema.
-    _write_lines(spark, folder, [json.dumps({"a": 5, "extra": "ignored", "items": []})])
+    kept = [("rescued_fields", "map<string,string>"), ("broken_line", "string")]
+    assert first.dtypes == [("a", "bigint"), ("items", "array<struct<p:string,q:bigint>>"), *kept]
+    # Later files, made up for the test: a new field, values of other types and a cut line.
+    _write_lines(spark, folder, ['{"a":5,"extra":"new","items":[]}', '{"a":2.5,"items":[{"q":1}]}', "",
+                                 '{"a":6,"items":[{"q":"two","p":"y"}]}', '{"a":7,"items":[]'])
     out = ingest_json_inferred(lake, "raw", folder, "bronze")
-    assert out.columns == ["a", "items"]
-    got = [(r.a, len(r.items) if r.items is not None else None) for r in out.collect()]
-    assert sorted(got, key=repr) == sorted([(1, 1), (None, None), (5, 0)], key=repr)
+    assert out.dtypes == first.dtypes
+    rows = [(r.a, r.rescued_fields, r.broken_line) for r in out.collect()]
+    assert sorted(rows, key=repr) == sorted([
+        (1, None, None), (None, None, None), (5, {"extra": "new"}, None), (None, {"a": "2.5"}, None),
+        (6, {"items": '[{"q":"two","p":"y"}]'}, None), (None, None, '{"a":7,"items":[]')], key=repr)
+    assert [len(r["items"]) for r in out.filter("a = 1 OR rescued_fields['a'] = '2.5'").collect()] == [1, 1]
 
 
 SPEC = ChangeSpec(keys=["id"], sequence="seq", delete_when="op = 'DELETE'", columns=["v"])
