@@ -1,13 +1,15 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors are filed in coarse inverted lists; what is left after the list's centre
-is coded by subspace.  A query meets the lists nearest to it, and distances to
-their members come from lookup tables.  Members that may be close enough, given
-how far each code is from its vector, are compared by exact cosine.
-
-Equal vectors are handled as one.  Lists are cut into blocks, so no task holds
-more than two blocks, however crowded a list is, and each task returns counts
-and a spanning set of links instead of all pairs.
+is coded by subspace.  A query meets every list that can hold a vector close
+enough to it, and distances to the members come from lookup tables.  Members that
+may be close enough, given how far each code is from its vector, are compared by
+exact cosine, so no link is missed.
+
+Equal vectors are handled as one.  Lists are dealt to blocks of about equal size,
+and every two blocks meet once.  No task holds more than two blocks, however
+crowded a list is, and each returns counts and a spanning set of links instead of
+all pairs.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ MIN_COSINE = 0.95
 FIT_ROWS = 20_000
 #: A list for every so many vectors, within bounds that the sample can fit.
 VECTORS_PER_LIST, MIN_LISTS, MAX_LISTS = 200, 4, 512
-#: Lists that each vector is compared with, its own included.
-PROBES = 24
 SUBSPACES, CODES = 8, 256
-BLOCK = 2048
+#: Most vectors in a block; smaller tables are cut finer, so that many tasks share the work.
+BLOCK, SMALL_BLOCK, SHARED_BLOCKS = 8192, 256, 16
+#: Queries looked up at a time.
+QUERIES = 512
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -66,9 +69,17 @@ class ProductQuantiser:
         padded[:, :vectors.shape[1]] = vectors
         return padded.reshape(len(vectors), SUBSPACES, self.width)
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The nearest lists of each vector, nearest first."""
-        return np.argsort((self.lists ** 2).sum(1) - 2 * vectors @ self.lists.T, axis=1, kind="stable")[:, :PROBES]
+    def may_hold(self, vectors: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each list can hold a vector within ``reach`` of each of ``vectors``, filed under ``own``.
+
+        A list's members are no farther from its centre than from any other.  The
+        difference of a point's squared distances to two centres changes by at most
+        twice the gap between the centres for each unit that the point moves.
+        """
+        square = (self.lists ** 2).sum(1)
+        far = square - 2 * vectors @ self.lists.T
+        gap = np.sqrt(np.maximum(square[:, None] + square - 2 * self.lists @ self.lists.T, 0))
+        return far - far[np.arange(len(own)), own][:, None] <= 2 * reach * gap[own] + 1e-6
 
     def code(self, vectors: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of vectors filed under ``centre``, and the distance of each from its code."""
@@ -80,11 +91,11 @@ class ProductQuantiser:
     def distances(self, queries: np.ndarray, centre: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Distance of every query from every coded vector, by table lookup."""
         rest = self._split(queries - centre)
-        total = np.zeros((len(queries), len(codes)))
+        total = np.zeros((len(codes), len(queries)))
         for m, book in enumerate(self.books):
-            table = (rest[:, m] ** 2).sum(1)[:, None] + (book ** 2).sum(1) - 2 * rest[:, m] @ book.T
-            total += table[:, codes[:, m]]
-        return np.sqrt(np.maximum(total, 0))
+            table = (book ** 2).sum(1)[:, None] + (rest[:, m] ** 2).sum(1) - 2 * book @ rest[:, m].T
+            total += table[codes[:, m]]
+        return np.sqrt(np.maximum(total, 0)).T
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -144,64 +155,57 @@ def _linked_classes(classes: DataFrame, min_cosine: float) -> DataFrame:
         return classes.select("embedding", (F.col("copies") - 1).alias("n_links"), F.col("id").alias("component_id"))
     index = ProductQuantiser(sample, min(max(total // VECTORS_PER_LIST, MIN_LISTS), MAX_LISTS))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = index.probes(_unit(batch["embedding"].to_pandas()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(near.astype(np.int32)))],
-                                                 ["id", "copies", "embedding", "probes"])
-
-    probed = stored(classes.select("id", "copies", "embedding").mapInArrow(
-        probe, "id long, copies long, embedding array<double>, probes array<int>"), "vector-probes")
-    filed = probed.withColumn("list", F.get("probes", F.lit(0)))
-    asking = probed.withColumn("list", F.explode("probes"))
-    # One row per list, of which there are at most MAX_LISTS.
-    blocks = (filed.groupBy("list").agg(F.count(F.lit(1)).alias("filed"))
-              .join(asking.groupBy("list").agg(F.count(F.lit(1)).alias("asking")), "list")
-              .select("list", F.ceil(F.col("filed") / BLOCK).cast("int").alias("file_blocks"),
-                      F.ceil(F.col("asking") / BLOCK).cast("int").alias("ask_blocks")))
-    spread = F.xxhash64("id")
-
-    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        rows = rows.join(F.broadcast(blocks), "list")
-        rows = rows.withColumn("own", F.pmod(spread, F.col(own)).cast("int")).withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        pair = ("own", "other") if asks else ("other", "own")
-        return rows.select("list", F.col(pair[0]).alias("ask_block"), F.col(pair[1]).alias("file_block"),
-                           F.lit(asks).alias("asks"), "id", "copies", "embedding", "probes")
+                own = _nearest(_unit(batch["embedding"].to_pandas()), index.lists)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.astype(np.int32))],
+                                                 ["id", "copies", "embedding", "list"])
 
+    filed = stored(classes.select("id", "copies", "embedding").mapInArrow(
+        file, "id long, copies long, embedding array<double>, list int"), "vector-lists")
+    blocks = max(math.ceil(total / BLOCK), min(math.ceil(total / SMALL_BLOCK), SHARED_BLOCKS))
+    # One row per list, of which there are at most MAX_LISTS.
+    sizes = sorted(filed.groupBy("list").count().collect())
+    starts = np.cumsum([0] + [size for _, size in sizes]).tolist()
+    places = classes.sparkSession.createDataFrame(
+        [(here, size, start) for (here, size), start in zip(sizes, starts)], "list int, size long, start long")
+    place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
+    pairs = (filed.join(F.broadcast(places), "list")
+             .withColumn("block", F.floor(place * blocks / total).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "list", "id", "copies", "embedding"))
     reach = math.sqrt(2 - 2 * min_cosine)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        asks, files = rows[rows["asks"]], rows[~rows["asks"]]
-        found: list[pd.DataFrame] = []
-        if len(asks) and len(files):
-            here = int(rows["list"].iloc[0])
-            centre, members = index.lists[here], _unit(files["embedding"])
-            codes, error = index.code(members, centre)
-            queries = _unit(asks["embedding"])
-            a, b = [], []
-            for start in range(0, len(queries), 512):
-                part = queries[start:start + 512]
-                one, other = np.nonzero(index.distances(part, centre, codes) <= reach + error + 1e-6)
-                exact = np.einsum("ij,ij->i", part[one], members[other]) >= min_cosine
-                a.append(one[exact] + start)
-                b.append(other[exact])
-            a, b = np.concatenate(a), np.concatenate(b)
-            ids_a, ids_b = asks["id"].to_numpy()[a], files["id"].to_numpy()[b]
-            a, b, ids_a, ids_b = (x[ids_a != ids_b] for x in (a, b, ids_a, ids_b))
-            # A member that does not ask in the query's own list learns of the link here.
-            home = np.stack(asks["probes"].to_numpy())[:, 0]
-            mutual = (np.stack(files["probes"].to_numpy())[b] == home[a][:, None]).any(1)
-            nodes, place = np.unique(np.concatenate([ids_a, ids_b]), return_inverse=True)
-            root = nodes[_roots(len(nodes), place[:len(a)], place[len(a):])]
-            weight = np.bincount(place[:len(a)], files["copies"].to_numpy()[b], len(nodes))
-            weight += np.bincount(place[len(a):], np.where(mutual, 0, asks["copies"].to_numpy()[a]), len(nodes))
-            found.append(pd.DataFrame({"id": nodes, "root": root, "links": weight.astype(np.int64)}))
-        return found[0] if found else pd.DataFrame({"id": [], "root": [], "links": []})
-
-    pairs = dealt(asking, "ask_blocks", "file_blocks", True).unionByName(dealt(filed, "file_blocks", "ask_blocks", False))
-    met = stored(pairs.groupBy("list", "ask_block", "file_block").applyInPandas(compare, "id long, root long, links long"), "vector-links")
+        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+        block, lists, ids, copies = (rows[c].to_numpy() for c in ("block", "list", "id", "copies"))
+        vectors = _unit(rows["embedding"])
+        asks, files = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        meets = index.may_hold(vectors[asks], lists[asks], reach)
+        label, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+        for here in np.unique(lists[files]):
+            members, queries = files[lists[files] == here], asks[meets[:, here]]
+            codes, error = index.code(vectors[members], index.lists[here])
+            for start in range(0, len(queries), QUERIES):
+                part = queries[start:start + QUERIES]
+                close = index.distances(vectors[part], index.lists[here], codes) <= reach + error + 1e-6
+                a, b = part[close.any(1)], members[close.any(0)]
+                linked = (vectors[a] @ vectors[b].T >= min_cosine) & (ids[a][:, None] != ids[b])
+                links[a] += linked @ copies[b]
+                if low != high:  # within a block, both vectors of a link ask
+                    links[b] += copies[a] @ linked
+                one, other = np.nonzero(linked)
+                one, other = a[one], b[other]
+                apart = label[one] != label[other]
+                if apart.any():
+                    label = _roots(len(rows), np.concatenate([np.arange(len(rows)), one[apart]]),
+                                   np.concatenate([label, other[apart]]))
+        found = links > 0
+        return pd.DataFrame({"id": ids[found], "root": ids[label[found]], "links": links[found]})
+
+    met = stored(pairs.groupBy("low", "high").applyInPandas(compare, "id long, root long, links long"), "vector-links")
     labels = connected_components(met.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = met.groupBy("id").agg(F.sum("links").alias("links"))
     return (classes.join(counts, "id", "left").join(labels, classes["id"] == labels["node"], "left")

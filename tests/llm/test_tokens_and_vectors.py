@@ -90,3 +90,17 @@ def test_vector_links_match_all_pairs(spark):
     assert [got[i].component_id for i in range(300)] == root.tolist()
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i, _ in odd)
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_vector_links_cross_any_number_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "VECTORS_PER_LIST", 10)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1800, 16))
+    vectors[:600] = vectors[0] + rng.normal(size=(600, 16)) * 0.12  # one group, spread over some 60 lists
+    vectors[600:900] = vectors[900:1200] + rng.normal(size=(300, 16)) * 0.2
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r for r in vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    a, b = np.nonzero((unit @ unit.T >= 0.95) & ~np.eye(1800, dtype=bool))
+    assert [got[i].n_links for i in range(1800)] == np.bincount(a, minlength=1800).tolist()
+    assert [got[i].component_id for i in range(1800)] == vector_dedup._roots(1800, a, b).tolist()
