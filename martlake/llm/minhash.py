@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is the set of its five-word shingles.  Bands of minima propose
-candidate pairs; only the low two bits of each minimum are kept to estimate the
+candidate pairs; only two scrambled bits of each minimum are kept to estimate the
 similarity of a pair, corrected for chance matches, by counting bits.  Pairs that
 pass are confirmed on the full shingle sets.
 
@@ -59,7 +59,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and packed low bits of the minima of each non-empty set."""
+    """Band keys and two packed bits of the minima of each non-empty set."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     minima = np.empty((MINIMA, len(offsets) - 1), dtype=np.uint32)
     for k, seed in enumerate(_SEEDS):
@@ -71,7 +71,9 @@ def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         band *= np.uint64(0x9E3779B97F4A7C15)
         band ^= band >> np.uint64(29)
     bands += np.arange(BANDS, dtype=np.uint64)[:, None]
-    bits = [np.packbits((minima >> np.uint32(bit) & np.uint32(1)).astype(np.uint8), axis=0) for bit in (0, 1)]
+    # A product's low bits follow from its factors' low bits, alike for every seed, so minima are scrambled first.
+    scrambled = (minima ^ minima >> np.uint32(15)) * np.uint32(0x9E3779B1)
+    bits = [np.packbits((scrambled >> np.uint32(bit) & np.uint32(1)).astype(np.uint8), axis=0) for bit in (30, 31)]
     packed = np.ascontiguousarray(np.concatenate(bits).T).view(np.int64)
     return mix64(bands).T.view(np.int64), packed
 

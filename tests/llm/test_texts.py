@@ -81,6 +81,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert minhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_estimates_of_short_similar_texts_pass(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    sets = rng.integers(0, 1 << 63, (5000, 4), dtype=np.uint64) * np.uint64(2) + rng.integers(0, 2, (5000, 4), dtype=np.uint64)
+    whole = minhash._signatures(sets.ravel(), np.arange(5001) * 4)[1].tolist()
+    part = minhash._signatures(sets[:, :3].ravel(), np.arange(5001) * 3)[1].tolist()  # similarity 0.75
+    pairs = spark.createDataFrame(list(zip(whole, part)), "one array<long>, other array<long>")
+    assert pairs.filter(minhash._estimate("one", "other") < minhash.MIN_ESTIMATE).count() == 0
+
+
 def test_licence_phrases_and_notices(spark):
     docs, texts = documents(spark)
     got = {r.document.doc_id: r for r in licenses.scan_licenses(docs.union(docs)).collect()}  # repeated rows
