@@ -26,8 +26,9 @@ MAX_REPEATS = 3
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The knapsack table has one bit per word of remaining budget.
-TABLE_BITS = 1 << 16
+# The knapsack table has one bit per word of remaining budget: at least so many,
+# and enough for several of the longest documents.
+TABLE_BITS, TABLE_DOCUMENTS = 1 << 16, 4
 
 
 def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
@@ -41,14 +42,15 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: in
     if total <= 0 or budget <= 0:
         return np.zeros(len(lengths), dtype=np.int64)
     taken = np.array([int(c) * min(budget, total) // total for c in counts], dtype=np.int64)
+    table = max(TABLE_BITS, TABLE_DOCUMENTS * int(lengths[counts > 0].max()))
     for most in (counts, counts * copies):
         left = budget - int((lengths * taken).sum())
         for i in np.argsort(-lengths):  # down to a remainder that the table can hold
-            if left > TABLE_BITS and lengths[i]:
-                more = max(0, min(int(most[i] - taken[i]), (left - TABLE_BITS // 2) // int(lengths[i])))
+            if left > table and lengths[i]:
+                more = max(0, min(int(most[i] - taken[i]), (left - table // 2) // int(lengths[i])))
                 taken[i] += more
                 left -= more * int(lengths[i])
-        taken += _subset_sum(lengths, most - taken, min(left, TABLE_BITS))
+        taken += _subset_sum(lengths, most - taken, min(left, table))
     return taken
 
 

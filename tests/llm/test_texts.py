@@ -133,6 +133,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_budget_takes_long_documents_that_fit():
+    import numpy as np
+    one_each = np.ones(5, dtype=np.int64)
+    assert mixing.fill_budget(np.array([99_000, 99_500, 100_000, 100_500, 101_000]), one_each, 310_000).sum() == 3
+    # The longest document would leave no room for another.
+    assert mixing.fill_budget(np.array([70_000, 70_001, 100_000]), one_each[:3], 140_001).tolist() == [1, 1, 0]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     docs, texts = documents(spark, seed=4)
     got = {r.doc_id: r for r in order_minhash.fingerprint_documents(docs).collect()}
