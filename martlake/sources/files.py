@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _CORRUPT = "_corrupt_record"
 
@@ -34,6 +34,28 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
+def _unknown_keys(text: Column, kind: DataType) -> Column | None:
+    """Whether JSON ``text`` has keys that ``kind`` lacks, at any depth; None if ``kind`` has no structs."""
+    if isinstance(kind, ArrayType):
+        if _unknown_keys(text, kind.elementType) is None:
+            return None
+        found = F.exists(F.from_json(text, ArrayType(StringType())), lambda x: _unknown_keys(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        if _unknown_keys(text, kind.valueType) is None:
+            return None
+        values = F.map_values(F.from_json(text, MapType(StringType(), StringType())))
+        found = F.exists(values, lambda x: _unknown_keys(x, kind.valueType))
+    elif isinstance(kind, StructType):
+        fields = F.from_json(text, MapType(StringType(), StringType()))
+        found = F.exists(F.map_keys(fields), lambda k: ~k.isin(kind.fieldNames()))
+        for field in kind.fields:
+            inner = _unknown_keys(fields[field.name], field.dataType)
+            found = found if inner is None else found | inner
+    else:
+        return None
+    return F.coalesce(found, F.lit(False))
+
+
 def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "value",
                         rescued_col: str = "rescued_fields", broken_col: str | None = None) -> DataFrame:
     """Parse JSON text lines under a fixed schema and keep what does not fit.
@@ -41,8 +63,8 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
     ``lines`` holds one JSON object per row in ``text_col``; blank lines are left
     out.  Fields of the schema are parsed with their declared types.  Every
     top-level key outside the schema, and every field whose value does not fit
-    its type, is kept as text in the map ``rescued_col`` (NULL when a line has
-    none).  A line that is no JSON object gives NULL in all columns but
+    its type or has nested keys that the type lacks, is kept as text in the map
+    ``rescued_col`` (NULL when a line has none).  A line that is no JSON object gives NULL in all columns but
     ``broken_col``, if one is named, which then holds its text.
     """
     line = F.col("_line")
@@ -58,6 +80,10 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
 
     misfits = F.when(F.col(f"_row.{_CORRUPT}").isNull(), F.array().cast("array<string>")).otherwise(
         F.array_compact(F.array(*[F.when(misfit(f), F.lit(f.name)) for f in schema.fields])))
+    nested = {f.name: _unknown_keys(F.col("_fields")[f.name], f.dataType) for f in schema.fields}
+    wider = [F.when(unknown, F.lit(name)) for name, unknown in nested.items() if unknown is not None]
+    if wider:
+        misfits = F.concat(misfits, F.array_compact(F.array(*wider)))
     kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains(misfits, k))
     whole_line = F.col("_fields").isNotNull()
     columns = [F.when(whole_line, F.col("_row").getField(name)).alias(name) for name in schema.fieldNames()]

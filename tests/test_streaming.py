@@ -41,15 +41,18 @@ def test_json_ingest_keeps_first_inferred_schema_and_loses_nothing(spark):
     first = ingest_json_inferred(lake, "raw", folder, "bronze")
     kept = [("rescued_fields", "map<string,string>"), ("broken_line", "string")]
     assert first.dtypes == [("a", "bigint"), ("items", "array<struct<p:string,q:bigint>>"), *kept]
-    # Later files, made up for the test: a new field, values of other types and a cut line.
+    # Later files, made up for the test: new fields, also inside items, values of other types and a cut line.
     _write_lines(spark, folder, ['{"a":5,"extra":"new","items":[]}', '{"a":2.5,"items":[{"q":1}]}', "",
-                                 '{"a":6,"items":[{"q":"two","p":"y"}]}', '{"a":7,"items":[]'])
+                                 '{"a":6,"items":[{"q":"two","p":"y"}]}', '{"a":7,"items":[]',
+                                 '{"a":8,"items":[{"q":1},null,{"q":3,"gift":true}]}'])
     out = ingest_json_inferred(lake, "raw", folder, "bronze")
     assert out.dtypes == first.dtypes
     rows = [(r.a, r.rescued_fields, r.broken_line) for r in out.collect()]
     assert sorted(rows, key=repr) == sorted([
         (1, None, None), (None, None, None), (5, {"extra": "new"}, None), (None, {"a": "2.5"}, None),
-        (6, {"items": '[{"q":"two","p":"y"}]'}, None), (None, None, '{"a":7,"items":[]')], key=repr)
+        (6, {"items": '[{"q":"two","p":"y"}]'}, None), (None, None, '{"a":7,"items":[]'),
+        (8, {"items": '[{"q":1},null,{"q":3,"gift":true}]'}, None)], key=repr)
+    assert [x and x.q for x in out.filter("a = 8").first()["items"]] == [1, None, 3]
     assert [len(r["items"]) for r in out.filter("a = 1 OR rescued_fields['a'] = '2.5'").collect()] == [1, 1]
 
 
