@@ -67,18 +67,33 @@ def apply_changes(changes: DataFrame, spec: ChangeSpec,
     return reduce_state(rows, spec)
 
 
-def merge_states(prior: DataFrame, new: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Per key, the winner of two reduced states.
+def newer_rows(state: DataFrame, new: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Rows of ``new`` that win against the row of the same key in ``state``, if any.
 
-    A full outer join on the keys instead of a union and re-aggregation: when
-    ``prior`` is stored bucketed by the keys, only ``new`` is shuffled.
+    Both hold reduced state rows.  Only the state rows of keys in ``new`` take
+    part in the comparison.
     """
     fields = [SEQ, DELETED, *spec.columns]
-    left = prior.select(*spec.keys, F.struct(*fields).alias("_prior"))
-    right = new.select(*spec.keys, F.struct(*fields).alias("_new"))
-    winner = F.greatest(F.col("_prior"), F.col("_new"))
-    joined = left.join(right, list(spec.keys), "full_outer")
-    return joined.select(*spec.keys, *[winner[f].alias(f) for f in fields])
+    met = state.join(new.select(*spec.keys), list(spec.keys), "left_semi").select(
+        *spec.keys, F.struct(*fields).alias("_held"))
+    held = F.col("_held")
+    return (new.join(met, list(spec.keys), "left")
+            .filter(held.isNull() | (F.struct(*fields) > held)).select(*spec.keys, *fields))
+
+
+def net_changes(before: DataFrame, changed: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """What a refresh did to the live rows, for the state rows ``changed`` that it wrote.
+
+    Returns the keys, ``change_type`` (``insert``, ``update`` or ``delete``) and
+    the payload afterwards, NULL for deletes.  Keys that are live neither before
+    nor after the refresh have no row.
+    """
+    live = before.filter(~F.col(DELETED)).select(*spec.keys, F.lit(True).alias("_was_live"))
+    kind = (F.when(F.col(DELETED), "delete").when(F.col("_was_live"), "update").otherwise("insert"))
+    return (changed.join(live, list(spec.keys), "left")
+            .filter(F.col("_was_live").isNotNull() | ~F.col(DELETED))
+            .select(*spec.keys, kind.alias("change_type"),
+                    *[F.when(~F.col(DELETED), F.col(c)).alias(c) for c in spec.columns]))
 
 
 def current_rows(state: DataFrame, spec: ChangeSpec) -> DataFrame:

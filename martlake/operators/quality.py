@@ -50,16 +50,21 @@ def _counts(rules: Sequence[Rule]) -> list[Column]:
     return [F.count_if(r.violated()).alias(r.name) for r in rules]
 
 
-def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def violation_counts(df: DataFrame, rules: Sequence[Rule], rows_col: str | None = None) -> DataFrame:
     """One row per rule: ``rule``, ``action`` and ``violations`` over ``df``.
 
-    All rules are counted in one aggregation (partial counts per task, one
-    tiny final merge), however many rules there are.
+    ``rows_col`` names a further column for the number of rows of ``df``.  All
+    rules are counted in one aggregation (partial counts per task, one tiny
+    final merge), however many rules there are.
     """
-    totals = df.agg(*_counts(rules))
+    totals = df.agg(*_counts(rules), F.count(F.lit(1)).alias("_rows"))
+    size = [F.col("_rows").alias(rows_col)] if rows_col else []
     rows = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.lit(r.action).alias("action"),
-                              F.col(f"`{r.name}`").cast("bigint").alias("violations"))
+                              F.col(f"`{r.name}`").cast("bigint").alias("violations"), *size)
                      for r in rules])
+    if not rules:  # an empty array has no element type of its own
+        fields = "rule:string,action:string,violations:bigint" + (f",{rows_col}:bigint" if rows_col else "")
+        rows = rows.cast(f"array<struct<{fields}>>")
     return totals.select(F.inline(rows))
 
 

@@ -5,7 +5,8 @@ The change stream carries ``INSERT``/``UPDATE``/``DELETE`` records with an
 and count (but keep) changes without an address.  The current customer table
 keeps, per id, the change with the greatest ``operation_date``; a delete
 (operation exactly ``DELETE``) removes the id and stays as a tombstone so an
-older change arriving later cannot revive it.
+older change arriving later cannot revive it.  The history table keeps every
+version of a customer with the period in which it was valid.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators.cdc import DELETED, SEQ, ChangeSpec
+from martlake.operators.cdc import DELETED, SEQ, ChangeSpec, net_changes
+from martlake.operators.history import VALID_FROM, VALID_TO
 from martlake.operators.quality import Rule, violation_counts
 from martlake.session import new_run_dir
 from martlake.sources.files import read_json_with_rescue
 from martlake.sources.lakehouse import Lakehouse
 from martlake.sources.tables import read_source
-from martlake.streaming.cdc import apply_change_stream
+from martlake.streaming.cdc import apply_change_stream, apply_history_stream, change_state
 from martlake.streaming.files import table_stream
 from martlake.streaming.metrics import run_checked
 
@@ -66,6 +68,33 @@ def load_customer_current(lake: Lakehouse, changes: DataFrame) -> DataFrame:
                        properties={"quality": "silver"})
 
 
+def refresh_with_net_changes(lake: Lakehouse, changes: DataFrame) -> DataFrame:
+    """Refresh the current customers and publish what that did to them.
+
+    Table ``customer_net_changes`` has one row per customer that the refresh
+    added, changed or removed; applied to the rows before it they give the rows
+    after it.  A refresh without news leaves it empty.
+    """
+    state = change_state(lake, "customer_state", changes.schema, CUSTOMER_CHANGES)
+    done = state.last_batch()
+    load_customer_current(lake, changes)
+    return lake.replace("customer_net_changes", net_changes(state.rows(until=done), state.changes(done), CUSTOMER_CHANGES),
+                        comment="Customers that the last refresh added, changed or removed",
+                        properties={"quality": "silver"})
+
+
+def load_customer_history(lake: Lakehouse, changes: DataFrame) -> DataFrame:
+    """Apply the change stream into the stored customer periods; publish the versions.
+
+    A change time that deletes the customer ends the version before it and has no row.
+    """
+    apply_history_stream(lake, changes, CUSTOMER_CHANGES, CHANGE_RULES, "customer_periods")
+    return lake.derive("customer_history", "customer_periods",
+                       ["id", *CUSTOMER_CHANGES.columns, VALID_FROM, VALID_TO], where=f"NOT {DELETED}",
+                       comment="Every version of each customer, with the period in which it was valid",
+                       properties={"quality": "silver"})
+
+
 # ------------------------------------------------------------ job entry points
 def _current(spark: SparkSession, source_dir: str, job: str) -> Lakehouse:
     lake = Lakehouse(spark, new_run_dir(spark, job))
@@ -95,6 +124,12 @@ def customer_tombstones(spark: SparkSession, source_dir: str) -> DataFrame:
     return tombs.select("id", F.col(SEQ).alias("deleted_at"))
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer with the period in which it was valid."""
+    lake = Lakehouse(spark, new_run_dir(spark, "customer_history"))
+    return load_customer_history(lake, change_stream(spark, source_dir))
+
+
 def rescued_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change-feed JSON lines under the fixed change schema, extra fields rescued."""
     return read_json_with_rescue(spark, folder, _schema(spark))
@@ -142,3 +177,17 @@ DELETED_CUSTOMERS_SQL = """
 WITH """ + _LATEST_CHANGES_CTE + """
 SELECT id, operation_date AS deleted_at FROM latest WHERE rn = 1 AND operation = 'DELETE'
 """
+
+CUSTOMER_VERSIONS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY id, operation_date
+           ORDER BY (operation = 'DELETE') DESC, firstname DESC NULLS LAST, lastname DESC NULLS LAST,
+                    email DESC NULLS LAST, address DESC NULLS LAST) AS rn
+  FROM customer_changes WHERE id IS NOT NULL AND operation IS NOT NULL),
+periods AS (
+  SELECT *, lead(operation_date) OVER (PARTITION BY id ORDER BY operation_date) AS valid_to
+  FROM ranked WHERE rn = 1)
+SELECT id, firstname, lastname, email, address, operation_date AS valid_from, valid_to
+FROM periods WHERE operation <> 'DELETE'
+"""

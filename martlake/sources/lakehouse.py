@@ -133,8 +133,12 @@ class Lakehouse:
         if merge_schema and self.exists(table):
             old = self.table(table)
             df = old.limit(0).unionByName(df, allowMissingColumns=True)
-        observation = None
-        if rules:
+        observation, counts = None, {}
+        if rules and partition_by:
+            # The plan of a rebalanced write may skip observed counts when no row is left.
+            counts = {r["rule"]: r["violations"] for r in violation_counts(df, rules).collect()}
+            df = keep_passing(df, rules)
+        elif rules:
             observation = Observation(f"{table}_rules_{uuid.uuid4().hex[:6]}")
             df = keep_passing(observe_rules(df, rules, observation), rules)
         backing = self._write_version(table, df, partition_by, bucket_by)
@@ -143,6 +147,7 @@ class Lakehouse:
         properties = dict(properties or {})
         if observation is not None:
             counts = observation.get
+        if rules:
             check_fail_rules(counts, rules, table)
             for rule in rules:
                 properties[f"{VIOLATIONS}{rule.name}"] = str(int(counts.get(rule.name) or 0))
@@ -237,16 +242,10 @@ class Lakehouse:
         """
         if schema is not None and self.spark.read.schema(schema).format(fmt).load(path).isEmpty():
             return self.create_or_replace(table, schema, comment=comment, properties=properties)
-        props = dict(properties or {})
-        props["martlake.path"] = path
-        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-        comment_sql = f"COMMENT {_quote(comment)} " if comment else ""
         cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
                          for f in schema.fields) if schema is not None else "*"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}"
-            f"TBLPROPERTIES ({prop_sql}) AS SELECT {cols} FROM {fmt}.`{path}`")
-        return self.table(table)
+        return self.define(table, f"SELECT {cols} FROM {fmt}.`{path}`", comment,
+                           {**(properties or {}), "martlake.path": path})
 
     def derive(self, table: str, source: str, columns: Sequence[str], where: str | None = None,
                comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
@@ -255,15 +254,18 @@ class Lakehouse:
         No data is copied: readers of ``table`` always see the current rows of
         ``source`` (filtered by ``where``).
         """
-        props = dict(properties or {})
-        props["martlake.source"] = source
-        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-        comment_sql = f"COMMENT {_quote(comment)} " if comment else ""
         cols = ", ".join(f"`{c}`" for c in columns)
         where_sql = f" WHERE {where}" if where else ""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(table)} {comment_sql}TBLPROPERTIES ({prop_sql}) "
-            f"AS SELECT {cols} FROM {self.name(source)}{where_sql}")
+        return self.define(table, f"SELECT {cols} FROM {self.name(source)}{where_sql}", comment,
+                           {**(properties or {}), "martlake.source": source})
+
+    def define(self, table: str, query: str, comment: str | None = None,
+               properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish ``table`` as the view of the SQL ``query``, with its metadata."""
+        prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in (properties or {}).items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} "
+                       + (f"COMMENT {_quote(comment)} " if comment else "")
+                       + (f"TBLPROPERTIES ({prop_sql}) " if prop_sql else "") + f"AS {query}")
         return self.table(table)
 
     def row_counts(self, tables: Sequence[str] | dict[str, str]) -> DataFrame:

@@ -1,102 +1,68 @@
-"""Apply a change stream batch by batch into a stored state table.
-
-Each micro-batch is reduced to one state row per key (see
-:mod:`martlake.operators.cdc`) and written to the change log under its batch
-id, overwriting any earlier attempt of the same batch, so a replay after a
-failure is harmless.  After the run the new log batches are merged into the
-state table, which keeps tombstones for deleted keys.  Work per refresh is
-proportional to the new changes plus the (one row per key) state, which is
-stored bucketed by key so that the merge reads it in place instead of
-shuffling it; the whole history is never re-read.
+"""Apply a change stream batch by batch into stored tables.
+
+Each micro-batch is reduced to one row per key (see :mod:`martlake.operators.cdc`)
+or to one period per change time (see :mod:`martlake.operators.history`), compared
+with the stored rows of the same keys, and only what differs is written, under
+the batch's id.  An attempt cut short is overwritten by the next, so each change
+is applied once wherever a run stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlake.operators.cdc import ChangeSpec, merge_states, reduce_state, to_state_rows
+from martlake.operators.cdc import ChangeSpec, newer_rows, reduce_state, to_state_rows
+from martlake.operators.history import VALID_FROM, VALID_TO, changed_periods
 from martlake.operators.quality import Rule
 from martlake.sources.lakehouse import Lakehouse
+from martlake.streaming.keyed_table import KeyedTable
 from martlake.streaming.metrics import run_checked
 
-LAST_BATCH = "martlake.last_batch"
-BUCKETS = "martlake.buckets"
-KEYS = "martlake.keys"
-# Keys per state bucket aimed for when the state is first written; a later
-# refresh doubles the bucket count once buckets average twice that.
-KEYS_PER_BUCKET = 1_000_000
 
+def change_state(lake: Lakehouse, name: str, schema: StructType, spec: ChangeSpec, **metadata) -> KeyedTable:
+    """The stored state of a change feed: one row per key seen, with ``_seq``,
+    ``_deleted`` and the payload of the winning change."""
+    no_changes = lake.spark.createDataFrame([], schema)
+    return KeyedTable(lake, name, spec.keys, to_state_rows(no_changes, spec).schema, **metadata)
 
-def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
-                        rules: Sequence[Rule], state_table: str) -> DataFrame:
-    """Validate ``changes`` (a stream), log reduced batches, merge them into ``state_table``.
 
-    Returns the state table: one row per key seen, with ``_seq``, ``_deleted``
-    and the payload of the winning change.
-    """
-    log = lake.path(state_table, "change_log")
-    # An empty batch -1 gives the log its schema before any change arrives.
-    empty = lake.spark.createDataFrame([], changes.schema)
-    reduce_state(to_state_rows(empty, spec), spec).write.mode("overwrite").parquet(f"{log}/batch_id=-1")
+def apply_change_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
+                        rules: Sequence[Rule], state_table: str, **metadata) -> DataFrame:
+    """Validate ``changes`` (a stream) and apply them to ``state_table``; returns its rows."""
+    state = change_state(lake, state_table, changes.schema, spec, **metadata)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        reduced = reduce_state(to_state_rows(batch, spec), spec)
-        reduced.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        new = reduce_state(to_state_rows(batch, spec), spec)
+        state.store(newer_rows(state.rows(until=batch_id - 1), new, spec), batch_id)
 
     run_checked(lake, state_table, changes, rules, write_batch)
-    return merge_change_log(lake, spec, state_table, log, changes.schema)
+    return state.publish()
 
 
-def merge_change_log(lake: Lakehouse, spec: ChangeSpec, state_table: str, log: str,
-                     change_schema: StructType) -> DataFrame:
-    """Fold log batches newer than the state's last merged batch into the state.
+def change_history(lake: Lakehouse, name: str, schema: StructType, spec: ChangeSpec, **metadata) -> KeyedTable:
+    """The stored periods of a change feed: one row per key and change time."""
+    no_changes = to_state_rows(lake.spark.createDataFrame([], schema), spec)
+    time = F.col("_seq")
+    periods = no_changes.select(*spec.keys, time.alias(VALID_FROM), time.alias(VALID_TO), "_deleted", *spec.columns)
+    return KeyedTable(lake, name, [*spec.keys, VALID_FROM], periods.schema, **metadata)
 
-    The state is stored bucketed by key; new changes are reduced (one shuffle
-    of the new changes only) and joined to it, so the state itself is read in
-    place rather than shuffled on every refresh.
+
+def apply_history_stream(lake: Lakehouse, changes: DataFrame, spec: ChangeSpec,
+                         rules: Sequence[Rule], history_table: str, **metadata) -> DataFrame:
+    """Validate ``changes`` (a stream) and keep every version in ``history_table``; returns its rows.
+
+    A refresh writes the periods that its changes start, split or end anew.
     """
-    spark = lake.spark
-    last = -1
-    prior = None
-    buckets = None
-    if lake.exists(state_table):
-        prior = lake.table(state_table)
-        props = lake.properties(state_table)
-        last = int(props.get(LAST_BATCH, "-1"))
-        buckets = int(props[BUCKETS]) if BUCKETS in props else None
-        if buckets is not None and int(props.get(KEYS, "0")) > 2 * KEYS_PER_BUCKET * buckets:
-            # Each old bucket splits into exactly two new ones, so every
-            # writing task still writes whole buckets.
-            buckets *= 2
-    batches = spark.read.parquet(log).filter(F.col("batch_id") > last)
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        if prior is None:
-            no_changes = spark.createDataFrame([], change_schema)
-            empty = reduce_state(to_state_rows(no_changes, spec), spec)
-            # No bucket count is recorded yet: the first refresh with changes
-            # sizes it.
-            return lake.replace(state_table, empty, bucket_by=(1, spec.keys),
-                                properties={LAST_BATCH: str(last)})
-        return prior
-    state = reduce_state(batches.drop("batch_id"), spec)
-    if prior is not None:
-        state = merge_states(prior, state, spec)
-    if buckets is None:
-        # First write: about KEYS_PER_BUCKET keys per bucket, at most one
-        # bucket per shuffle partition; kept for later refreshes.
-        state = state.checkpoint()
-        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(limit, -(-state.count() // KEYS_PER_BUCKET)))
-    size = Observation(f"{state_table}_keys_{newest}")
-    published = lake.replace(state_table, state.observe(size, F.count(F.lit(1)).alias("keys")),
-                             bucket_by=(buckets, spec.keys),
-                             properties={LAST_BATCH: str(newest), BUCKETS: str(buckets)},
-                             comment="Change state: one row per key, tombstones included")
-    lake.set_properties(state_table, {KEYS: str(size.get["keys"])})
-    return published
+    history = change_history(lake, history_table, changes.schema, spec, **metadata)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*spec.keys).distinct()
+        stored = history.rows(until=batch_id - 1).join(changed, list(spec.keys), "left_semi")
+        history.store(changed_periods(stored, batch, spec), batch_id)
 
+    run_checked(lake, history_table, changes, rules, write_batch)
+    return history.publish()

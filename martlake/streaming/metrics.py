@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.operators.quality import Rule, apply_rules
+from martlake.operators.quality import Rule, keep_passing, violation_counts
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import run_foreach_batch
 
@@ -32,11 +32,10 @@ def run_checked(lake: Lakehouse, name: str, stream: DataFrame, rules: Sequence[R
     counts.write.mode("overwrite").parquet(f"{folder}/batch_id=-1")  # the folder exists before any batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        store(apply_rules(batch, rules, seen), batch_id)
-        found = seen.get
-        rows = [(r.name, r.action, int(found[r.name]), int(found["_rows"])) for r in rules]
-        (lake.spark.createDataFrame(rows, BATCH_COUNTS_SCHEMA).coalesce(1)
+        store(keep_passing(batch, rules), batch_id)
+        # Counted apart from the write, whose plan may skip a batch that keeps no row;
+        # only the columns that the rules name are read again.
+        (violation_counts(batch, rules, rows_col="input_rows").coalesce(1)
          .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
 
     run_foreach_batch(stream, handle, lake.path(name, "_checkpoint"))

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from martlake.operators.cdc import ChangeSpec
 from martlake.operators.quality import Rule
+from martlake.plans import orders
 from martlake.plans.order_flow import ingest_csv_text, ingest_json_inferred
 from martlake.session import new_run_dir
 from martlake.sources.lakehouse import Lakehouse
-from martlake.streaming.cdc import apply_change_stream
+from martlake.streaming.cdc import apply_change_stream, change_state
 from martlake.streaming.files import file_stream
 from martlake.streaming.metrics import rule_totals
+from tests.test_edge_cases import CUSTOMER_SCHEMA, ORDER_SCHEMA
 
 
 def _write_lines(spark, folder, lines):
@@ -99,25 +101,55 @@ def test_rule_counts_cover_every_micro_batch(spark):
     assert lake.table("state_rule_batches").select("batch_id").distinct().count() == 5
 
 
-def test_state_buckets_double_when_the_state_outgrows_them(spark, monkeypatch):
-    import martlake.streaming.cdc as cdc
+def test_compaction_changes_no_row_and_its_buckets_double_when_outgrown(spark, monkeypatch):
+    from martlake.streaming import keyed_table
 
-    monkeypatch.setattr(cdc, "KEYS_PER_BUCKET", 2)
+    monkeypatch.setattr(keyed_table, "KEYS_PER_BUCKET", 2)
     lake = Lakehouse(spark, new_run_dir(spark, "test_rebucket"))
     folder = lake.path("changes")
-    schema = "id long, seq long, op string, v string"
-
-    def stream():
-        return file_stream(spark, folder, "parquet", spark.createDataFrame([], schema).schema)
-
-    spark.createDataFrame([(i, 1, "INSERT", "a") for i in range(6)], schema).write.mode("append").parquet(folder)
-    apply_change_stream(lake, stream(), SPEC, RULES, "state")
-    first = int(lake.properties("state")["martlake.buckets"])
-    spark.createDataFrame([(i, 2, "UPDATE", "b") for i in range(40)], schema).write.mode("append").parquet(folder)
-    apply_change_stream(lake, stream(), SPEC, RULES, "state")
-    spark.createDataFrame([(1, 3, "UPDATE", "c")], schema).write.mode("append").parquet(folder)
-    state = apply_change_stream(lake, stream(), SPEC, RULES, "state")
-    assert int(lake.properties("state")["martlake.buckets"]) == 2 * first
-    assert lake.properties("state")["martlake.keys"] == "40"
+    schema = spark.createDataFrame([], "id long, seq long, op string, v string").schema
+
+    def refresh(rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        before = apply_change_stream(lake, file_stream(spark, folder, "parquet", schema), SPEC, RULES, "state").collect()
+        after = change_state(lake, "state", schema, SPEC).compact()
+        assert sorted(before) == sorted(after.collect())
+        return after
+
+    refresh([(i, 1, "INSERT", "a") for i in range(6)])
+    first = int(lake.properties("state_base")["martlake.buckets"])
+    refresh([(i, 2, "UPDATE", "b") for i in range(40)])
+    state = refresh([(1, 3, "UPDATE", "c")])
+    assert int(lake.properties("state_base")["martlake.buckets"]) == 2 * first
+    assert lake.properties("state_base")["martlake.keys"] == "40"
     live = {r.id: r.v for r in state.filter(~F.col("_deleted")).collect()}
     assert live == {**{i: "b" for i in range(40)}, 1: "c"}
+
+
+def test_a_refresh_writes_only_changed_keys(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_changed_keys"))
+    folder = lake.path("changes")
+    schema = spark.createDataFrame([], "id long, seq long, op string, v string").schema
+    for rows in ([(i, 5, "INSERT", "a") for i in range(20)],
+                 [(3, 6, "UPDATE", "b"), (4, 4, "UPDATE", "late"), (5, 5, "INSERT", "a"), (30, 1, "INSERT", None)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        apply_change_stream(lake, file_stream(spark, folder, "parquet", schema), SPEC, RULES, "state")
+    state = change_state(lake, "state", schema, SPEC)
+    written = spark.read.parquet(state.log).filter("batch_id = 1")
+    assert sorted(r.id for r in written.collect()) == [3, 30]
+    assert sorted(r.id for r in state.changes(after=0).collect()) == [3, 30]
+    assert {r.id: r.v for r in state.rows(until=0).collect()} == {i: "a" for i in range(20)}
+
+
+def test_a_batch_without_a_kept_row_does_not_stop_the_order_stream(spark):
+    # Made-up orders for the test.
+    lake = Lakehouse(spark, new_run_dir(spark, "test_no_kept_row"))
+    folder = lake.path("feed")
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    customers = spark.createDataFrame([(1, "Ann", "CA", "Los Angeles", -118.0, 34.0, 3, 1)], CUSTOMER_SCHEMA)
+    for numbers in ([10, 11], [None] * 5, [12, None]):
+        rows = [(1, "Ann", 1, "1704067200", n, [("p", "USD", 2, 1)]) for n in numbers]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        out = orders.load_orders_cleaned(lake, file_stream(spark, folder, "parquet", schema), customers)
+    assert sorted(r.order_number for r in out.collect()) == [10, 11, 12]
+    assert [tuple(r) for r in orders.order_rule_counts(lake).collect()] == [("valid_order_number", "drop", 6, 3)]
