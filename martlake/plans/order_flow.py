@@ -8,8 +8,8 @@ Datasets, in dependency order:
    inferred once on the first run and kept, with what does not fit them beside;
 3. ``orders_cleaned`` (silver, streaming): new raw orders enriched with the
    customers table cast to its types;
-4. ``city_sales_los_angeles`` and ``city_sales_chicago`` (gold): recomputed in
-   full on every refresh.
+4. ``city_sales_los_angeles`` and ``city_sales_chicago`` (gold): the sums of new
+   orders are added on every refresh.
 
 Streaming tables take only files that arrived since the last refresh; each
 file is appended once across runs, and a stopped refresh resumes from the

@@ -29,6 +29,8 @@ from martlake.operators.quality import (Rule, check_fail_rules, keep_passing, ob
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 # Table-property prefix of the rule-violation counts of the last refresh.
 VIOLATIONS = "martlake.violations."
+# Partitions added to a table by one statement.
+PARTITIONS_PER_STATEMENT = 500
 
 
 def _quote(text: str) -> str:
@@ -80,6 +82,10 @@ class Lakehouse:
             return None
         return self.properties(table).get("martlake.backing")
 
+    def stored_rows(self, table: str) -> DataFrame:
+        """The rows of ``table`` read from its files, so that Spark's ``_metadata`` column is at hand."""
+        return self.spark.table(f"`{self.database}`.`{self._backing(table)}`")
+
     # ------------------------------------------------------------- publishing
     def _publish(self, table: str, backing: str, columns: Sequence[str],
                  comment: str | None, properties: dict[str, str] | None) -> None:
@@ -164,6 +170,17 @@ class Lakehouse:
         return {k[len(VIOLATIONS):]: int(v) for k, v in self.properties(table).items()
                 if k.startswith(VIOLATIONS)}
 
+    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> str:
+        """Declare an empty new version of ``table`` in the catalog; returns its name."""
+        backing, path = self._new_backing(table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitions = ""
+        if partition_by:
+            partitions = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+        self.spark.sql(f"CREATE TABLE `{self.database}`.`{backing}` ({columns}) USING parquet"
+                       f"{partitions} LOCATION {_quote(path)}")
+        return backing
+
     def create_or_replace(self, table: str, schema: StructType | str,
                           partition_by: Sequence[str] = (), comment: str | None = None,
                           properties: dict[str, str] | None = None) -> DataFrame:
@@ -173,13 +190,7 @@ class Lakehouse:
         """
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
-        backing, path = self._new_backing(table)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        partitions = ""
-        if partition_by:
-            partitions = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
-        self.spark.sql(f"CREATE TABLE `{self.database}`.`{backing}` ({columns}) USING parquet"
-                       f"{partitions} LOCATION {_quote(path)}")
+        backing = self._declare(table, schema, partition_by)
         if properties is None and self.exists(table):
             properties = self._user_properties(table)
         self._publish(table, backing, schema.fieldNames(), comment, properties)
@@ -247,6 +258,18 @@ class Lakehouse:
         return self.define(table, f"SELECT {cols} FROM {fmt}.`{path}`", comment,
                            {**(properties or {}), "martlake.path": path})
 
+    def register_partitions(self, table: str, schema: StructType, partition: str, folders: dict[str | None, str],
+                            properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish ``table`` over folders that exist already, one for each value of ``partition``."""
+        backing = self._declare(table, schema, [partition])
+        specs = [f"PARTITION (`{partition}` = {'null' if value is None else _quote(value)}) LOCATION {_quote(folder)}"
+                 for value, folder in folders.items()]
+        for first in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE `{self.database}`.`{backing}` ADD "
+                           + " ".join(specs[first:first + PARTITIONS_PER_STATEMENT]))
+        self._publish(table, backing, schema.fieldNames(), None, properties)
+        return self.table(table)
+
     def derive(self, table: str, source: str, columns: Sequence[str], where: str | None = None,
                comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
         """Publish ``table`` as a view selecting ``columns`` of table ``source``.

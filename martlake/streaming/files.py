@@ -22,9 +22,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martlake.sources.tables import source_path
 
 
+# Input of one micro-batch: a long history is taken in steps, each committed by itself.
+BATCH_BYTES = 256 << 30
+
+
 def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
                 glob: str | None = None, **options: str) -> DataFrame:
-    """A streaming DataFrame over the files of ``folder`` (optionally filtered by ``glob``)."""
+    """A streaming DataFrame over the files of ``folder`` (optionally filtered by ``glob``).
+
+    A micro-batch takes files of about :data:`BATCH_BYTES` unless ``options`` set another limit.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options = {"maxBytesPerTrigger": str(BATCH_BYTES), **options}
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

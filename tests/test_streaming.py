@@ -153,3 +153,60 @@ def test_a_batch_without_a_kept_row_does_not_stop_the_order_stream(spark):
         out = orders.load_orders_cleaned(lake, file_stream(spark, folder, "parquet", schema), customers)
     assert sorted(r.order_number for r in out.collect()) == [10, 11, 12]
     assert [tuple(r) for r in orders.order_rule_counts(lake).collect()] == [("valid_order_number", "drop", 6, 3)]
+
+
+def _order_batches(spark, lake, counts):
+    """Made-up orders of three days and an unreadable time, in one file per entry of ``counts``."""
+    times = ["1704067200", "1704153600", "1704240000", "N/A"]
+    customers = spark.createDataFrame([(1, "Ann", "CA", "Los Angeles", -118.0, 34.0, 3, 1)], CUSTOMER_SCHEMA)
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    for start, count in counts:
+        rows = [(1, "Ann", 1, times[n % len(times)], n, [("p", "USD", n, 1)]) for n in range(start, start + count)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(lake.path("feed"))
+    stream = file_stream(spark, lake.path("feed"), "parquet", schema, maxFilesPerTrigger="1")
+    return orders.load_orders_cleaned(lake, stream, customers)
+
+
+def _numbers(df):
+    return sorted(r.order_number for r in df.collect())
+
+
+def test_merging_order_files_changes_no_row_and_the_stream_goes_on(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_merge"))
+    table = _order_batches(spark, lake, [(i * 20, 20) for i in range(5)])
+    rows = sorted(map(repr, table.collect()))
+    merged = {str(r.order_date): tuple(r)[1:] for r in orders.merge_order_files(lake).collect()}
+    assert merged == {d: (25, 5, 1) for d in ("2024-01-01", "2024-01-02", "2024-01-03", "None")}
+    assert sorted(map(repr, lake.table("orders_cleaned").collect())) == rows
+    again = orders.merge_order_files(lake).collect()
+    assert {tuple(r)[1:] for r in again} == {(25, 1, 1)}
+    # Two orders of one day arrive after the merge; only that day is merged again.
+    assert _numbers(_order_batches(spark, lake, [(100, 1), (104, 1)])) == [*range(101), 104]
+    last = {str(r.order_date): tuple(r)[1:] for r in orders.merge_order_files(lake).collect()}
+    assert last == {"2024-01-01": (27, 3, 1), "2024-01-02": (25, 1, 1), "2024-01-03": (25, 1, 1), "None": (25, 1, 1)}
+    assert _numbers(lake.table("orders_cleaned")) == [*range(101), 104]
+    assert lake.table("orders_cleaned").columns == orders.CLEANED_COLUMNS
+
+
+def test_large_dates_keep_several_files(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_merge_large"))
+    _order_batches(spark, lake, [(0, 400), (400, 400), (800, 400)])
+    table = orders.orders_table(lake, lake.table("orders_cleaned").schema)
+    sizes = {r.order_date: r.bytes for r in table.file_counts().collect()}
+    rows = table.compact(target_bytes=max(sizes.values()) // 2 + 1).collect()
+    assert all(r.files_before == 3 and r.files_after <= 2 for r in rows) and sum(r.row_count for r in rows) == 1200
+
+
+def test_city_sums_read_new_orders_only_and_equal_a_full_refresh(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_city_sums"))
+    for start in (0, 30, 60):
+        cleaned = _order_batches(spark, lake, [(start, 20), (start + 20, 10)])
+        got = orders.load_city_table(lake, "city_sales", None)
+        expected = sorted(map(repr, orders.city_item_totals(cleaned).collect()))
+        assert sorted(map(repr, got.collect())) == expected
+        assert sorted(map(repr, orders.load_city_table(lake, "city_sales", None).collect())) == expected
+        if start == 30:
+            orders.merge_order_files(lake)
+    batches = spark.read.parquet(lake.path("city_sales", "sums"))
+    assert batches.groupBy("batch_id").count().count() == 6
+    assert lake.properties("city_sales")["quality"] == "gold"
