@@ -19,12 +19,12 @@ last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from martlake.plans.orders import load_city_tables, load_orders_cleaned, typed_customers
 from martlake.sources.files import with_rescued_fields
 from martlake.sources.lakehouse import Lakehouse
-from martlake.streaming.files import (csv_header_schema, file_stream, fixed_schema,
+from martlake.streaming.files import (ADDED, add_column, csv_header_schema, file_stream, fixed_schema,
                                       json_inferred_schema, run_available)
 
 # Report label of each dataset and the table holding it, in dependency order.
@@ -48,15 +48,32 @@ def ingest_json_inferred(lake: Lakehouse, table: str, folder: str, tier: str) ->
     """Append newly arrived JSON-lines files to ``table``; types inferred on the first run.
 
     What later files hold beyond those types stays in ``rescued_fields``, and
-    lines that are no JSON object in ``broken_line``.
+    lines that are no JSON object in ``broken_line``.  :func:`field_to_column`
+    turns a rescued field into a column.
     """
     schema = fixed_schema(lake.spark, lake.path(table, "_schema"),
                           lambda: json_inferred_schema(lake.spark, folder))
     lines = file_stream(lake.spark, folder, "text", StructType([StructField("value", StringType())]))
     rows = with_rescued_fields(lines, schema, broken_col="broken_line")
     run_available(rows, lake.path(table, "data"), lake.path(table, "_checkpoint"))
-    return lake.register_path(table, lake.path(table, "data"), schema=rows.schema,
-                              properties={"quality": tier})
+    return _publish_rescued(lake, table, rows.schema, [f.name for f in schema if ADDED in f.metadata], tier)
+
+
+def _publish_rescued(lake: Lakehouse, table: str, schema: StructType, added: list[str], tier: str) -> DataFrame:
+    data = lake.path(table, "data")
+    if added:
+        return lake.register_grown_path(table, data, schema, added, "rescued_fields", properties={"quality": tier})
+    return lake.register_path(table, data, schema=schema, properties={"quality": tier})
+
+
+def field_to_column(lake: Lakehouse, table: str, field: str, kind: DataType = StringType()) -> None:
+    """Make a field that files of a JSON table have begun to carry a column of it.
+
+    From the next ingest on the table has the column, filled for stored rows too:
+    their values come from ``rescued_fields``.  ``kind`` is a simple type; text that
+    does not fit it stays where it is.
+    """
+    add_column(lake.spark, lake.path(table, "_schema"), field, kind)
 
 
 def ingest_customers(lake: Lakehouse, folder: str) -> DataFrame:

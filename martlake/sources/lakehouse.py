@@ -170,9 +170,10 @@ class Lakehouse:
         return {k[len(VIOLATIONS):]: int(v) for k, v in self.properties(table).items()
                 if k.startswith(VIOLATIONS)}
 
-    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> str:
-        """Declare an empty new version of ``table`` in the catalog; returns its name."""
+    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str], folder: str | None = None) -> str:
+        """Declare a new version of ``table``, empty or over the files of ``folder``; returns its name."""
         backing, path = self._new_backing(table)
+        path = folder or path
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitions = ""
         if partition_by:
@@ -258,6 +259,30 @@ class Lakehouse:
         return self.define(table, f"SELECT {cols} FROM {fmt}.`{path}`", comment,
                            {**(properties or {}), "martlake.path": path})
 
+    def register_grown_path(self, table: str, path: str, schema: StructType, added: Sequence[str], rescued_col: str,
+                            properties: dict[str, str] | None = None) -> DataFrame:
+        """Publish the Parquet files at ``path``, whose older ones lack the ``added`` columns.
+
+        Such a column is filled from the text that older rows keep under its name
+        in the map ``rescued_col``, which then no longer shows it.  Text that does
+        not fit the column's type stays in the map.  No file is rewritten.
+        """
+        backing = self._declare(table, schema, [], path)
+        rescued = f"`{rescued_col}`"
+        fits = {name: f"try_cast({{}} AS {schema[name].dataType.simpleString()})" for name in added}
+        shown = "map_filter({}, (k, v) -> NOT ({}))".format(
+            rescued, " OR ".join(f"k = {_quote(n)} AND {fit.format('v')} IS NOT NULL" for n, fit in fits.items()))
+        columns = []
+        for name in schema.fieldNames():
+            value = f"`{name}`"
+            if name in fits:
+                value = f"coalesce(`{name}`, {fits[name].format(f'{rescued}[{_quote(name)}]')})"
+            elif name == rescued_col:
+                value = f"if(size({shown}) > 0, {shown}, NULL)"
+            columns.append(f"{value} AS `{name}`")
+        return self.define(table, f"SELECT {', '.join(columns)} FROM `{self.database}`.`{backing}`",
+                           properties={**(properties or {}), "martlake.path": path})
+
     def register_partitions(self, table: str, schema: StructType, partition: str, folders: dict[str | None, str],
                             properties: dict[str, str] | None = None) -> DataFrame:
         """Publish ``table`` over folders that exist already, one for each value of ``partition``."""

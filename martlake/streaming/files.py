@@ -8,7 +8,8 @@ what has arrived, then stop -- the scheduled-refresh style of a pipeline.
 
 A stream's schema is fixed on its first run and saved beside the checkpoint
 (written and read through Spark, so any shared file system works); later
-runs reuse it even if new files would infer differently.
+runs reuse it even if new files would infer differently, until a column is
+added on purpose.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from martlake.sources.tables import source_path
 
 
+# Marks the columns that a saved schema gained after its first run.
+ADDED = "added"
 # Input of one micro-batch: a long history is taken in steps, each committed by itself.
 BATCH_BYTES = 256 << 30
 
@@ -55,13 +58,27 @@ def fixed_schema(spark: SparkSession, schema_dir: str, infer: Callable[[], Struc
     # Appending no rows makes sure the folder exists, so the read below finds
     # either nothing (first run) or the saved schema.
     spark.createDataFrame([], "value string").write.mode("append").text(schema_dir)
-    saved = spark.read.text(schema_dir).first()
-    if saved is not None:
-        return StructType.fromJson(json.loads(saved[0]))
+    saved = [StructType.fromJson(json.loads(row[0])) for row in spark.read.text(schema_dir).collect()]
+    if saved:
+        return max(saved, key=len)  # a schema only ever gains columns
     schema = infer()
+    _save_schema(spark, schema_dir, schema)
+    return schema
+
+
+def add_column(spark: SparkSession, schema_dir: str, name: str, kind: DataType) -> None:
+    """Give the schema saved in ``schema_dir`` a further column, unless it has it already.
+
+    The column is marked as added, since files written before do not hold it.
+    """
+    schema = fixed_schema(spark, schema_dir, StructType)
+    if name not in schema.fieldNames():
+        _save_schema(spark, schema_dir, StructType([*schema, StructField(name, kind, metadata={ADDED: True})]))
+
+
+def _save_schema(spark: SparkSession, schema_dir: str, schema: StructType) -> None:
     (spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
      .write.mode("append").text(schema_dir))
-    return schema
 
 
 def csv_header_schema(spark: SparkSession, folder: str) -> StructType:

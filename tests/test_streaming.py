@@ -3,11 +3,12 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from martlake.operators.cdc import ChangeSpec
 from martlake.operators.quality import Rule
 from martlake.plans import orders
-from martlake.plans.order_flow import ingest_csv_text, ingest_json_inferred
+from martlake.plans.order_flow import field_to_column, ingest_csv_text, ingest_json_inferred
 from martlake.session import new_run_dir
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.cdc import apply_change_stream, change_state
@@ -58,6 +59,25 @@ def test_json_ingest_keeps_first_inferred_schema_and_loses_nothing(spark):
     assert [len(r["items"]) for r in out.filter("a = 1 OR rescued_fields['a'] = '2.5'").collect()] == [1, 1]
 
 
+def test_a_rescued_field_becomes_a_column_of_old_and_new_rows(spark):
+    # Made-up lines: the field appears in the second file, once with a value that is no number.
+    files = [['{"a":1}', '{"a":2}'], ['{"a":3,"n":5,"x":"y"}', '{"a":4,"n":"five"}'], ['{"a":5,"n":6}', '{"a":6,"n":"six"}', '{"a":7}']]
+    for column_after in (1, 2, 3):
+        lake = Lakehouse(spark, new_run_dir(spark, f"test_growth_{column_after}"))
+        folder = lake.path("incoming")
+        for place, lines in enumerate(files, 1):
+            _write_lines(spark, folder, lines)
+            ingest_json_inferred(lake, "raw", folder, "bronze")
+            if place == column_after:
+                field_to_column(lake, "raw", "n", LongType())
+                field_to_column(lake, "raw", "n", LongType())  # asking twice changes nothing
+        table = ingest_json_inferred(lake, "raw", folder, "bronze")
+        got = {r.a: (r.n, r.rescued_fields) for r in table.collect()}
+        assert got == {1: (None, None), 2: (None, None), 3: (5, {"x": "y"}), 4: (None, {"n": "five"}),
+                       5: (6, None), 6: (None, {"n": "six"}), 7: (None, None)}
+        assert table.count() == 7 and lake.properties("raw")["quality"] == "bronze"
+
+
 SPEC = ChangeSpec(keys=["id"], sequence="seq", delete_when="op = 'DELETE'", columns=["v"])
 RULES = [Rule("valid_id", "id IS NOT NULL", "drop"), Rule("has_v", "v IS NOT NULL", "warn")]
 
