@@ -31,6 +31,7 @@ MIN_PERCENT = 75
 ROWS, BANDS, MINIMA = 5, 38, 192
 #: Pairs estimated below this are dropped: over five standard errors under 0.75.
 MIN_ESTIMATE = 0.56
+BITS_PER_ID = 64
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _WORD_SEEDS = np.random.default_rng(6).integers(1, 1 << 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,14 +128,31 @@ def _similar(one: str, other: str) -> Column:
 
 
 def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """Full shingle sets of the texts with the given ids."""
-    asked = texts.join(ids.distinct(), "id", "left_semi")
-    return stored(asked.mapInArrow(_full_sets, "id long, shingles array<long>"), "shingle-sets")
+    """Full shingle sets of the texts with the given ids, and of a few more.
+
+    A bitmap of hashed ids picks the texts where they are read, so none is
+    shuffled.  It has :data:`BITS_PER_ID` bits per id, up to 32 MB; beyond that more
+    texts pass that were not asked for.
+    """
+    ids = stored(ids.distinct(), "shingle-set-ids")
+    bits = min(max(BITS_PER_ID * ids.count(), 1 << 16), 1 << 28) // 64 * 64
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))).alias("bits")).toArrow()
+    bitmap = np.zeros(bits // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            yield from _full_sets(iter([batch.filter(pa.array(bitmap[at >> 6] >> (at & 63) & 1 == 1))]))
+
+    return stored(texts.select("id", "text", place.alias("place")).filter("id IS NOT NULL")
+                  .mapInArrow(pick, "id long, shingles array<long>"), "shingle-sets")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    sets = _sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))), texts)
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle ``sets`` are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").filter(_similar("one", "other")).select("a", "b")
@@ -146,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_shingles`` and ``component_id``: the smallest
     ``doc_id`` that links lead to, itself included.  Texts of fewer than five
     words are one shingle; texts without words link with nothing.  Repeated rows
-    keep one row each; rows without a ``doc_id`` are returned unlinked.
+    keep one row each; rows without a ``doc_id`` link with nothing.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     signed = stored(texts.mapInArrow(_signed, "id long, size long, digest array<long>, bands array<long>, bits array<long>"), "minhash")
@@ -159,6 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = (single.select(F.explode("bands").alias("band")).groupBy("band")
                .agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
     shared = stored(members.join(buckets, "band"), "minhash-buckets")
+    sets = _sets_of(shared.select("id"), texts)
 
     # The document that meets most others is the likeliest origin of a group of copies.
     weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
@@ -167,7 +186,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = (shared.join(leaders, "band").filter("id <> leader.id")
             .select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "bits", F.col("leader.bits").alias("leader_bits"))
             .filter(_estimate("bits", "leader_bits") >= MIN_ESTIMATE).select("a", "b").distinct())
-    links = stored(_confirmed(stored(near, "pairs"), texts), "confirmed")
+    links = stored(_confirmed(stored(near, "pairs"), sets), "confirmed")
     labels = connected_components(links)
 
     # What a bucket's leader did not join is compared with all other components in it.
@@ -177,7 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = stored(placed.join(mixed, "band"), "minhash-mixed")
     # Half of each hash is enough to drop most pairs inside the join; a set that
     # loses a shingle to a clash of halves has one to spare.
-    halves = _sets_of(rest.select("id"), texts).select(
+    halves = sets.join(rest.select("id").distinct(), "id", "left_semi").select(
         "id", F.size("shingles").alias("size"), F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("halves"))
     rest = rest.join(halves, "id")
     one, other = rest.alias("one"), rest.alias("other")
@@ -187,14 +206,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       & (_estimate("one.bits", "other.bits") >= MIN_ESTIMATE)
                       & (100 * shared >= MIN_PERCENT * (F.col("one.size") + F.col("other.size") - shared)))
     across = across.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
-    more = _confirmed(stored(across, "pairs"), texts)
+    more = _confirmed(stored(across, "pairs"), sets)
     labels = connected_components(links.unionByName(more))
 
     of_class = classes.join(labels, classes["first"] == labels["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
+    linked = (F.col("size") > 0) & F.col("id").isNotNull()
     return signed.join(of_class, "digest", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
+        F.when(linked, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Document quality learnt from preference pairs (Bradley-Terry).
 
-A document's strength is a weighted sum of text features.  The weights maximise
-the likelihood that documents labelled good beat documents labelled bad, which
-is a logistic regression without intercept on feature differences.  The strength
-that separates the two classes is taken as a quantile of the labelled documents'
+A document's strength is a weighted sum of what its text is made of: the shares of
+hashed runs of one and two words and of hashed three-byte pieces, and a few
+statistics such as capitals and repeated words.  The weights maximise the
+likelihood that documents labelled good beat documents labelled bad, which is a
+logistic regression without intercept on feature differences.  The strength that
+separates the two classes is taken as a quantile of the labelled documents'
 strengths and mapped to a score of ``THRESHOLD``.
+
+The weights are fitted on the driver to a sample of bounded size; every document is
+scored where it is read.
 """
 
 from __future__ import annotations
@@ -13,31 +18,57 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from martlake.llm.hashing import prefix_hashes, span_hashes, text_slices, word_spans
-from martlake.llm.storage import stored
+from martlake.llm.importance import run_buckets
 from martlake.sources.tables import read_source
 
-#: At most about this many labelled documents are used to fit the weights.
-FIT_ROWS = 40_000
-#: Every document of the smaller class meets this many of the other.
+#: At most about this many labelled documents are used to fit the weights (4 KB each on the driver).
+FIT_ROWS = 10_000
+#: Every document of the larger class meets this many of the other.
 RIVALS = 8
 THRESHOLD = 0.3
 SEED = 11
 
 _CLASSES = {"symbol": b"#$%&*+<=>@\\^_`{}~/[]", "bar": b"|", "mark": b"!?", "digit": b"0123456789",
             "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "stop": b".,;:"}
-FEATURES = [*_CLASSES, "repeated", "word_length", "blank"]
+STATISTICS = [*_CLASSES, "repeated", "word_length", "blank"]
+#: Buckets of word runs and of three-byte pieces.
+RUNS, PIECES = 1024, 1024
+WIDTH = RUNS + PIECES + len(STATISTICS)
+#: Single runs and pieces count for less than statistics, of which there are few.
+HASHED_WEIGHT = 0.1
+STEPS, STEP_SIZE, DECAY = 300, 0.05, 1e-3
+
+
+def _hashed(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word runs, then byte pieces, of texts in a row: the feature and the text of each."""
+    runs = list(run_buckets(data, offsets, 2, RUNS))
+    yield np.concatenate([bucket for bucket, _ in runs]), np.concatenate([text for _, text in runs])
+    at = np.arange(max(len(data) - 2, 0))
+    text = np.searchsorted(offsets, at, side="right") - 1
+    inside = at + 3 <= offsets[text + 1]
+    at = at[inside]
+    yield RUNS + (span_hashes(prefix_hashes(data), at, at + 3) >> np.uint64(40)).astype(np.int64) % PIECES, text[inside]
 
 
 def _features(text: pa.Array) -> np.ndarray:
-    """One row of :data:`FEATURES` per text; all are shares, so length does not matter."""
-    out = np.zeros((len(text), len(FEATURES)))
+    """All features of each text; they are shares, so length does not matter."""
+    out = np.zeros((len(text), WIDTH), dtype=np.float32)
+    for first, last, data, offsets in text_slices(text):
+        rows = last - first
+        for feature, owner in _hashed(data, offsets):
+            counts = np.bincount(owner * WIDTH + feature, minlength=rows * WIDTH).reshape(rows, WIDTH)
+            out[first:last] += counts / np.maximum(np.bincount(owner, minlength=rows), 1)[:, None]
+    out[:, RUNS + PIECES:] = _statistics(text)
+    return out
+
+
+def _statistics(text: pa.Array) -> np.ndarray:
+    """One row of :data:`STATISTICS` per text."""
+    out = np.zeros((len(text), len(STATISTICS)))
     for first, last, data, offsets in text_slices(text):
         begins, ends, index = word_spans(data, offsets)
         words = np.maximum(np.diff(index), 1)
@@ -61,33 +92,33 @@ def _features(text: pa.Array) -> np.ndarray:
     return out
 
 
-def with_features(df: DataFrame) -> DataFrame:
-    """Replace ``text`` (NULL: empty) by ``features``."""
-    others = [c for c in df.columns if c != "text"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array(list(_features(batch["text"])), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], values], [*others, "features"])
-
-    kept = df.select(*others).schema.add("features", ArrayType(DoubleType()))
-    return df.mapInArrow(run, kept)
-
-
 class QualityModel:
     """Feature weights, and the strength that scores ``THRESHOLD``."""
 
-    def __init__(self, weights: list[float], cut: float):
+    def __init__(self, weights: np.ndarray, cut: float):
         self.weights = weights
         self.cut = cut
 
-    def strength(self, features: Column) -> Column:
-        terms = [F.get(features, F.lit(i)) * F.lit(w) for i, w in enumerate(self.weights)]
-        return sum(terms[1:], terms[0])
+    def scores(self, text: pa.Array) -> np.ndarray:
+        """Score of each text, from 0 to 1 (NULL: as an empty text)."""
+        strength = _statistics(text) @ self.weights[RUNS + PIECES:]
+        for first, last, data, offsets in text_slices(text):
+            for feature, owner in _hashed(data, offsets):
+                total = np.bincount(owner, weights=self.weights[feature], minlength=last - first)
+                strength[first:last] += total / np.maximum(np.bincount(owner, minlength=last - first), 1)
+        at_cut = np.log(THRESHOLD / (1 - THRESHOLD))
+        return 1 / (1 + np.exp(np.clip(self.cut - at_cut - strength, -700, 700)))
+
+
+def with_score(df: DataFrame, model: QualityModel) -> DataFrame:
+    """Replace ``text`` by its ``score``."""
+    others = [c for c in df.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(model.scores(batch["text"]))], [*others, "score"])
 
-    def score(self, features: Column) -> Column:
-        at_cut = float(np.log(THRESHOLD / (1 - THRESHOLD)))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(self.cut - at_cut) - self.strength(features)))
+    return df.mapInArrow(run, df.select(*others).schema.add("score", "double"))
 
 
 def fit_quality(labelled: DataFrame, fit_rows: int = FIT_ROWS, seed: int = SEED) -> QualityModel:
@@ -97,36 +128,45 @@ def fit_quality(labelled: DataFrame, fit_rows: int = FIT_ROWS, seed: int = SEED)
     count as absent.  Without both classes all documents score alike, above the
     threshold.
     """
-    labelled = labelled.filter(F.col("quality").isin(0, 1)).select("doc_id", "text", "quality")
+    labelled = labelled.filter(F.col("quality").isin(0, 1)).select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text", "quality")
     share = min(1.0, fit_rows / max(labelled.count(), 1))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = labelled.filter(F.pmod(draw, F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = stored(with_features(chosen), "quality-sample").withColumn("draw", F.xxhash64(F.lit(seed + 1), "doc_id"))
-    good, bad = sample.agg(F.coalesce(F.sum("quality"), F.lit(0)), F.count(F.lit(1)) - F.coalesce(F.sum("quality"), F.lit(0))).first()
-    if not good or not bad:
-        return QualityModel([0.0] * len(FEATURES), -1.0)
-    # Rivals meet in seeded slots, so pairs grow with the sample, not its square.
-    slots = max(1, min(good, bad))
-    near = F.pmod("draw", F.lit(slots))
-    small = sample.filter(F.col("quality") == int(good <= bad))
-    large = sample.filter(F.col("quality") == int(good > bad))
-    small = small.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(RIVALS - 1)),
-                                               lambda i: F.pmod(near + i * 7919, F.lit(slots)))).alias("slot"),
-                         F.col("features").alias("one"), F.col("quality").alias("one_good"))
-    large = large.select(near.alias("slot"), F.col("features").alias("other"))
-    sign = F.when(F.col("one_good") == 1, 1.0).otherwise(-1.0)
-    gap = F.zip_with("one", "other", lambda a, b: (a - b) * sign)
-    # Each preference counts in both directions, which needs no intercept.
-    pairs = small.join(large, "slot").select(F.explode(F.array(
-        F.struct(F.lit(1.0).alias("label"), gap.alias("gap")),
-        F.struct(F.lit(0.0).alias("label"), F.transform(gap, lambda x: -x).alias("gap")))).alias("pair"))
-    pairs = pairs.select("pair.label", array_to_vector("pair.gap").alias("features"))
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50, standardization=True).fit(
-        stored(pairs, "quality-pairs"))
-    model = QualityModel([float(w) for w in fitted.coefficients], 0.0)
-    strengths = sample.select(model.strength(F.col("features")).alias("strength"))
-    model.cut = float(strengths.approxQuantile("strength", [bad / (good + bad)], 0.001)[0])
-    return model
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                rows = [row.tobytes() for row in _features(batch["text"]).astype(np.float16)]
+                yield pa.RecordBatch.from_arrays([batch["draw"], batch["quality"], pa.array(rows, pa.binary())],
+                                                 ["draw", "quality", "features"])
+
+    chosen = labelled.filter(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = chosen.withColumn("quality", F.col("quality").cast("int")).mapInArrow(
+        run, "draw long, quality int, features binary").toArrow().sort_by("draw")
+    good = sample["quality"].to_numpy() == 1
+    if not good.any() or good.all():
+        return QualityModel(np.zeros(WIDTH), -1.0)
+    features = np.frombuffer(b"".join(sample["features"].to_pylist()), dtype=np.float16).reshape(len(good), WIDTH).astype(np.float32)
+    weights = _fit_pairs(features, good, np.random.default_rng(seed))
+    return QualityModel(weights, float(np.quantile(features @ weights, 1 - good.mean())))
+
+
+def _fit_pairs(features: np.ndarray, good: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Weights under which good rows beat bad ones, by gradient ascent with momentum."""
+    scale = 1 / (features.std(axis=0) + 1e-4)
+    scale[:RUNS + PIECES] *= HASHED_WEIGHT
+    scaled = features * scale
+    # Every row of the larger class meets some rivals, so pairs grow with the sample, not its square.
+    pairs = RIVALS * max(good.sum(), (~good).sum())
+    winners, losers = (rng.permutation(np.resize(np.flatnonzero(side), pairs)) for side in (good, ~good))
+    weights, speed = np.zeros(WIDTH, np.float32), np.zeros(WIDTH, np.float32)
+    for _ in range(STEPS):
+        strength = scaled @ weights
+        doubt = 1 / (1 + np.exp(np.clip(strength[winners] - strength[losers], -30, 30)))
+        pull = np.bincount(winners, doubt, len(good)) - np.bincount(losers, doubt, len(good))
+        speed = 0.9 * speed + (pull.astype(np.float32) @ scaled) / pairs - DECAY * weights
+        weights = weights + STEP_SIZE * speed
+    return (weights * scale).astype(np.float64)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -143,13 +183,12 @@ def fit_on_table(spark: SparkSession, docs: DataFrame, source_dir: str) -> Quali
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, 1 being good."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    score = fit_on_table(spark, docs, source_dir).score(F.col("features"))
-    return with_features(docs).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"),
-        (score >= THRESHOLD).cast("int").alias("predicted"))
+    return with_score(docs, fit_on_table(spark, docs, source_dir)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score ``THRESHOLD`` or more."""
     whole = docs.select(F.struct("*").alias("document"), "text")
-    return with_features(whole).filter(model.score(F.col("features")) >= THRESHOLD).select("document.*")
+    return with_score(whole, model).filter(F.col("score") >= THRESHOLD).select("document.*")

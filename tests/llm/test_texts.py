@@ -1,6 +1,7 @@
 """Text operators compared with brute-force versions on small made-up rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -166,8 +167,29 @@ def test_quality_model_ranks_held_out_texts(spark):
     odd = [(5000, None, 1), (5001, "", 0), (5002, "x " * 3000, None), (None, "text", 1)]
     rows = spark.createDataFrame(good + bad + odd, "doc_id long, text string, quality int")
     model = quality.fit_quality(rows.filter("doc_id IS NULL OR doc_id % 2 = 0"))
-    scored = quality.with_features(rows).select("doc_id", "quality", model.score(F.col("features")).alias("score")).collect()
+    scored = quality.with_score(rows, model).collect()
     assert len(scored) == len(good + bad + odd) and all(0 <= r.score <= 1 for r in scored)
     right = [(r.score >= quality.THRESHOLD) == (r.quality == 1) for r in scored if r.doc_id is not None and r.doc_id < 5000]
     assert sum(right) >= 0.97 * len(right)
-    assert quality.fit_quality(rows.limit(0)).weights == [0.0] * len(quality.FEATURES)
+    assert not quality.fit_quality(rows.limit(0)).weights.any()
+
+
+def test_quality_is_learnt_from_words_that_no_statistic_describes(spark):
+    # Made-up texts: both kinds look alike but for the words they choose.
+    rng = random.Random(8)
+    plain = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(200)]
+    advert = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    rows = [(i, " ".join(rng.choice(advert if i % 3 == 0 and rng.random() < 0.4 else plain) for _ in range(rng.randint(30, 90))), int(i % 3 > 0))
+            for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(df.filter("doc_id < 600"))
+    held = quality.with_score(df.filter("doc_id >= 600"), model).collect()
+    good, bad = ([r.score for r in held if r.quality == kind] for kind in (1, 0))
+    assert sum(g > b for g in good for b in bad) > 0.97 * len(good) * len(bad)
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (4, text), (2, text), (2, text)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=repr) == [(2, 2), (2, 2), (4, 2), (None, None)]
