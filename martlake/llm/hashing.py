@@ -54,8 +54,9 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(max(1 << 16, 1 << (size + 1).bit_length()))
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield ``(first row, row after the last, bytes, offsets)`` slices of a string column.
+def text_slices(column: pa.Array | pa.ChunkedArray,
+                size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield ``(first row, row after the last, bytes, offsets)`` slices of about ``size`` bytes of a string column.
 
     ``offsets`` has one more entry than the slice has rows.  NULL reads as an
     empty text.
@@ -71,7 +72,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, np.uint8)
     start = 0
     while start < rows:
-        stop = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), rows)
         low, high = offsets[start], offsets[stop]
         yield start, stop, data[low:high], offsets[start:stop + 1] - low

@@ -40,6 +40,8 @@ RUNS, PIECES = 1024, 1024
 WIDTH = RUNS + PIECES + len(STATISTICS)
 #: Single runs and pieces count for less than statistics, of which there are few.
 HASHED_WEIGHT = 0.1
+#: Every byte starts a piece, so texts are hashed in small slices.
+SLICE_BYTES = 1 << 17
 STEPS, STEP_SIZE, DECAY = 300, 0.05, 1e-3
 
 
@@ -57,7 +59,7 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def _features(text: pa.Array) -> np.ndarray:
     """All features of each text; they are shares, so length does not matter."""
     out = np.zeros((len(text), WIDTH), dtype=np.float32)
-    for first, last, data, offsets in text_slices(text):
+    for first, last, data, offsets in text_slices(text, SLICE_BYTES):
         rows = last - first
         for feature, owner in _hashed(data, offsets):
             counts = np.bincount(owner * WIDTH + feature, minlength=rows * WIDTH).reshape(rows, WIDTH)
@@ -69,7 +71,7 @@ def _features(text: pa.Array) -> np.ndarray:
 def _statistics(text: pa.Array) -> np.ndarray:
     """One row of :data:`STATISTICS` per text."""
     out = np.zeros((len(text), len(STATISTICS)))
-    for first, last, data, offsets in text_slices(text):
+    for first, last, data, offsets in text_slices(text, SLICE_BYTES):
         begins, ends, index = word_spans(data, offsets)
         words = np.maximum(np.diff(index), 1)
         part = out[first:last]
@@ -102,7 +104,7 @@ class QualityModel:
     def scores(self, text: pa.Array) -> np.ndarray:
         """Score of each text, from 0 to 1 (NULL: as an empty text)."""
         strength = _statistics(text) @ self.weights[RUNS + PIECES:]
-        for first, last, data, offsets in text_slices(text):
+        for first, last, data, offsets in text_slices(text, SLICE_BYTES):
             for feature, owner in _hashed(data, offsets):
                 total = np.bincount(owner, weights=self.weights[feature], minlength=last - first)
                 strength[first:last] += total / np.maximum(np.bincount(owner, minlength=last - first), 1)
