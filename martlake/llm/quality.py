@@ -144,31 +144,40 @@ def fit_quality(labelled: DataFrame, fit_rows: int = FIT_ROWS, seed: int = SEED)
 
     chosen = labelled.filter(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000))
     sample = chosen.withColumn("quality", F.col("quality").cast("int")).mapInArrow(
-        run, "draw long, quality int, features binary").toArrow().sort_by("draw")
-    good = sample["quality"].to_numpy() == 1
+        run, "draw long, quality int, features binary").toArrow().combine_chunks()
+    order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+    good = sample["quality"].to_numpy()[order] == 1
     if not good.any() or good.all():
         return QualityModel(np.zeros(WIDTH), -1.0)
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), dtype=np.float16).reshape(len(good), WIDTH).astype(np.float32)
-    weights = _fit_pairs(features, good, np.random.default_rng(seed))
-    return QualityModel(weights, float(np.quantile(features @ weights, 1 - good.mean())))
+    # Read in place and widened once: the sample is the driver's largest object.
+    packed = np.concatenate([np.frombuffer(chunk.buffers()[2], np.float16)[:len(chunk) * WIDTH] for chunk in sample["features"].chunks])
+    features = packed.reshape(-1, WIDTH)[order].astype(np.float32)
+    del sample, packed
+    weights, strengths = _fit_pairs(features, good, np.random.default_rng(seed))
+    return QualityModel(weights, float(np.quantile(strengths, 1 - good.mean())))
 
 
-def _fit_pairs(features: np.ndarray, good: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Weights under which good rows beat bad ones, by gradient ascent with momentum."""
-    scale = 1 / (features.std(axis=0) + 1e-4)
+def _fit_pairs(features: np.ndarray, good: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Weights under which good rows beat bad ones, by gradient ascent with momentum, and all rows' strengths.
+
+    Scales ``features`` in place.
+    """
+    mean = features.mean(axis=0, dtype=np.float64)
+    square = np.einsum("ij,ij->j", features, features) / len(features)
+    scale = (1 / (np.sqrt(np.maximum(square - mean ** 2, 0)) + 1e-4)).astype(np.float32)
     scale[:RUNS + PIECES] *= HASHED_WEIGHT
-    scaled = features * scale
+    features *= scale
     # Every row of the larger class meets some rivals, so pairs grow with the sample, not its square.
     pairs = RIVALS * max(good.sum(), (~good).sum())
     winners, losers = (rng.permutation(np.resize(np.flatnonzero(side), pairs)) for side in (good, ~good))
     weights, speed = np.zeros(WIDTH, np.float32), np.zeros(WIDTH, np.float32)
     for _ in range(STEPS):
-        strength = scaled @ weights
+        strength = features @ weights
         doubt = 1 / (1 + np.exp(np.clip(strength[winners] - strength[losers], -30, 30)))
         pull = np.bincount(winners, doubt, len(good)) - np.bincount(losers, doubt, len(good))
-        speed = 0.9 * speed + (pull.astype(np.float32) @ scaled) / pairs - DECAY * weights
+        speed = 0.9 * speed + (pull.astype(np.float32) @ features) / pairs - DECAY * weights
         weights = weights + STEP_SIZE * speed
-    return (weights * scale).astype(np.float64)
+    return (weights * scale).astype(np.float64), features @ weights
 
 
 def held_out(doc_id: Column) -> Column:
