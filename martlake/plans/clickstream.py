@@ -7,8 +7,8 @@ which case the previously published table stays unchanged.
 
 Top-k reports never sort all rows: a global top-k plans as
 ``TakeOrderedAndProject`` (per-task top-k, then a merge), per-page top-k cuts
-in two salted rounds so a page holding a large share of rows is spread over
-many tasks, and page totals are partial aggregations.
+every page in each task before the shuffle, and page totals are partial
+aggregations.
 """
 
 from __future__ import annotations
