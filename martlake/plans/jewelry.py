@@ -162,35 +162,27 @@ jewelry_date_dimension = _table_job("jewelry_date_dimension")
 jewelry_fact = _table_job("jewelry_fact")
 
 
-def _loaded(spark: SparkSession, source_dir: str, job: str, tables: list[str]) -> Lakehouse:
-    lake = _lake(spark, job)
-    lines = read_source(spark, source_dir, LINES)
-    for table in tables:
-        load_table(lake, table, lines)
-    return lake
-
-
 def jewelry_sale_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale ids of the fact that are NULL or repeat."""
-    return sale_key_audit(_loaded(spark, source_dir, "jewelry_sale_key_audit", ["jewelry_fact"]))
+    return duplicate_keys(fact_rows(read_source(spark, source_dir, LINES)), ["sale_id"])
 
 
 def jewelry_product_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product ids on more than one product-dimension row."""
-    lake = _loaded(spark, source_dir, "jewelry_product_key_audit", ["jewelry_product_dimension"])
-    return product_key_audit(lake)
+    return duplicate_keys(product_rows(read_source(spark, source_dir, LINES)), ["product_id"])
 
 
 def jewelry_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact key values that no dimension row carries."""
-    lake = _loaded(spark, source_dir, "jewelry_fact_orphans", [t[0] for t in TABLES])
+    lake, lines = _lake(spark, "jewelry_fact_orphans"), read_source(spark, source_dir, LINES)
+    for table, *_ in TABLES:
+        load_table(lake, table, lines)
     return fact_orphans(lake)
 
 
 def jewelry_daily_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jewelry sales per day and store from the fact."""
-    lake = _loaded(spark, source_dir, "jewelry_daily_store_sales", ["jewelry_fact"])
-    return daily_store_totals(lake.table("jewelry_fact"))
+    return daily_store_totals(fact_rows(read_source(spark, source_dir, LINES)))
 
 
 def jewelry_star_load(spark: SparkSession, source_dir: str) -> DataFrame:

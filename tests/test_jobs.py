@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlake.functions.dates import parse_sheet_date
@@ -9,6 +10,7 @@ from martlake.plans import clickstream, customers, jewelry, orders, sales_model,
 from martlake.session import new_run_dir
 from martlake.sources.lakehouse import Lakehouse
 from martlake.sources.tables import read_source
+from tests.compare import diff, duckdb_rows
 
 
 def _lake(spark, name):
@@ -172,13 +174,59 @@ def test_known_members_keep_their_keys_when_earlier_dates_and_a_missing_date_arr
     assert supermarket.star_key_changes(spark, late, sheet).count() == 0
 
 
+def test_a_changed_stored_key_is_reported(spark, small_dir):
+    lake = _lake(spark, "test_changed_key")
+    sheet = read_source(spark, small_dir, "supermarket_invoices")
+    supermarket.load_dimensions(lake, sheet)
+    supermarket.load_sales_fact(lake, sheet)
+    first = supermarket.fact_members(lake)
+    one = first.filter("row.invoice_id IS NOT NULL").first()["row"]["invoice_id"]
+    moved = F.when(F.col("row.invoice_id") == one, F.col("city_key") + 100).otherwise(F.col("city_key"))
+    gone = supermarket.changed_fact_keys(first, first.filter(F.col("row.invoice_id") != one)).filter(F.col("invoice_id") == one)
+    assert {r.second_key for r in gone.collect()} == {None} and gone.select("key_name").distinct().count() == 7
+    rows = supermarket.changed_fact_keys(first, first.withColumn("city_key", moved)).collect()
+    assert rows and {(r.invoice_id, r.key_name, r.second_key - r.first_key) for r in rows} == {(one, "city_key", 100)}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_every_column_of_both_sales_facts(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    lake, sheet = _lake(spark, "test_fact_columns"), read_source(spark, folder, "supermarket_invoices")
+    supermarket.load_bronze(lake, sheet)
+    supermarket.load_silver(lake)
+    supermarket.load_dimensions(lake, sheet)
+    supermarket.load_sales_fact(lake, sheet)
+    supermarket.load_gold(lake)
+    for table, sql in [("sales_fact", supermarket.SALES_FACT_MEMBERS_SQL), ("gold_sales", supermarket.GOLD_SALES_MEMBERS_SQL)]:
+        rows = supermarket.fact_members(lake, table).select("row.*").collect()
+        assert diff(rows, duckdb_rows(folder, sql)[1]) == ""
+
+
+def _write_sheet_csv(spark, sheet, folder, mode="error"):
+    names = [f.name for f in spark.createDataFrame([], supermarket.CSV_SHEET_SCHEMA).schema]
+    (sheet.toDF(*names).repartition(3).write.mode(mode).option("header", "true").option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
+
+
+def test_sales_tiers_refresh_again_and_with_more_files(spark, odd_dir, tmp_path):
+    sheet, folder = read_source(spark, odd_dir, "supermarket_invoices"), str(tmp_path / "csv")
+    late = F.coalesce(parse_sheet_date("date") >= F.lit("2024-04-01").cast("date"), F.lit(False))
+    lake = _lake(spark, "test_sales_tiers")
+    _write_sheet_csv(spark, sheet.filter(late), folder)
+    supermarket.refresh_sales_tiers(lake, folder)
+    _write_sheet_csv(spark, sheet.filter(~late), folder, mode="append")
+    whole = supermarket.refresh_sales_tiers(lake, folder).collect()
+    assert diff(whole, duckdb_rows(odd_dir, supermarket.SALES_TIERS_SQL)[1]) == ""
+    before = lake.table("gold_sales").collect()
+    assert diff(supermarket.refresh_sales_tiers(lake, folder, line_breaks=False).collect(), whole) == ""
+    assert diff(lake.table("gold_sales").collect(), before) == ""
+
+
 def test_bronze_from_csv_equals_bronze_from_the_table(spark, odd_dir, tmp_path):
     sheet = read_source(spark, odd_dir, "supermarket_invoices")
     # Made-up texts that CSV has to quote.
     sheet = sheet.withColumn("city", F.when(F.col("quantity") == 1, F.lit(' a "b", c\nd\\ ')).otherwise(F.col("city")))
-    names = [f.name for f in spark.createDataFrame([], supermarket.CSV_SHEET_SCHEMA).schema]
-    (sheet.toDF(*names).repartition(3).write.option("header", "true").option("escape", '"').option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "csv")))
+    _write_sheet_csv(spark, sheet, str(tmp_path / "csv"))
     loaded = supermarket.bronze_sales_from_csv(spark, str(tmp_path / "csv"))
     assert loaded.dtypes == sheet.dtypes
     assert loaded.exceptAll(sheet).count() == 0 and sheet.exceptAll(loaded).count() == 0
