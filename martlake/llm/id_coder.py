@@ -4,11 +4,12 @@ Ids are cut into blocks of ``BLOCK_IDS``, each coded from a fresh state.  All
 blocks of a call advance together, one id at a time, so each step is a few
 array operations over thousands of blocks.
 
-An id is coded as up to three decisions.  The id that last followed the previous
+An id is coded as up to four decisions.  The id that last followed the previous
 two ids, and the one that last followed the previous id, are tried first; the
 probability of a hit mixes two adaptive estimates, chosen by how reliable each
-prediction has been.  Otherwise the id is coded by its order of magnitude, with
-adaptive frequencies, and its remaining bits.
+prediction has been.  An id that both miss is coded by how often it occurred in
+the block before.  One that is new to the block is coded by its order of
+magnitude, with adaptive frequencies, and its remaining bits.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_IDS = 4096
-#: Blocks that advance together; bounds the memory of a call to some 150 MB.
+#: Blocks that advance together; bounds the memory of a call to some 250 MB.
 LANES = 2048
 MAX_ID = (1 << 24) - 2
 
 _SLOTS_1, _SLOTS_2 = 1024, 4096
 _MAGNITUDES = 24
+_GROUP = 64  # places of seen ids are counted in groups; a block has at most _GROUP ** 2
 _LOW = np.uint64((1 << 32) - 1)
 _FLOOR = np.uint64(1 << 24)
 _U = np.uint64
@@ -77,6 +79,57 @@ class _Model:
         self.last[:n] = ids
 
 
+class _Seen:
+    """The ids of every block that no guess foretold, by first appearance, and how often each came."""
+
+    def __init__(self, lanes: int):
+        self.ids = np.zeros((lanes, BLOCK_IDS), dtype=np.uint32)
+        self.used = np.zeros(lanes, dtype=np.int64)
+        self.counts = np.zeros((lanes, _GROUP, _GROUP), dtype=np.uint16)
+        self.groups = np.zeros((lanes, _GROUP), dtype=np.uint32)
+        self.total = np.zeros(lanes, dtype=np.uint64)
+        self.again = np.full(lanes, 2048, dtype=np.int32)  # probability of a seen id, of 4096
+
+    def chance(self, lane: np.ndarray) -> np.ndarray:
+        return np.clip(self.again[lane], 32, 4064).astype(np.uint64)
+
+    def learn(self, lane: np.ndarray, again: np.ndarray) -> None:
+        self.again[lane] += (again * np.int32(4095) - self.again[lane]) >> 5
+
+    def count(self, lane: np.ndarray, place: np.ndarray) -> None:
+        self.counts[lane, place // _GROUP, place % _GROUP] += np.uint16(1)
+        self.groups[lane, place // _GROUP] += np.uint32(1)
+        self.total[lane] += _U(1)
+
+    def add(self, lane: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        place = self.used[lane]
+        self.ids[lane, place] = ids
+        self.used[lane] += 1
+        self.count(lane, place)
+        return place
+
+    def span(self, lane: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the occurrences of the id at ``place`` start among all, and their number."""
+        row, group, inner = np.arange(len(lane)), place // _GROUP, place % _GROUP
+        before = np.cumsum(self.groups[lane], axis=1, dtype=np.uint32)[row, group] - self.groups[lane, group]
+        counts = self.counts[lane, group]
+        size = counts[row, inner]
+        return (before + np.cumsum(counts, axis=1, dtype=np.uint32)[row, inner] - size).astype(np.uint64), size.astype(np.uint64)
+
+    def find(self, lane: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of the id that holds occurrence ``value``, and its span."""
+        row = np.arange(len(lane))
+        groups = self.groups[lane]
+        ends = np.cumsum(groups, axis=1, dtype=np.uint32)
+        group = np.count_nonzero(ends <= value[:, None], axis=1)
+        before = ends[row, group] - groups[row, group]
+        counts = self.counts[lane, group]
+        ends = np.cumsum(counts, axis=1, dtype=np.uint32)
+        inner = np.count_nonzero(ends <= (value - before)[:, None], axis=1)
+        size = counts[row, inner]
+        return group * _GROUP + inner, (before + ends[row, inner] - size).astype(np.uint64), size.astype(np.uint64)
+
+
 def _magnitude(ids: np.ndarray) -> np.ndarray:
     return np.frexp((ids + np.uint32(1)).astype(np.float64))[1] - 1
 
@@ -109,8 +162,12 @@ class _Interval:
 
 
 class _Writer(_Interval):
-    def __init__(self, lanes: int, longest: int):
+    def __init__(self, grid: np.ndarray):
+        lanes, longest = grid.shape
         super().__init__(lanes)
+        # Each block's ids as numbers from 0, and the place of each among the seen ids.
+        self.numbers = np.stack([np.unique(row, return_inverse=True)[1].astype(np.int16) for row in grid])
+        self.places = np.full((lanes, longest), -1, dtype=np.int16)
         self.words = np.zeros((lanes, longest * 2 + 4), dtype="<u4")
         self.used = np.zeros(lanes, dtype=np.int64)
 
@@ -126,6 +183,16 @@ class _Writer(_Interval):
         self.code(lane, self.range[lane] >> _U(12), np.where(hit, _U(0), chance), np.where(hit, chance, _U(4096) - chance))
         return hit
 
+    def place(self, lane, step):
+        return self.places[lane, self.numbers[lane, step]].astype(np.int64)
+
+    def placed(self, lane, step, place):
+        self.places[lane, self.numbers[lane, step]] = place
+
+    def repeat(self, lane, seen, place):
+        self.code(lane, self.range[lane] // seen.total[lane], *seen.span(lane, place))
+        return place
+
     def symbol(self, lane, ends, wanted):
         kind = _magnitude(wanted)
         start, end = _bounds(ends, lane, kind)
@@ -169,6 +236,19 @@ class _Reader(_Interval):
         self.take(lane, unit, np.where(hit, _U(0), chance), np.where(hit, chance, _U(4096) - chance))
         return hit
 
+    def place(self, lane, step):
+        return np.zeros(len(lane), dtype=np.int64)  # known once it is read
+
+    def placed(self, lane, step, place):
+        pass
+
+    def repeat(self, lane, seen, place):
+        unit = self.range[lane] // seen.total[lane]
+        value = np.minimum((self.code[lane] - self.low[lane]) // unit, seen.total[lane] - _U(1)).astype(np.uint32)
+        place, start, size = seen.find(lane, value)
+        self.take(lane, unit, start, size)
+        return place
+
     def symbol(self, lane, ends, wanted):
         total = ends[lane, -1]
         unit = self.range[lane] // total
@@ -187,7 +267,7 @@ class _Reader(_Interval):
 
 def _run(coder: _Writer | _Reader, by_step: np.ndarray, lengths: np.ndarray) -> None:
     """Code the ids of blocks sorted by falling ``lengths``; ``by_step`` has a column for each."""
-    model = _Model(len(lengths))
+    model, seen = _Model(len(lengths)), _Seen(len(lengths))
     for step in range(int(lengths[0]) if len(lengths) else 0):
         lanes = int(np.searchsorted(-lengths, -step, side="left"))
         wanted = by_step[step, :lanes]
@@ -204,11 +284,20 @@ def _run(coder: _Writer | _Reader, by_step: np.ndarray, lengths: np.ndarray) ->
             model.learn_hit(hit)
             got[asked[hit]] = guess[hit]
             missed[asked[hit]] = False
-        new = np.flatnonzero(missed)
+        left = np.flatnonzero(missed)
+        place = coder.place(left, step)
+        again = coder.flag(left, seen.chance(left), place >= 0, True)
+        seen.learn(left, again)
+        old, new = left[again], left[~again]
+        if len(old):
+            place = coder.repeat(old, seen, place[again])
+            got[old] = seen.ids[old, place]
+            seen.count(old, place)
         if len(new):
             kind = coder.symbol(new, model.ends, wanted[new])
             model.learn_magnitude(new, kind)
             got[new] = coder.bits(new, kind.astype(np.uint64), wanted[new])
+            coder.placed(new, step, seen.add(new, got[new]))
         by_step[step, :lanes] = got
         model.learn(got)
 
@@ -225,8 +314,9 @@ def encode_ids(ids: np.ndarray) -> list[tuple[int, bytes]]:
         grid[:len(part)] = part
         lengths = np.full(lanes, BLOCK_IDS)
         lengths[-1] = len(part) - (lanes - 1) * BLOCK_IDS  # the last is the shortest
-        writer = _Writer(lanes, int(lengths[0]))
-        _run(writer, np.ascontiguousarray(grid.reshape(lanes, BLOCK_IDS).T), lengths)
+        grid = grid.reshape(lanes, BLOCK_IDS)[:, :lengths[0]]
+        writer = _Writer(grid)
+        _run(writer, np.ascontiguousarray(grid.T), lengths)
         out += zip(lengths.tolist(), writer.finish())
     return out
 

@@ -74,6 +74,16 @@ def test_id_coder_round_trips():
         encode_ids(np.array([MAX_ID + 1], dtype=np.uint32))
 
 
+def test_id_coder_learns_how_often_ids_occur():
+    rng = np.random.default_rng(3)
+    weights = 1 / np.arange(1, 1001)
+    weights /= weights.sum()
+    # Independent draws: only their frequencies can be learnt.
+    ids = rng.choice(rng.permutation(49_000)[:1000], 20 * BLOCK_IDS, p=weights).astype(np.uint32)
+    bits = 8 * sum(len(block) for _, block in encode_ids(ids)) / len(ids)
+    assert bits < 1.25 * -(weights * np.log2(weights)).sum()
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 10))
