@@ -34,28 +34,39 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
-def _unknown_keys(text: Column, kind: DataType) -> Column | None:
-    """Whether JSON ``text`` has keys that ``kind`` lacks, at any depth; None if ``kind`` has no structs."""
-    if isinstance(kind, ArrayType):
-        if _unknown_keys(text, kind.elementType) is None:
-            return None
-        found = F.exists(F.from_json(text, ArrayType(StringType())), lambda x: _unknown_keys(x, kind.elementType))
-    elif isinstance(kind, MapType):
-        if _unknown_keys(text, kind.valueType) is None:
-            return None
-        values = F.map_values(F.from_json(text, MapType(StringType(), StringType())))
-        found = F.exists(values, lambda x: _unknown_keys(x, kind.valueType))
-    elif isinstance(kind, StructType):
-        fields = F.from_json(text, MapType(StringType(), StringType()))
-        found = F.exists(F.map_keys(fields), lambda k: ~k.isin(kind.fieldNames()))
-        for field in kind.fields:
-            inner = _unknown_keys(fields[field.name], field.dataType)
-            found = found if inner is None else found | inner
-    else:
+_TEXTS = MapType(StringType(), StringType())
+
+
+def _outline(kind: DataType) -> DataType | None:
+    """``kind`` with its outermost structs as maps of text; None if it has no structs."""
+    if isinstance(kind, StructType):
+        return _TEXTS
+    inner = {ArrayType: "elementType", MapType: "valueType"}.get(type(kind))
+    outline = _outline(getattr(kind, inner)) if inner else None
+    if outline is None:
         return None
+    return ArrayType(outline) if isinstance(kind, ArrayType) else MapType(StringType(), outline)
+
+
+def _has_unknown(value: Column, kind: DataType) -> Column:
+    """Whether ``value``, parsed as the outline of ``kind``, has keys that ``kind`` lacks."""
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda x: _has_unknown(x, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.exists(F.map_values(value), lambda x: _has_unknown(x, kind.valueType))
+    found = F.exists(F.map_keys(value), lambda k: ~k.isin(kind.fieldNames()))
+    for field in kind.fields:
+        inner = _unknown_keys(value[field.name], field.dataType)
+        found = found if inner is None else found | inner
     return F.coalesce(found, F.lit(False))
 
 
+def _unknown_keys(text: Column, kind: DataType) -> Column | None:
+    """Whether JSON ``text`` has keys that ``kind`` lacks, at any depth; None if ``kind`` has no structs."""
+    outline = _outline(kind)
+    return None if outline is None else F.coalesce(_has_unknown(F.from_json(text, outline), kind), F.lit(False))
+
+
 def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "value",
                         rescued_col: str = "rescued_fields", broken_col: str | None = None) -> DataFrame:
     """Parse JSON text lines under a fixed schema and keep what does not fit.
@@ -70,13 +81,20 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
     line = F.col("_line")
     whole = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
     parsed = lines.select(F.col(text_col).alias("_line")).filter(F.length(F.trim(line)) > 0).select(
-        "_line", F.from_json(line, MapType(StringType(), StringType())).alias("_fields"),
+        "_line", F.from_json(line, _TEXTS).alias("_fields"),
         F.from_json(line, whole, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_row"))
+    keys = F.map_keys("_fields")
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
 
     def misfit(field: StructField) -> Column:
         # Parsed alone, the field is the only possible cause of a corrupt record.
         alone = StructType([field, StructField(_CORRUPT, StringType())])
-        return F.from_json(line, alone, {"columnNameOfCorruptRecord": _CORRUPT})[_CORRUPT].isNotNull()
+        found = F.from_json(line, alone, {"columnNameOfCorruptRecord": _CORRUPT})[_CORRUPT].isNotNull()
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            return found
+        # A simple value that is there but was not parsed does not fit.
+        lost = F.col("_row")[field.name].isNull() & F.col("_fields")[field.name].isNotNull()
+        return F.when(repeated, found).otherwise(lost)
 
     misfits = F.when(F.col(f"_row.{_CORRUPT}").isNull(), F.array().cast("array<string>")).otherwise(
         F.array_compact(F.array(*[F.when(misfit(f), F.lit(f.name)) for f in schema.fields])))
@@ -84,10 +102,14 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
     wider = [F.when(unknown, F.lit(name)) for name, unknown in nested.items() if unknown is not None]
     if wider:
         misfits = F.concat(misfits, F.array_compact(F.array(*wider)))
-    kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains(misfits, k))
+    # Found once a line: inside the filter of the map they would be parsed again for each of its keys.
+    # Spark keeps them in a step of their own because they are used twice below.
+    parsed = parsed.withColumn("_misfits", misfits)
+    unfit = (F.size("_misfits") > 0) | F.exists(keys, lambda k: ~k.isin(schema.fieldNames()))
+    kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains("_misfits", k))
     whole_line = F.col("_fields").isNotNull()
     columns = [F.when(whole_line, F.col("_row").getField(name)).alias(name) for name in schema.fieldNames()]
-    columns.append(F.when(F.size(kept) > 0, kept).alias(rescued_col))
+    columns.append(F.when(unfit, kept).alias(rescued_col))
     if broken_col:
         columns.append(F.when(~whole_line, line).alias(broken_col))
     return parsed.select(*columns)

@@ -45,3 +45,14 @@ def test_partitioned_table_appends_by_position(spark):
     assert lake.table("p").columns == ["a", "d", "b"]
     lake.append("p", spark.createDataFrame([(2, "2024-01-02", "y")], "a int, d string, b string"))
     assert sorted(tuple(r) for r in lake.table("p").collect()) == [(1, "2024-01-01", "x"), (2, "2024-01-02", "y")]
+
+
+def test_misfits_are_found_once_a_line_and_not_for_each_of_its_keys(spark):
+    schema = spark.createDataFrame([], "a bigint, items array<struct<n:bigint>>").schema
+    # Lines made up for this test: a mistyped value, a key given twice, an unknown key inside an item.
+    lines = ['{"a":1,"items":[{"n":1}]}', '{"a":"1 x","items":[]}', '{"a":1,"a":"x"}', '{"a":2,"items":[{"n":1},{"m":2}]}']
+    out = with_rescued_fields(spark.createDataFrame([(x,) for x in lines], "value string"), schema)
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "map_filter" in step and "from_json" in step]
+    rescued = out.selectExpr("map_values(rescued_fields) AS v").collect()
+    assert [r.v for r in rescued] == [None, ["1 x"], ["1", "x"], ['[{"n":1},{"m":2}]']]
