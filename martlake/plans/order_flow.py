@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from martlake.plans.orders import load_city_tables, load_orders_cleaned, typed_customers
+from martlake.plans.orders import in_item_order, load_city_tables, load_orders_cleaned, typed_customers
 from martlake.sources.files import with_rescued_fields
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.files import (ADDED, add_column, csv_header_schema, file_stream, fixed_schema,
@@ -86,11 +86,19 @@ def ingest_orders(lake: Lakehouse, folder: str) -> DataFrame:
     return ingest_json_inferred(lake, "sales_orders_raw", folder, "bronze")
 
 
+def raw_order_stream(lake: Lakehouse, raw: DataFrame, **options: str) -> DataFrame:
+    """The stored raw orders as a stream, without what was rescued from their lines.
+
+    The files hold the fields of an item by name; they are read in the order of the silver table.
+    """
+    schema = in_item_order(raw.drop("rescued_fields", "broken_line").schema)
+    return file_stream(lake.spark, lake.path("sales_orders_raw", "data"), "parquet", schema, **options)
+
+
 def refresh_order_flow(lake: Lakehouse, customers_folder: str, orders_folder: str) -> DataFrame:
     """Refresh every dataset in dependency order; one row per dataset with its row count."""
     ingest_customers(lake, customers_folder)
     raw = ingest_orders(lake, orders_folder)
-    raw_stream = file_stream(lake.spark, lake.path("sales_orders_raw", "data"), "parquet", raw.schema)
-    load_orders_cleaned(lake, raw_stream, typed_customers(lake.table("customers")))
+    load_orders_cleaned(lake, raw_order_stream(lake, raw), typed_customers(lake.table("customers")))
     load_city_tables(lake, {"city_sales_los_angeles": "Los Angeles", "city_sales_chicago": "Chicago"})
     return lake.row_counts(FLOW_TABLES)

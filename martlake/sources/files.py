@@ -67,6 +67,39 @@ def _unknown_keys(text: Column, kind: DataType) -> Column | None:
     return None if outline is None else F.coalesce(_has_unknown(F.from_json(text, outline), kind), F.lit(False))
 
 
+def _known_keys(value: Column, kind: DataType) -> Column | None:
+    """How many JSON keys ``value`` was read from at least; None if values of ``kind`` have no keys."""
+    if isinstance(kind, ArrayType):
+        if _known_keys(value, kind.elementType) is None:
+            return None
+        found = F.aggregate(value, F.lit(0), lambda total, x: total + _known_keys(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        found = F.size(F.map_keys(value))
+        if _known_keys(value, kind.valueType) is not None:
+            found = found + _known_keys(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, StructType):
+        found = F.lit(0)
+        if len({name.lower() for name in kind.fieldNames()}) < len(kind):
+            return found  # names that differ in case only cannot be asked for one by one
+        for field in kind.fields:
+            inner = _known_keys(value[field.name], field.dataType)
+            found = found + value[field.name].isNotNull().cast("int")
+            found = found if inner is None else found + inner
+    else:
+        return None
+    return F.coalesce(found, F.lit(0))
+
+
+def _only_known_keys(text: Column, value: Column, kind: DataType) -> Column:
+    """Whether JSON ``text``, parsed as ``value``, surely has no key that ``kind`` lacks, no NULL and no repeated key.
+
+    A colon follows every key, so with as many colons as values read there is no
+    room for another key.  Texts with colons inside strings are not sure.
+    """
+    colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":"), F.lit("")))
+    return F.coalesce(colons == _known_keys(value, kind), F.lit(False))
+
+
 def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "value",
                         rescued_col: str = "rescued_fields", broken_col: str | None = None) -> DataFrame:
     """Parse JSON text lines under a fixed schema and keep what does not fit.
@@ -77,12 +110,17 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
     its type or has nested keys that the type lacks, is kept as text in the map
     ``rescued_col`` (NULL when a line has none).  A line that is no JSON object gives NULL in all columns but
     ``broken_col``, if one is named, which then holds its text.
+
+    A line that plainly fits is parsed once; only others are searched for what does not fit.
     """
     line = F.col("_line")
     whole = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
     parsed = lines.select(F.col(text_col).alias("_line")).filter(F.length(F.trim(line)) > 0).select(
-        "_line", F.from_json(line, _TEXTS).alias("_fields"),
-        F.from_json(line, whole, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_row"))
+        "_line", F.from_json(line, whole, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_row"))
+    fits = F.col("_fits")
+    parsed = parsed.withColumn("_fits", F.col(f"_row.{_CORRUPT}").isNull() & F.contains(line, F.lit(":"))
+                               & _only_known_keys(line, F.col("_row"), schema))
+    parsed = parsed.withColumn("_fields", F.when(~fits, F.from_json(line, _TEXTS)))
     keys = F.map_keys("_fields")
     repeated = F.size(F.array_distinct(keys)) < F.size(keys)
 
@@ -96,18 +134,24 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
         lost = F.col("_row")[field.name].isNull() & F.col("_fields")[field.name].isNotNull()
         return F.when(repeated, found).otherwise(lost)
 
-    misfits = F.when(F.col(f"_row.{_CORRUPT}").isNull(), F.array().cast("array<string>")).otherwise(
+    none = F.array().cast("array<string>")
+    misfits = F.when(F.col(f"_row.{_CORRUPT}").isNull(), none).otherwise(
         F.array_compact(F.array(*[F.when(misfit(f), F.lit(f.name)) for f in schema.fields])))
-    nested = {f.name: _unknown_keys(F.col("_fields")[f.name], f.dataType) for f in schema.fields}
-    wider = [F.when(unknown, F.lit(name)) for name, unknown in nested.items() if unknown is not None]
+    wider = []
+    for field in schema.fields:
+        text = F.col("_fields")[field.name]
+        unknown = _unknown_keys(text, field.dataType)
+        if unknown is not None:
+            known = ~repeated & _only_known_keys(text, F.col("_row")[field.name], field.dataType)
+            wider.append(F.when(~known & unknown, F.lit(field.name)))
     if wider:
         misfits = F.concat(misfits, F.array_compact(F.array(*wider)))
     # Found once a line: inside the filter of the map they would be parsed again for each of its keys.
     # Spark keeps them in a step of their own because they are used twice below.
-    parsed = parsed.withColumn("_misfits", misfits)
+    parsed = parsed.withColumn("_misfits", F.when(fits, none).otherwise(misfits))
     unfit = (F.size("_misfits") > 0) | F.exists(keys, lambda k: ~k.isin(schema.fieldNames()))
     kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains("_misfits", k))
-    whole_line = F.col("_fields").isNotNull()
+    whole_line = fits | F.col("_fields").isNotNull()
     columns = [F.when(whole_line, F.col("_row").getField(name)).alias(name) for name in schema.fieldNames()]
     columns.append(F.when(unfit, kept).alias(rescued_col))
     if broken_col:

@@ -1,6 +1,7 @@
 """Incremental ingestion and stream jobs: exactly-once appends, fixed schemas, restarts."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -10,6 +11,7 @@ from martlake.operators.quality import Rule
 from martlake.plans import orders
 from martlake.plans.order_flow import field_to_column, ingest_csv_text, ingest_json_inferred
 from martlake.session import new_run_dir
+from martlake.sources.files import with_rescued_fields
 from martlake.sources.lakehouse import Lakehouse
 from martlake.streaming.cdc import apply_change_stream, change_state
 from martlake.streaming.files import file_stream
@@ -78,6 +80,22 @@ def test_a_rescued_field_becomes_a_column_of_old_and_new_rows(spark):
         assert table.count() == 7 and lake.properties("raw")["quality"] == "bronze"
 
 
+def test_lines_that_fit_are_parsed_once_and_others_lose_nothing(spark):
+    # Made-up lines: colons inside strings, NULLs, repeated and escaped keys, unknown keys inside items.
+    expected = {
+        '{"a":1,"t":"x","i":[{"q":1,"p":"y"}]}': (1, "x", 1, None), '{"a":2,"t":"12:30"}': (2, "12:30", None, None),
+        '{"a":3,"t":null}': (3, None, None, None), '{"a":4,"z":5}': (4, None, None, {"z": "5"}), "{}": (None,) * 4,
+        '{"a":5,"i":[{"q":1,"x":2}]}': (5, None, 1, {"i": '[{"q":1,"x":2}]'}), '{"\\u0061":6}': (6, None, None, None),
+        '{"a":7,"i":[{"q":1,"q":2}]}': (7, None, 1, None), '{"a":8,"t":{"k":1}}': (8, '{"k":1}', None, None)}
+    lines = spark.createDataFrame([(line,) for line in expected], "value string")
+    schema = spark.createDataFrame([], "a long, t string, i array<struct<q long, p string>>").schema
+    out = with_rescued_fields(lines, schema)
+    got = [(r.a, r.t, None if r.i is None else len(r.i), r.rescued_fields) for r in out.collect()]
+    assert got == list(expected.values())
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType") == len(re.findall(r"CASE WHEN NOT _fits#\d+ THEN from_json\(MapType", plan)) == 1
+
+
 SPEC = ChangeSpec(keys=["id"], sequence="seq", delete_when="op = 'DELETE'", columns=["v"])
 RULES = [Rule("valid_id", "id IS NOT NULL", "drop"), Rule("has_v", "v IS NOT NULL", "warn")]
 
