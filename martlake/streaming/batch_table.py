@@ -31,6 +31,7 @@ class BatchTable:
         self.comment, self.properties = comment, properties
         self.merged = f"{name}_merged"
         self.data = lake.path(name, "data")
+        self._listed: DataFrame | None = None
 
     def create(self) -> None:
         """Make sure that the table's folder exists before any batch."""
@@ -42,6 +43,7 @@ class BatchTable:
         Most partition values get one file; one that holds much of the batch is
         written by several tasks.
         """
+        self._listed = None
         (rows.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(self.partition)
          .parquet(f"{self.data}/batch_id={batch_id}"))
 
@@ -49,9 +51,12 @@ class BatchTable:
         return int(self.lake.properties(self.merged)[MERGED_BATCH]) if self.lake.exists(self.merged) else -1
 
     def _stored(self) -> DataFrame:
-        # Only the partition columns are typed here; a folder without files would lack them.
-        fields = [*self.schema, *StructType().add("batch_id", "long")]
-        return self.lake.spark.read.schema(StructType(fields)).parquet(self.data)
+        # Finding the files takes a job for each micro-batch, so they are looked up again only after a write.
+        if self._listed is None:
+            # Only the partition columns are typed here; a folder without files would lack them.
+            fields = [*self.schema, *StructType().add("batch_id", "long")]
+            self._listed = self.lake.spark.read.schema(StructType(fields)).parquet(self.data)
+        return self._listed
 
     def batches(self, after: int) -> DataFrame:
         """Rows of the micro-batches after ``after``, with their ``batch_id``; others are not read."""
@@ -90,6 +95,15 @@ class BatchTable:
             F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"),
             F.collect_set("folder").alias("folders"))
 
+    def _dealt_for_merge(self, rows: DataFrame, merge: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose partition value is a ``_value`` of ``merge``, dealt over ``wanted`` tasks each.
+
+        ``merge`` has one row per value and goes to every task, so the rows are moved only once.
+        """
+        part = F.when(F.col("wanted") > 1, F.pmod(F.xxhash64(*[F.hash(c) for c in rows.columns]), F.col("wanted")))
+        return (rows.join(F.broadcast(merge), F.col(self.partition).eqNullSafe(F.col("_value")))
+                .withColumn("_part", part).repartition(self.partition, "_part").select(*rows.columns))
+
     def compact(self, target_bytes: int = TARGET_BYTES) -> DataFrame:
         """Merge the files of every partition value into as few of ``target_bytes`` as can be.
 
@@ -102,11 +116,7 @@ class BatchTable:
         crowded = (F.size("folders") > 1) | (F.col("files") > F.col("wanted"))
         merge = before.filter(crowded).select(F.col(self.partition).alias("_value"), "wanted")
         folder = self.lake.path(self.name, "merged", uuid.uuid4().hex)
-        rows = self.publish()
-        part = F.pmod(F.xxhash64(*[F.hash(c) for c in rows.columns]), F.col("wanted"))
-        (rows.join(merge, F.col(self.partition).eqNullSafe(F.col("_value"))).withColumn("_part", part)
-         .repartition(self.partition, "_part").select(*rows.columns)
-         .write.partitionBy(self.partition).parquet(folder))
+        self._dealt_for_merge(self.publish(), merge).write.partitionBy(self.partition).parquet(folder)
         # The driver gets one folder per partition value, which the catalog needs from it.
         moved = self._files(self.lake.spark.read.schema(self.schema).parquet(folder)).select(self.partition, "folder")
         kept = before.filter(~crowded).select(self.partition, F.col("folders")[0].alias("folder"))

@@ -226,6 +226,16 @@ def test_merging_order_files_changes_no_row_and_the_stream_goes_on(spark):
     assert lake.table("orders_cleaned").columns == orders.CLEANED_COLUMNS
 
 
+def test_a_merge_moves_the_rows_once(spark):
+    lake = Lakehouse(spark, new_run_dir(spark, "test_merge_plan"))
+    rows = _order_batches(spark, lake, [(0, 8)])
+    table = orders.orders_table(lake, rows.schema)
+    # More dates than Spark would send to every task by itself.
+    merge = spark.range(10_000_000).selectExpr("date_add(DATE '2024-01-01', CAST(id % 3 AS INT)) AS _value", "id AS wanted")
+    plan = table._dealt_for_merge(rows, merge)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_large_dates_keep_several_files(spark):
     lake = Lakehouse(spark, new_run_dir(spark, "test_merge_large"))
     _order_batches(spark, lake, [(0, 400), (400, 400), (800, 400)])
