@@ -90,14 +90,19 @@ def _known_keys(value: Column, kind: DataType) -> Column | None:
     return F.coalesce(found, F.lit(0))
 
 
-def _only_known_keys(text: Column, value: Column, kind: DataType) -> Column:
-    """Whether JSON ``text``, parsed as ``value``, surely has no key that ``kind`` lacks, no NULL and no repeated key.
+def _unread_colons(text: Column, value: Column, kind: DataType) -> Column:
+    """How many colons JSON ``text`` has beyond one for each key that ``value`` was read from.
 
-    A colon follows every key, so with as many colons as values read there is no
-    room for another key.  Texts with colons inside strings are not sure.
+    A colon follows every key, so text with none left has no key that ``kind`` lacks,
+    no NULL and no repeated key.  Colons inside strings are left over too.
     """
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":"), F.lit("")))
-    return F.coalesce(colons == _known_keys(value, kind), F.lit(False))
+    return colons - _known_keys(value, kind)
+
+
+def _only_known_keys(text: Column, value: Column, kind: DataType) -> Column:
+    """Whether JSON ``text``, parsed as ``value``, surely has no key that ``kind`` lacks, no NULL and no repeated key."""
+    return F.coalesce(_unread_colons(text, value, kind) == 0, F.lit(False))
 
 
 def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "value",
@@ -111,16 +116,21 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
     ``rescued_col`` (NULL when a line has none).  A line that is no JSON object gives NULL in all columns but
     ``broken_col``, if one is named, which then holds its text.
 
-    A line that plainly fits is parsed once; only others are searched for what does not fit.
+    A line that plainly fits is parsed once, and one that only has further top-level
+    keys twice; others are searched for what does not fit.
     """
     line = F.col("_line")
     whole = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
     parsed = lines.select(F.col(text_col).alias("_line")).filter(F.length(F.trim(line)) > 0).select(
         "_line", F.from_json(line, whole, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_row"))
     fits = F.col("_fits")
-    parsed = parsed.withColumn("_fits", F.col(f"_row.{_CORRUPT}").isNull() & F.contains(line, F.lit(":"))
-                               & _only_known_keys(line, F.col("_row"), schema))
+    unread = F.when(F.col(f"_row.{_CORRUPT}").isNull() & F.contains(line, F.lit(":")),
+                    _unread_colons(line, F.col("_row"), schema))
+    parsed = parsed.withColumn("_unread", unread).withColumn("_fits", F.coalesce(F.col("_unread") == 0, F.lit(False)))
     parsed = parsed.withColumn("_fields", F.when(~fits, F.from_json(line, _TEXTS)))
+    parsed = parsed.withColumn("_others", F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames())))
+    # If the colons after these keys are all that was left, there is no room for a key inside a field.
+    known_fields_fit = fits | F.coalesce(F.col("_unread") == F.size("_others"), F.lit(False))
     keys = F.map_keys("_fields")
     repeated = F.size(F.array_distinct(keys)) < F.size(keys)
 
@@ -148,12 +158,11 @@ def with_rescued_fields(lines: DataFrame, schema: StructType, text_col: str = "v
         misfits = F.concat(misfits, F.array_compact(F.array(*wider)))
     # Found once a line: inside the filter of the map they would be parsed again for each of its keys.
     # Spark keeps them in a step of their own because they are used twice below.
-    parsed = parsed.withColumn("_misfits", F.when(fits, none).otherwise(misfits))
-    unfit = (F.size("_misfits") > 0) | F.exists(keys, lambda k: ~k.isin(schema.fieldNames()))
+    parsed = parsed.withColumn("_misfits", F.when(known_fields_fit, none).otherwise(misfits))
     kept = F.map_filter("_fields", lambda k, v: ~k.isin(schema.fieldNames()) | F.array_contains("_misfits", k))
     whole_line = fits | F.col("_fields").isNotNull()
     columns = [F.when(whole_line, F.col("_row").getField(name)).alias(name) for name in schema.fieldNames()]
-    columns.append(F.when(unfit, kept).alias(rescued_col))
+    columns.append(F.when(F.size("_misfits") > 0, kept).when(F.size("_others") > 0, F.col("_others")).alias(rescued_col))
     if broken_col:
         columns.append(F.when(~whole_line, line).alias(broken_col))
     return parsed.select(*columns)

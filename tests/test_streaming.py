@@ -96,6 +96,19 @@ def test_lines_that_fit_are_parsed_once_and_others_lose_nothing(spark):
     assert plan.count("from_json(MapType") == len(re.findall(r"CASE WHEN NOT _fits#\d+ THEN from_json\(MapType", plan)) == 1
 
 
+def test_lines_with_new_top_level_fields_are_not_searched_for_others(spark):
+    # Made-up lines: new fields, one with an escaped colon that must not hide an unknown key inside an item.
+    expected = {
+        '{"a":1,"i":[{"q":1}],"z":"5","y":true}': {"z": "5", "y": "true"}, '{"a":2,"z":{"k":"1:2"}}': {"z": '{"k":"1:2"}'},
+        '{"i":[{"x":1}],"z":"\\u003a"}': {"i": '[{"x":1}]', "z": ":"}, '{"a":3,"z":null}': {"z": None},
+        '{"a":"b","z":4}': {"a": "b", "z": "4"}}
+    schema = spark.createDataFrame([], "a long, i array<struct<q long>>").schema
+    out = with_rescued_fields(spark.createDataFrame([(line,) for line in expected], "value string"), schema)
+    assert [r.rescued_fields for r in out.collect()] == list(expected.values())
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN \(_fits#\d+ OR coalesce\(\(_unread#\d+ = size\(_others#\d+, false\)\), false\)\) THEN \[\]", plan)
+
+
 SPEC = ChangeSpec(keys=["id"], sequence="seq", delete_when="op = 'DELETE'", columns=["v"])
 RULES = [Rule("valid_id", "id IS NOT NULL", "drop"), Rule("has_v", "v IS NOT NULL", "warn")]
 
