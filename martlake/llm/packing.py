@@ -124,9 +124,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                ids, offsets = encode(batch["text"])
+            for batch, ids, offsets in encode(whole):
                 rows, cells = [], []
                 for row in range(batch.num_rows):
                     own = np.append(ids[offsets[row]:offsets[row + 1]], np.uint32(separator_id)).astype("<u4")

@@ -58,9 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
         part, chunk, held = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, counts = [], [], []
         for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                flat, offsets = encode(batch["text"])
+            for batch, flat, offsets in encode(whole):
                 # The end id goes behind each document's own ids.
                 ids.append(np.insert(flat, offsets[1:], np.uint32(end_id)))
                 held += len(ids[-1])

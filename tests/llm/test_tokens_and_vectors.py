@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from martlake.llm import packing, token_files, vector_dedup
 from martlake.llm.id_coder import BLOCK_IDS, MAX_ID, decode_ids, encode_ids
-from martlake.llm.tokens import TOKENIZER_FILE
+from martlake.llm.tokens import TOKENIZER_FILE, TextEncoder, tokenizer_json
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -20,6 +21,29 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def test_texts_get_the_ids_of_the_library(tokenizer, monkeypatch):
+    # Made up: bits that change how their neighbours are read, in any order.
+    bits = ["'", "s", "'re", "THE", "h", "H", "\u0331", "I", "\u0307", "e\u0301", "É", "é", "×", "ª", "µ", "ß", "\u212a", "中文",
+            "<|endoftext|>", "<|", "|>", " ", " ", "\n", "\t", "\r", "\u00a0", "\u0085", "\x00", "12", "!?", ",", "word", "Word", "don't"]
+    rng = random.Random(5)
+    texts = [None, "", " ", "\n"] + ["".join(rng.choices(bits, k=rng.randint(0, 14))) for _ in range(3000)]
+    wanted = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for part_bytes in (1, 5000, 8 << 20):
+        monkeypatch.setattr("martlake.llm.tokens.SLICE_BYTES", part_bytes)
+        got = []
+        for rows, ids, offsets in TextEncoder(tokenizer_json()).encode(pa.record_batch({"text": pa.array(texts)}).slice(2)):
+            assert len(offsets) == rows.num_rows + 1
+            got += [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+        assert got == wanted[2:]
+
+
+def test_words_are_encoded_once_whatever_their_case_and_signs():
+    encoder = TextEncoder(tokenizer_json())
+    texts = ["Word, word. WORD! (word)", "Été, été; ÉTÉ"]
+    assert sum(len(ids) for _, ids, _ in encoder.encode(pa.record_batch({"text": pa.array(texts)}))) > 0
+    assert sorted(piece.as_py().decode() for piece in encoder.known) == sorted(["word", "été", *",.!(;", ")"])
+
+
 def test_plans_place_every_piece_within_capacity():
     for seed in range(60):
         rng = random.Random(seed)
