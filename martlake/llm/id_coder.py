@@ -1,305 +1,225 @@
 """Range coder for token ids whose probabilities adapt to the ids already coded.
 
-Ids are cut into blocks of ``BLOCK_IDS``, each coded from a fresh state.  All
-blocks of a call advance together, one id at a time, so each step is a few
-array operations over thousands of blocks.
-
-An id is coded as up to four decisions.  The id that last followed the previous
-two ids, and the one that last followed the previous id, are tried first; the
-probability of a hit mixes two adaptive estimates, chosen by how reliable each
-prediction has been.  An id that both miss is coded by how often it occurred in
-the block before.  One that is new to the block is coded by its order of
-magnitude, with adaptive frequencies, and its remaining bits.
+Ids are cut into blocks of ``BLOCK_IDS``, each coded from a fresh state.  The ids of a
+block are dealt to lanes, runs of consecutive ids that advance together, one id at a
+time, so each step is a few array operations.  All lanes learn from each other: what
+is known at a step comes from the earlier steps of every lane.
+
+An id is coded as up to three decisions.  The first tells whether it is the id that last
+followed the previous two ids, the one that last followed the previous id, or neither;
+its probabilities depend on how reliable both predictions have been, and it is left out
+while neither has come true yet.  Other ids are coded by how often they occurred before,
+and those that are new by their plain number.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 4096
-#: Blocks that advance together; bounds the memory of a call to some 250 MB.
-LANES = 2048
+BLOCK_IDS = 1 << 21
+LANES = 4096
 MAX_ID = (1 << 24) - 2
 
-_SLOTS_1, _SLOTS_2 = 1024, 4096
-_MAGNITUDES = 24
-_GROUP = 64  # places of seen ids are counted in groups; a block has at most _GROUP ** 2
-_LOW = np.uint64((1 << 32) - 1)
-_FLOOR = np.uint64(1 << 24)
 _U = np.uint64
-_AT_LEAST = np.triu(np.ones((_MAGNITUDES, _MAGNITUDES), dtype=np.uint32))
+_LOW = _U((1 << 32) - 1)
+_FLOOR = _U(1 << 24)
+_ODDS_BITS = _U(12)
+_SECOND, _FIRST, _NEITHER = range(3)  # which prediction came true
 
 
 class _Model:
-    """Predictions and adaptive probabilities of every block, as flat arrays.
+    """Predictions and frequencies that all lanes of a block share.
 
     A prediction is kept as the id times four plus its trust, 0 to 3.
     """
 
-    def __init__(self, lanes: int):
-        self.guess1 = np.zeros(lanes * _SLOTS_1, dtype=np.uint32)
-        self.guess2 = np.zeros(lanes * _SLOTS_2, dtype=np.uint32)
-        # Probability of a hit, of 4096, by block, decision, order and trust.
-        self.hit = np.full(lanes * 16, 1024, dtype=np.int32)
-        self.ends = np.tile(np.arange(1, _MAGNITUDES + 1, dtype=np.uint32), (lanes, 1))
+    def __init__(self, lanes: int, largest: int):
+        self.after_one = np.zeros(1 << 16, dtype=np.uint32)
+        self.after_two = np.zeros(1 << 20, dtype=np.uint32)
         self.last = np.zeros(lanes, dtype=np.uint32)
         self.before = np.zeros(lanes, dtype=np.uint32)
-        self.base = np.arange(lanes)
-
-    def predict(self, lanes: int) -> None:
-        one = self.last[:lanes] * np.uint32(2654435761)
-        two = one ^ (self.before[:lanes] * np.uint32(2246822519))
-        self.slot1 = self.base[:lanes] * _SLOTS_1 + (one >> np.uint32(22))
-        self.slot2 = self.base[:lanes] * _SLOTS_2 + (two >> np.uint32(20))
-        self.known1, self.known2 = self.guess1.take(self.slot1), self.guess2.take(self.slot2)
-        self.next1, self.next2 = self.known1 >> np.uint32(2), self.known2 >> np.uint32(2)
-        self.sure1 = self.base[:lanes] * 16 + (self.known1 & np.uint32(3))
-        self.sure2 = self.base[:lanes] * 16 + 4 + (self.known2 & np.uint32(3))
-
-    def chance(self, decision: int, at: np.ndarray) -> np.ndarray:
-        self.by1, self.by2 = self.sure1.take(at) + 8 * decision, self.sure2.take(at) + 8 * decision
-        self.p1, self.p2 = self.hit.take(self.by1), self.hit.take(self.by2)
-        return np.clip((self.p1 + self.p2) >> 1, 32, 4064).astype(np.uint64)
-
-    def learn_hit(self, hit: np.ndarray) -> None:
-        goal = hit * np.int32(4095)
-        self.hit[self.by1] = self.p1 + ((goal - self.p1) >> 4)
-        self.hit[self.by2] = self.p2 + ((goal - self.p2) >> 4)
-
-    def learn_magnitude(self, lane: np.ndarray, kind: np.ndarray) -> None:
-        self.ends[lane] += np.uint32(8) * _AT_LEAST.take(kind, axis=0)
-
-    def learn(self, ids: np.ndarray) -> None:
+        # How often each decision was taken, by the trust in both predictions and whether they agree.
+        self.taken = np.ones((32, 3), dtype=np.int64)
+        # Seen ids by number, how often each came, and the number of each id; number 0 stands for all new ids.
+        self.ids = np.zeros(1, dtype=np.uint32)
+        self.counts = np.ones(1, dtype=np.int64)
+        self.number = np.zeros(largest + 1, dtype=np.int32)
+        self.recent: list[np.ndarray] = []
+        self.new: list[np.ndarray] = []
+        self.refresh()
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Look up both predictions of every lane.
+
+        Returns the lanes that have a trusted one, and what their first decision depends on.
+        """
+        one = self.last * np.uint32(2654435761)
+        self.slot1 = (one >> np.uint32(16)).astype(np.intp)
+        self.slot2 = ((one ^ (self.before * np.uint32(2246822519))) >> np.uint32(12)).astype(np.intp)
+        self.known1, self.known2 = self.after_one.take(self.slot1), self.after_two.take(self.slot2)
+        asked = np.flatnonzero((self.known1 | self.known2) & np.uint32(3))
+        known1, known2 = self.known1[asked], self.known2[asked]
+        self.guess1, self.guess2 = known1 >> np.uint32(2), known2 >> np.uint32(2)
+        trust = (known2 & np.uint32(3)) * np.uint32(4) + (known1 & np.uint32(3))
+        return asked, (trust + np.uint32(16) * (self.guess1 == self.guess2)).astype(np.intp) * 3
+
+    def learn(self, ids: np.ndarray, decision: np.ndarray) -> None:
         """Update both predictions: trust grows with hits; a miss replaces the guess."""
-        n, fresh = len(ids), ids << np.uint32(2)
-        for guess, slot, known in ((self.guess1, self.slot1, self.known1), (self.guess2, self.slot2, self.known2)):
-            trust = np.minimum(known - fresh + np.uint32(1), np.uint32(3))  # of a hit
-            guess[slot] = np.where(known >> np.uint32(2) == ids, fresh + trust, fresh)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-class _Seen:
-    """The ids of every block that no guess foretold, by first appearance, and how often each came."""
-
-    def __init__(self, lanes: int):
-        self.ids = np.zeros((lanes, BLOCK_IDS), dtype=np.uint32)
-        self.used = np.zeros(lanes, dtype=np.int64)
-        self.counts = np.zeros((lanes, _GROUP, _GROUP), dtype=np.uint16)
-        self.groups = np.zeros((lanes, _GROUP), dtype=np.uint32)
-        self.total = np.zeros(lanes, dtype=np.uint64)
-        self.again = np.full(lanes, 2048, dtype=np.int32)  # probability of a seen id, of 4096
-
-    def chance(self, lane: np.ndarray) -> np.ndarray:
-        return np.clip(self.again[lane], 32, 4064).astype(np.uint64)
-
-    def learn(self, lane: np.ndarray, again: np.ndarray) -> None:
-        self.again[lane] += (again * np.int32(4095) - self.again[lane]) >> 5
-
-    def count(self, lane: np.ndarray, place: np.ndarray) -> None:
-        self.counts[lane, place // _GROUP, place % _GROUP] += np.uint16(1)
-        self.groups[lane, place // _GROUP] += np.uint32(1)
-        self.total[lane] += _U(1)
-
-    def add(self, lane: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        place = self.used[lane]
-        self.ids[lane, place] = ids
-        self.used[lane] += 1
-        self.count(lane, place)
-        return place
-
-    def span(self, lane: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the occurrences of the id at ``place`` start among all, and their number."""
-        row, group, inner = np.arange(len(lane)), place // _GROUP, place % _GROUP
-        before = np.cumsum(self.groups[lane], axis=1, dtype=np.uint32)[row, group] - self.groups[lane, group]
-        counts = self.counts[lane, group]
-        size = counts[row, inner]
-        return (before + np.cumsum(counts, axis=1, dtype=np.uint32)[row, inner] - size).astype(np.uint64), size.astype(np.uint64)
-
-    def find(self, lane: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The place of the id that holds occurrence ``value``, and its span."""
-        row = np.arange(len(lane))
-        groups = self.groups[lane]
-        ends = np.cumsum(groups, axis=1, dtype=np.uint32)
-        group = np.count_nonzero(ends <= value[:, None], axis=1)
-        before = ends[row, group] - groups[row, group]
-        counts = self.counts[lane, group]
-        ends = np.cumsum(counts, axis=1, dtype=np.uint32)
-        inner = np.count_nonzero(ends <= (value - before)[:, None], axis=1)
-        size = counts[row, inner]
-        return group * _GROUP + inner, (before + ends[row, inner] - size).astype(np.uint64), size.astype(np.uint64)
-
-
-def _magnitude(ids: np.ndarray) -> np.ndarray:
-    return np.frexp((ids + np.uint32(1)).astype(np.float64))[1] - 1
-
-
-def _bounds(ends: np.ndarray, lane: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = lane * _MAGNITUDES + kind
-    start = np.where(kind > 0, ends.ravel().take(np.maximum(at - 1, 0)), np.uint32(0))
-    return start.astype(np.uint64), ends.ravel().take(at).astype(np.uint64)
+        self.taken += np.bincount(decision, minlength=96).reshape(32, 3)
+        fresh = ids << np.uint32(2)
+        for table, slot, known in ((self.after_one, self.slot1, self.known1), (self.after_two, self.slot2, self.known2)):
+            trust = known - fresh  # of a hit; beyond 3 for a miss
+            table[slot] = fresh + (trust < 4) * np.minimum(trust + np.uint32(1), np.uint32(3))
+        self.before, self.last = self.last, ids
+
+    def refresh(self) -> None:
+        """Derive the probabilities of the next steps from all that was counted."""
+        spread = (1 << int(_ODDS_BITS)) - 3
+        odds = 1 + self.taken * spread // self.taken.sum(axis=1, keepdims=True)
+        odds[:, _NEITHER] = spread + 3 - odds[:, :_NEITHER].sum(axis=1)
+        self.odds, self.odds_start = odds.ravel().astype(_U), (np.cumsum(odds, axis=1) - odds).ravel().astype(_U)
+        if self.recent:
+            coded = np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
+            self.counts += coded
+            ids, times = np.unique(np.concatenate([self.ids[:0], *self.new]), return_counts=True)
+            self.number[ids] = np.arange(len(self.ids), len(self.ids) + len(ids))
+            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, times])
+            # New ids are as likely as they were lately.
+            old = int(coded[1:].sum())
+            self.counts[0] = min(1 + int(self.counts[1:].sum()) * int(coded[0]) // (old + 1), 4 * BLOCK_IDS)
+            self.recent, self.new = [], []
+        self.size = self.counts.astype(_U)
+        self.ends = np.cumsum(self.size)
+        self.start = self.ends - self.size
 
 
 class _Interval:
-    """The range coder's interval per block; whole 32-bit words leave it at a time."""
+    """The range coder's interval per lane; whole 32-bit words leave it at a time."""
 
     def __init__(self, lanes: int):
-        self.low = np.zeros(lanes, dtype=np.uint64)
-        self.range = np.full(lanes, (1 << 64) - 1, dtype=np.uint64)
+        self.low = np.zeros(lanes, dtype=_U)
+        self.range = np.full(lanes, (1 << 64) - 1, dtype=_U)
 
-    def narrow(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Keep ``[start, start + size)`` units; returns the blocks whose top word is settled."""
+    def narrow(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+        """Keep ``[start, start + size)`` units; returns the lanes whose top word is settled."""
         low, span = self.low[lane] + unit * start, unit * size
-        settled = (low ^ (low + span - _U(1))) <= _LOW
-        tight = ~settled & (span < _FLOOR)  # cut to one side of a word boundary
-        span = np.where(tight, np.minimum(span, _FLOOR - (low & (_FLOOR - _U(1)))), span)
+        out = (low ^ (low + span - _U(1))) <= _LOW
+        tight = span < _FLOOR
+        if tight.any():
+            tight &= ~out  # cut to one side of a word boundary
+            span = np.where(tight, np.minimum(span, _FLOOR - (low & (_FLOOR - _U(1)))), span)
+            out |= tight
         self.low[lane], self.range[lane] = low, span
-        return lane[settled | tight]
+        return lane[out]
 
-    def shift(self, lane: np.ndarray) -> None:
-        self.low[lane] <<= _U(32)
+    def shift(self, lane: np.ndarray, low: np.ndarray) -> None:
+        self.low[lane] = low << _U(32)
         self.range[lane] <<= _U(32)
 
 
 class _Writer(_Interval):
-    def __init__(self, grid: np.ndarray):
-        lanes, longest = grid.shape
+    def __init__(self, lanes: int, steps: int):
         super().__init__(lanes)
-        # Each block's ids as numbers from 0, and the place of each among the seen ids.
-        self.numbers = np.stack([np.unique(row, return_inverse=True)[1].astype(np.int16) for row in grid])
-        self.places = np.full((lanes, longest), -1, dtype=np.int16)
-        self.words = np.zeros((lanes, longest * 2 + 4), dtype="<u4")
+        self.words = np.zeros((lanes, steps * 3 + 2), dtype="<u4")
         self.used = np.zeros(lanes, dtype=np.int64)
 
-    def code(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def code(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray | np.uint64) -> None:
         out = self.narrow(lane, unit, start, size)
-        if len(out):
-            self.words[out, self.used[out]] = self.low[out] >> _U(32)
-            self.used[out] += 1
-            self.shift(out)
-
-    def flag(self, lane, chance, wanted, guess):
-        hit = guess == wanted
-        self.code(lane, self.range[lane] >> _U(12), np.where(hit, _U(0), chance), np.where(hit, chance, _U(4096) - chance))
-        return hit
-
-    def place(self, lane, step):
-        return self.places[lane, self.numbers[lane, step]].astype(np.int64)
-
-    def placed(self, lane, step, place):
-        self.places[lane, self.numbers[lane, step]] = place
-
-    def repeat(self, lane, seen, place):
-        self.code(lane, self.range[lane] // seen.total[lane], *seen.span(lane, place))
-        return place
-
-    def symbol(self, lane, ends, wanted):
-        kind = _magnitude(wanted)
-        start, end = _bounds(ends, lane, kind)
-        self.code(lane, self.range[lane] // ends[lane, -1], start, end - start)
-        return kind
-
-    def bits(self, lane, count, wanted):
-        rest = (wanted.astype(np.uint64) + _U(1)) - (_U(1) << count)
-        self.code(lane, self.range[lane] >> count, rest, np.ones(len(lane), dtype=np.uint64))
-        return wanted
-
-    def finish(self) -> list[bytes]:
+        used, low = self.used[out], self.low[out]
+        self.words[out, used] = low >> _U(32)
+        self.used[out] = used + 1
+        self.shift(out, low)
+
+    def decision(self, model: _Model, lane: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        wanted = wanted[lane]
+        taken = given + np.where(model.guess2 == wanted, _SECOND, np.where(model.guess1 == wanted, _FIRST, _NEITHER))
+        self.code(lane, self.range[lane] >> _ODDS_BITS, model.odds_start.take(taken), model.odds.take(taken))
+        return taken
+
+    def seen(self, model: _Model, lane: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        number = model.number.take(wanted[lane])
+        self.code(lane, self.range[lane] // model.ends[-1], model.start.take(number), model.size.take(number))
+        return number
+
+    def plain(self, lane: np.ndarray, ids: int, wanted: np.ndarray) -> np.ndarray:
+        self.code(lane, self.range[lane] // _U(ids), wanted[lane].astype(_U), _U(1))
+        return wanted[lane]
+
+    def finish(self) -> bytes:
         for _ in range(2):
-            lane = np.arange(len(self.low))
-            self.words[lane, self.used] = self.low >> _U(32)
+            self.words[np.arange(len(self.low)), self.used] = self.low >> _U(32)
             self.used += 1
             self.low <<= _U(32)
-        return [row[:n].tobytes() for row, n in zip(self.words, self.used)]
+        filled = np.arange(self.words.shape[1]) < self.used[:, None]
+        return self.used.astype("<u4").tobytes() + self.words[filled].tobytes()
 
 
 class _Reader(_Interval):
-    def __init__(self, payloads: list[bytes]):
-        super().__init__(len(payloads))
-        longest = max(map(len, payloads)) // 4
-        self.words = np.zeros((len(payloads), longest + 2), dtype=np.uint64)
-        for row, payload in zip(self.words, payloads):
-            row[:len(payload) // 4] = np.frombuffer(payload, dtype="<u4")
-        self.code = (self.words[:, 0] << _U(32)) | self.words[:, 1]
-        self.used = np.full(len(payloads), 2, dtype=np.int64)
-
-    def take(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def __init__(self, lanes: int, payload: np.ndarray):
+        super().__init__(lanes)
+        self.words = payload[lanes:].astype(_U)
+        self.next = np.cumsum(payload[:lanes], dtype=np.int64) - payload[:lanes]
+        self.value = (self.words[self.next] << _U(32)) | self.words[self.next + 1]
+        self.next += 2
+
+    def take(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray | np.uint64) -> None:
         out = self.narrow(lane, unit, start, size)
-        if len(out):
-            self.code[out] = (self.code[out] << _U(32)) | self.words[out, np.minimum(self.used[out], self.words.shape[1] - 1)]
-            self.used[out] += 1
-            self.shift(out)
-
-    def flag(self, lane, chance, wanted, guess):
-        unit = self.range[lane] >> _U(12)
-        hit = (self.code[lane] - self.low[lane]) // unit < chance
-        self.take(lane, unit, np.where(hit, _U(0), chance), np.where(hit, chance, _U(4096) - chance))
-        return hit
-
-    def place(self, lane, step):
-        return np.zeros(len(lane), dtype=np.int64)  # known once it is read
-
-    def placed(self, lane, step, place):
-        pass
-
-    def repeat(self, lane, seen, place):
-        unit = self.range[lane] // seen.total[lane]
-        value = np.minimum((self.code[lane] - self.low[lane]) // unit, seen.total[lane] - _U(1)).astype(np.uint32)
-        place, start, size = seen.find(lane, value)
-        self.take(lane, unit, start, size)
-        return place
-
-    def symbol(self, lane, ends, wanted):
-        total = ends[lane, -1]
-        unit = self.range[lane] // total
-        value = np.minimum((self.code[lane] - self.low[lane]) // unit, total - _U(1)).astype(np.uint32)
-        kind = np.count_nonzero(ends[lane] <= value[:, None], axis=1)
-        start, end = _bounds(ends, lane, kind)
-        self.take(lane, unit, start, end - start)
-        return kind
-
-    def bits(self, lane, count, wanted):
-        unit = self.range[lane] >> count
-        rest = np.minimum((self.code[lane] - self.low[lane]) // unit, (_U(1) << count) - _U(1))
-        self.take(lane, unit, rest, np.ones(len(lane), dtype=np.uint64))
-        return (rest + (_U(1) << count) - _U(1)).astype(np.uint32)
-
-
-def _run(coder: _Writer | _Reader, by_step: np.ndarray, lengths: np.ndarray) -> None:
-    """Code the ids of blocks sorted by falling ``lengths``; ``by_step`` has a column for each."""
-    model, seen = _Model(len(lengths)), _Seen(len(lengths))
-    for step in range(int(lengths[0]) if len(lengths) else 0):
-        lanes = int(np.searchsorted(-lengths, -step, side="left"))
-        wanted = by_step[step, :lanes]
-        model.predict(lanes)
-        got = model.next2.copy()
-        every = model.base[:lanes]
-        hit = coder.flag(every, model.chance(0, every), wanted, model.next2)
-        model.learn_hit(hit)
-        missed = ~hit
-        asked = np.flatnonzero(missed & (model.next1 != model.next2))
-        if len(asked):
-            guess = model.next1[asked]
-            hit = coder.flag(asked, model.chance(1, asked), wanted[asked], guess)
-            model.learn_hit(hit)
-            got[asked[hit]] = guess[hit]
-            missed[asked[hit]] = False
-        left = np.flatnonzero(missed)
-        place = coder.place(left, step)
-        again = coder.flag(left, seen.chance(left), place >= 0, True)
-        seen.learn(left, again)
-        old, new = left[again], left[~again]
-        if len(old):
-            place = coder.repeat(old, seen, place[again])
-            got[old] = seen.ids[old, place]
-            seen.count(old, place)
+        place = self.next[out]
+        self.value[out] = (self.value[out] << _U(32)) | self.words[place]
+        self.next[out] = place + 1
+        self.shift(out, self.low[out])
+
+    def decision(self, model: _Model, lane: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        unit = self.range[lane] >> _ODDS_BITS
+        at = (self.value[lane] - self.low[lane]) // unit
+        taken = given + (at >= model.odds_start.take(given + 1)) + (at >= model.odds_start.take(given + 2))
+        self.take(lane, unit, model.odds_start.take(taken), model.odds.take(taken))
+        return taken
+
+    def seen(self, model: _Model, lane: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        unit = self.range[lane] // model.ends[-1]
+        number = np.searchsorted(model.ends, (self.value[lane] - self.low[lane]) // unit, side="right")
+        self.take(lane, unit, model.start.take(number), model.size.take(number))
+        return number
+
+    def plain(self, lane: np.ndarray, ids: int, wanted: np.ndarray) -> np.ndarray:
+        unit = self.range[lane] // _U(ids)
+        found = (self.value[lane] - self.low[lane]) // unit
+        self.take(lane, unit, found, _U(1))
+        return found.astype(np.uint32)
+
+
+def _run(coder: _Writer | _Reader, by_step: np.ndarray, largest: int) -> None:
+    """Code a block with a row of ids for each step and a column for each lane."""
+    model = _Model(by_step.shape[1], largest)
+    refresh = 1
+    for step, wanted in enumerate(by_step, 1):
+        asked, given = model.predict()
+        decision = coder.decision(model, asked, given, wanted)
+        which = decision - given
+        got = np.empty_like(wanted)
+        got[asked] = np.where(which == _SECOND, model.guess2, model.guess1)
+        missed = np.ones(len(wanted), dtype=bool)
+        missed[asked] = which == _NEITHER
+        missed = np.flatnonzero(missed)
+        number = coder.seen(model, missed, wanted)
+        got[missed] = model.ids.take(number)
+        model.recent.append(number)
+        new = missed[number == 0]
         if len(new):
-            kind = coder.symbol(new, model.ends, wanted[new])
-            model.learn_magnitude(new, kind)
-            got[new] = coder.bits(new, kind.astype(np.uint64), wanted[new])
-            coder.placed(new, step, seen.add(new, got[new]))
-        by_step[step, :lanes] = got
-        model.learn(got)
+            got[new] = coder.plain(new, largest + 1, wanted)
+            model.new.append(got[new])
+        by_step[step - 1] = got
+        model.learn(got, decision)
+        if step == refresh:  # ever more rarely, as there is less to learn
+            model.refresh()
+            refresh += 1 + step // 8
+
+
+def _shape(n: int) -> tuple[int, int]:
+    """Steps and lanes of a block of ``n`` ids."""
+    steps = -(-n // min(LANES, 1 + n // 512))
+    return steps, -(-n // steps)
 
 
 def encode_ids(ids: np.ndarray) -> list[tuple[int, bytes]]:
@@ -307,29 +227,24 @@ def encode_ids(ids: np.ndarray) -> list[tuple[int, bytes]]:
     if len(ids) and int(ids.max()) > MAX_ID:
         raise ValueError(f"token ids above {MAX_ID} cannot be coded")
     out: list[tuple[int, bytes]] = []
-    for first in range(0, len(ids), BLOCK_IDS * LANES):
-        part = ids[first:first + BLOCK_IDS * LANES]
-        lanes = -(-len(part) // BLOCK_IDS)
-        grid = np.zeros(lanes * BLOCK_IDS, dtype=np.uint32)
+    for first in range(0, len(ids), BLOCK_IDS):
+        part = ids[first:first + BLOCK_IDS].astype(np.uint32)
+        steps, lanes = _shape(len(part))
+        largest = int(part.max())
+        grid = np.full(steps * lanes, part[-1])  # the last lane is filled up with its last id
         grid[:len(part)] = part
-        lengths = np.full(lanes, BLOCK_IDS)
-        lengths[-1] = len(part) - (lanes - 1) * BLOCK_IDS  # the last is the shortest
-        grid = grid.reshape(lanes, BLOCK_IDS)[:, :lengths[0]]
-        writer = _Writer(grid)
-        _run(writer, np.ascontiguousarray(grid.T), lengths)
-        out += zip(lengths.tolist(), writer.finish())
+        writer = _Writer(lanes, steps)
+        _run(writer, np.ascontiguousarray(grid.reshape(lanes, steps).T), largest)
+        out.append((len(part), np.uint32(largest).astype("<u4").tobytes() + writer.finish()))
     return out
 
 
 def decode_ids(blocks: list[tuple[int, bytes]]) -> list[np.ndarray]:
     """The ids of each block, in any number and order."""
-    order = sorted(range(len(blocks)), key=lambda i: -blocks[i][0])
-    out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(blocks)
-    for first in range(0, len(blocks), LANES):
-        part = order[first:first + LANES]
-        lengths = np.array([blocks[i][0] for i in part])
-        grid = np.zeros((int(lengths[0]), len(part)), dtype=np.uint32)
-        _run(_Reader([blocks[i][1] for i in part]), grid, lengths)
-        for i, row, n in zip(part, np.ascontiguousarray(grid.T), lengths):
-            out[i] = row[:n]
+    out: list[np.ndarray] = []
+    for n, block in blocks:
+        payload = np.frombuffer(block, dtype="<u4")
+        grid = np.zeros(_shape(n), dtype=np.uint32)
+        _run(_Reader(grid.shape[1], payload[1:]), grid, int(payload[0]))
+        out.append(np.ascontiguousarray(grid.T).ravel()[:n])
     return out

@@ -24,7 +24,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces remembered per process, at some 40 bytes each: Spark keeps its Python workers.
 REMEMBERED = 1_500_000
 # Text that is cut at a time; bounds the memory of a call beyond its result.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 12 << 20
 
 # Rules that keep letters apart from signs, but for an apostrophe, and ignore case.
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]

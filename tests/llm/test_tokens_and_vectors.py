@@ -108,6 +108,14 @@ def test_id_coder_learns_how_often_ids_occur():
     assert bits < 1.25 * -(weights * np.log2(weights)).sum()
 
 
+def test_id_coder_learns_from_the_whole_block():
+    rng = np.random.default_rng(6)
+    # All of 2,000 ids are equally likely, so a run of a few thousand says little about the next.
+    ids = rng.choice(rng.permutation(49_000)[:2000], 300_000).astype(np.uint32)
+    bits = 8 * sum(len(block) for _, block in encode_ids(ids)) / len(ids)
+    assert bits < 1.08 * np.log2(2000)
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 10))
